@@ -30,11 +30,20 @@ def array_euclidean_distance(a: Column, b: Column) -> Column:
 def centre_distances(coords: Sequence[Column], centres: Sequence[Sequence[float]]) -> Column:
     """Array of squared distances from a point to each centre, in centre order.
 
-    Centres are model-sized literals, so this is a plain projection inside codegen.
+    Centres travel as one array literal, which generated code references rather than
+    inlines, so an iterative fit whose centres change every round reuses compiled code.
     """
     if not centres:
         raise ValueError("at least one centre is needed")
-    return F.array(*[squared_distance(coords, c) for c in centres])
+    table = F.lit([[float(x) for x in c] for c in centres])
+
+    def dist(c: Column) -> Column:
+        total = (coords[0] - c[0]) * (coords[0] - c[0])
+        for i in range(1, len(coords)):
+            total = total + (coords[i] - c[i]) * (coords[i] - c[i])
+        return total
+
+    return F.transform(table, dist)
 
 
 def argmin_index(distances: Column) -> Column:
