@@ -220,3 +220,13 @@ def clustering_comparison(spark: SparkSession, data_dir: str, k: int = K) -> Dat
 def minmax_scaled_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each point coordinate scaled to [0, 1] over the whole table; repeated rows kept."""
     return feat.minmax_columns(tables.movie_points(spark, data_dir), list(km.COORDS))
+
+
+def separating_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank title feature positions by how well they separate the k-means++ clusters."""
+    from cinesketch.plans.features import build_movie_features
+
+    features = build_movie_features(spark, data_dir, "separating_features")
+    points = _points(spark, data_dir)
+    labels = km.assign(points, fit_kmeans_pp(points).centroids).select("movie_id", "cluster")
+    return cm.separating_features(features, labels)
