@@ -83,3 +83,25 @@ def indexed_family(m: int, num_hashes: int = 100, seed: int = DEFAULT_SEED) -> H
     a = tuple(1 + seeded_draw(seed, "a", i) % (m - 1) for i in range(num_hashes))
     b = tuple(seeded_draw(seed, "b", i) % m for i in range(num_hashes))
     return HashFamily(a, b, p)
+
+
+# Modulus of the small family over raw ids, and of the wide one whose coefficients reach 2**32 - 1.
+SMALL_PRIME = 100003
+BILLION_PRIME = 1000000007
+
+
+def small_prime_family(num_hashes: int = DEFAULT_NUM_HASHES, seed: int = DEFAULT_SEED) -> HashFamily:
+    """Family over p = 100003, a in 1..p-1, b in 0..p-1; ids above p collide modulo p."""
+    p = SMALL_PRIME
+    a = tuple(1 + seeded_draw(seed, "a", i) % (p - 1) for i in range(num_hashes))
+    b = tuple(seeded_draw(seed, "b", i) % p for i in range(num_hashes))
+    return HashFamily(a, b, p)
+
+
+def wide_coefficient_family(num_hashes: int = DEFAULT_NUM_HASHES, seed: int = DEFAULT_SEED) -> HashFamily:
+    """Family over p = 10**9 + 7 with a and b in 1..2**32 - 1 (products stay below 2**62)."""
+    p = BILLION_PRIME
+    top = 2**32 - 1
+    a = tuple(1 + seeded_draw(seed, "a", i) % top for i in range(num_hashes))
+    b = tuple(1 + seeded_draw(seed, "b", i) % top for i in range(num_hashes))
+    return HashFamily(a, b, p)

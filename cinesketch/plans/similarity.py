@@ -10,8 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinesketch.functions.hashing import DEFAULT_NUM_HASHES, DEFAULT_SEED, HashFamily, mersenne_family
-from cinesketch.operators import minhash, similarity
+from cinesketch.functions.hashing import (
+    DEFAULT_NUM_HASHES,
+    DEFAULT_SEED,
+    HashFamily,
+    indexed_family,
+    mersenne_family,
+    small_prime_family,
+    wide_coefficient_family,
+)
+from cinesketch.operators import lsh_reports, minhash, similarity
 from cinesketch.operators import aggregates as agg
 from cinesketch.sources import storage, tables
 
@@ -211,3 +219,48 @@ def user_cohort_sets(spark: SparkSession, data_dir: str, n: int = 500) -> DataFr
     ratings = tables.ratings(spark, data_dir)
     cohort = ratings.select("user_id").distinct().orderBy("user_id").limit(n)
     return agg.user_item_sets(ratings.join(cohort, "user_id", "left_semi"))
+
+
+BAND_COUNTS = (5, 10, 20, 25, 50)
+
+
+def banding_probability_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected vs observed LSH candidate rate per Jaccard level for 5, 10, 20, 25, 50 bands.
+
+    Signatures have 100 values (default family). Levels are 0.1 wide from 0.2 up; every pair
+    at those levels is enumerated exactly.
+    """
+    ratings = tables.ratings(spark, data_dir)
+    base = storage.job_dir(spark, "banding_probability_report", data_dir)
+    signatures = storage.write_and_reload(
+        minhash.minhash_signatures(ratings, mersenne_family(100, DEFAULT_SEED)), f"{base}/signatures"
+    )
+    pairs = storage.write_and_reload(similarity.similar_pairs(ratings, 0.2), f"{base}/pairs")
+    return lsh_reports.banding_report(pairs, signatures, BAND_COUNTS, 100)
+
+
+def hash_family_report(spark: SparkSession, data_dir: str, num_hashes: int = 50) -> DataFrame:
+    """Estimate error, precision and recall of four hash families at thresholds 0.2..0.8.
+
+    Families: small prime 100003 over raw ids, 10**9 + 7 with wide coefficients, 2**31 - 1
+    (the default), and dense title indices modulo the first prime above the catalogue size.
+    """
+    ratings = tables.ratings(spark, data_dir)
+    movies = tables.movies(spark, data_dir)
+    base = storage.job_dir(spark, "hash_family_report", data_dir)
+    exact = storage.write_and_reload(similarity.similar_pairs(ratings, min(THRESHOLDS)), f"{base}/pairs")
+    index = minhash.dense_item_index(movies)
+    indexed_rows = minhash.characteristic_matrix(ratings, index)
+    m = movies.count()
+    families = [
+        ("small_prime", small_prime_family(num_hashes), ratings, "movie_id"),
+        ("wide_coefficients", wide_coefficient_family(num_hashes), ratings, "movie_id"),
+        ("mersenne_31", mersenne_family(num_hashes), ratings, "movie_id"),
+        ("dense_index", indexed_family(m, num_hashes), indexed_rows, "item_idx"),
+    ]
+    out = None
+    for name, fam, rows, element in families:
+        sig = storage.write_and_reload(minhash.minhash_signatures(rows, fam, "user_id", element), f"{base}/{name}")
+        part = lsh_reports.family_report(name, exact, sig, similarity.signature_agreements(sig), num_hashes, THRESHOLDS)
+        out = part if out is None else out.unionByName(part)
+    return out
