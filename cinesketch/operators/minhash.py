@@ -27,16 +27,16 @@ def minhash_signatures(
     )
 
 
-def dense_item_index(items: DataFrame, id_col: str = "movie_id", num_ranges: int | None = None) -> DataFrame:
-    """(id, item_idx): the number of ids smaller than each id, 0..m-1.
+def dense_index(items: DataFrame, order_cols: list[str], index_col: str, num_ranges: int | None = None) -> DataFrame:
+    """Rows of ``items`` (distinct in ``order_cols``) numbered 0..m-1 in ``order_cols`` order.
 
-    Ids are range-partitioned; each range is numbered locally and shifted by the sizes of
-    the ranges before it (a table of one row per range), so no window sees all ids at once.
+    Rows are range-partitioned on the order; each range is numbered locally and shifted by
+    the sizes of the ranges before it (a table of one row per range), so no window sees
+    all rows at once.
     """
     spark = items.sparkSession
     n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ids = items.select(id_col).distinct()
-    ranged = ids.repartitionByRange(n, id_col).withColumn("_range", F.spark_partition_id())
+    ranged = items.repartitionByRange(n, *order_cols).withColumn("_range", F.spark_partition_id())
     sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_range",
@@ -44,10 +44,16 @@ def dense_item_index(items: DataFrame, id_col: str = "movie_id", num_ranges: int
             F.sum("_size").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("_offset"),
     )
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_range").orderBy(id_col)) - 1)
-    return local.join(F.broadcast(offsets), "_range").select(
-        id_col, (F.col("_local") + F.col("_offset")).cast("bigint").alias("item_idx")
-    )
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order_cols)) - 1)
+    return local.join(F.broadcast(offsets), "_range").withColumn(
+        index_col, (F.col("_local") + F.col("_offset")).cast("bigint")
+    ).drop("_range", "_local", "_offset")
+
+
+def dense_item_index(items: DataFrame, id_col: str = "movie_id", num_ranges: int | None = None) -> DataFrame:
+    """(id, item_idx): the number of ids smaller than each id, 0..m-1."""
+    ids = items.select(id_col).distinct()
+    return dense_index(ids, [id_col], "item_idx", num_ranges).select(id_col, "item_idx")
 
 
 def characteristic_matrix(ratings: DataFrame, index: DataFrame) -> DataFrame:

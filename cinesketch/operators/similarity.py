@@ -69,29 +69,80 @@ def element_sets(rows: DataFrame, id_col: str, element_col: str) -> DataFrame:
     )
 
 
+def element_ranks(elements: DataFrame, element_col: str) -> DataFrame:
+    """(element, _freq, _rank): elements numbered 0..m-1 rarest first (ties by element)."""
+    from cinesketch.operators.minhash import dense_index
+
+    freq = elements.groupBy(element_col).agg(F.count(F.lit(1)).alias("_freq"))
+    ranked = dense_index(freq, ["_freq", element_col], "_rank")
+    return ranked.select(element_col, "_freq", "_rank")
+
+
+def set_bitmaps(ranked: DataFrame, id_col: str, words: int) -> DataFrame:
+    """(id, _w0 .. _w{words-1}): each set as a bitmap over element ranks, one long per 64 ranks."""
+    per_word = ranked.groupBy(id_col, (F.col("_rank") / 64).cast("int").alias("_word")).agg(
+        F.bit_or(F.expr("shiftleft(CAST(1 AS BIGINT), CAST(pmod(_rank, 64) AS INT))")).alias("_bits")
+    )
+    packed = per_word.groupBy(id_col).agg(F.map_from_entries(F.collect_list(F.struct("_word", "_bits"))).alias("_m"))
+    return packed.select(
+        id_col, *[F.coalesce(F.element_at("_m", F.lit(w)), F.lit(0).cast("bigint")).alias(f"_w{w}") for w in range(words)]
+    )
+
+
 def similar_pairs(
-    rows: DataFrame, threshold: float | Fraction, id_col: str = "user_id", element_col: str = "movie_id"
+    rows: DataFrame, threshold: float | Fraction, id_col: str = "user_id", element_col: str = "movie_id",
+    bitmap_words: int = 32,
 ) -> DataFrame:
-    """(id_a, id_b, inter, union_size, jaccard) for every pair id_a < id_b with Jaccard >= threshold."""
+    """(id_a, id_b, inter, union_size, jaccard) for every pair id_a < id_b with Jaccard >= threshold.
+
+    Candidates share an element among both prefixes and pass the length filter; they are
+    de-duplicated and verified exactly. When the element universe fits ``bitmap_words``
+    64-bit words the overlap is the bit count of A & B over rank bitmaps (a few words per
+    set); otherwise it is the size of the intersection of the two element arrays.
+    """
     t = as_fraction(threshold)
     if t <= 0:
         raise ValueError("prefix filtering needs a positive threshold")
     num, den = t.numerator, t.denominator
-    ranked = ranked_elements(rows, id_col, element_col)
+    elements = rows.select(id_col, element_col).where(F.col(element_col).isNotNull()).distinct()
+    ranks = element_ranks(elements, element_col)
+    m = ranks.count()
+    words = max(1, -(-m // 64))
+    by_set = Window.partitionBy(id_col)
+    ranked = elements.join(ranks, element_col).select(
+        id_col, element_col, "_rank",
+        F.count(F.lit(1)).over(by_set).alias("set_size"),
+        F.row_number().over(by_set.orderBy("_rank")).alias("position"),
+    )
     prefix_len = F.col("set_size") - F.expr(f"(set_size * {num} + {den - 1}) div {den}") + 1
     prefixes = ranked.where(F.col("position") <= prefix_len)
-    cand = pairs_sharing_key(prefixes, [element_col], id_col, carry=["set_size"], unordered=True)
     small = F.least("set_size_a", "set_size_b")
     large = F.greatest("set_size_a", "set_size_b")
-    cand = cand.where(small * den >= large * num).select("id_a", "id_b").distinct()
-    sets = element_sets(rows, id_col, element_col)
+    cand = pairs_sharing_key(prefixes, [element_col], id_col, carry=["set_size"], unordered=True)
+    cand = cand.where(small * den >= large * num).select("id_a", "id_b", "set_size_a", "set_size_b").distinct()
+    if words <= bitmap_words:
+        # overlap = bit count of A & B over rank bitmaps of a few words each
+        sets = set_bitmaps(ranked, id_col, words).select(
+            id_col, F.array(*[F.col(f"_w{w}") for w in range(words)]).alias("elements")
+        )
+
+        def overlap(a: Column, b: Column) -> Column:
+            ands = F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseAND(y)))
+            return F.aggregate(ands, F.lit(0), lambda acc, v: acc + v)
+    else:
+        sets = element_sets(rows, id_col, element_col)
+
+        def overlap(a: Column, b: Column) -> Column:
+            return F.size(F.array_intersect(a, b))
+
     left = sets.select(F.col(id_col).alias("id_a"), F.col("elements").alias("ea"))
     right = sets.select(F.col(id_col).alias("id_b"), F.col("elements").alias("eb"))
     verified = cand.join(left, "id_a").join(right, "id_b").select(
         "id_a", "id_b",
-        F.size(F.array_intersect("ea", "eb")).cast("bigint").alias("inter"),
-        (F.size("ea") + F.size("eb")).cast("bigint").alias("_sum"),
-    ).withColumn("union_size", F.col("_sum") - F.col("inter"))
+        overlap(F.col("ea"), F.col("eb")).cast("bigint").alias("inter"),
+        (F.col("set_size_a") + F.col("set_size_b")).cast("bigint").alias("_sum"),
+    )
+    verified = verified.withColumn("union_size", (F.col("_sum") - F.col("inter")).cast("bigint"))
     return verified.where(F.col("inter") * den >= F.col("union_size") * num).select(
         "id_a", "id_b", "inter", "union_size", (F.col("inter") / F.col("union_size")).alias("jaccard")
     )
