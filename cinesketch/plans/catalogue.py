@@ -242,3 +242,29 @@ def genre_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.genre_vocabulary(tables.movies(spark, data_dir))
 
 
+
+
+CLEAN_MOVIES_SQL = r"""
+SELECT movie_id,
+       regexp_replace(title, '\s*\([0-9]{4}\)\s*', '', 'g') AS clean_title,
+       CAST(NULLIF(regexp_extract(title, '\(([0-9]{4})\)', 1), '') AS INTEGER) AS year,
+       COALESCE(string_split(genres, '|'), ['Unknown']) AS genres_list
+FROM movies
+"""
+
+MOVIE_RATING_STATS_SQL = """
+SELECT movie_id, COUNT(rating) AS rating_count, AVG(rating) AS rating_avg FROM ratings GROUP BY movie_id
+"""
+
+TAG_FREQUENCIES_SQL = """
+SELECT movie_id, tag, COUNT(*) AS tag_count FROM user_tags WHERE tag IS NOT NULL GROUP BY movie_id, tag
+"""
+
+USER_ITEM_SETS_SQL = """
+SELECT user_id, list(DISTINCT movie_id ORDER BY movie_id) AS movie_ids FROM ratings GROUP BY user_id
+"""
+
+USER_ITEM_LISTS_SQL = """
+SELECT user_id, list(movie_id ORDER BY ts NULLS FIRST, movie_id, rating NULLS FIRST) AS movie_ids
+FROM ratings GROUP BY user_id
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cinesketch.functions.hashing import (
     DEFAULT_NUM_HASHES,
+    seeded_draw,
     DEFAULT_SEED,
     HashFamily,
     indexed_family,
@@ -264,3 +265,77 @@ def hash_family_report(spark: SparkSession, data_dir: str, num_hashes: int = 50)
         part = lsh_reports.family_report(name, exact, sig, similarity.signature_agreements(sig), num_hashes, THRESHOLDS)
         out = part if out is None else out.unionByName(part)
     return out
+
+
+DENSE_ITEM_INDEX_SQL = """
+SELECT movie_id, ROW_NUMBER() OVER (ORDER BY movie_id) - 1 AS item_idx FROM movies
+"""
+
+CHARACTERISTIC_MATRIX_SQL = f"""
+SELECT DISTINCT i.item_idx, r.user_id FROM ratings r JOIN ({DENSE_ITEM_INDEX_SQL}) i ON r.movie_id = i.movie_id
+"""
+
+
+def _indexed_signature_sql(num_hashes: int = 100, seed: int = DEFAULT_SEED) -> str:
+    draws = ", ".join(
+        f"({i}, {seeded_draw(seed, 'a', i)}::HUGEINT, {seeded_draw(seed, 'b', i)}::HUGEINT)" for i in range(num_hashes)
+    )
+    return f"""
+WITH m AS (SELECT COUNT(*) AS m FROM movies),
+p AS (
+  SELECT MIN(n) AS p FROM m, range(m.m + 1, 2 * m.m + 3) t(n)
+  WHERE NOT EXISTS (SELECT 1 FROM range(2, CAST(floor(sqrt(n)) AS BIGINT) + 1) d(k) WHERE n % k = 0)
+),
+c AS (SELECT pos, 1 + ga % (m.m - 1) AS a, gb % m.m AS b FROM (VALUES {draws}) v(pos, ga, gb), m),
+x AS ({CHARACTERISTIC_MATRIX_SQL})
+SELECT user_id, list(v ORDER BY pos) AS signature FROM (
+  SELECT x.user_id, c.pos, CAST(MIN((c.a * x.item_idx + c.b) % p.p) AS BIGINT) AS v
+  FROM x, c, p GROUP BY x.user_id, c.pos
+) GROUP BY user_id
+"""
+
+
+MINHASH_SIGNATURES_INDEXED_SQL = _indexed_signature_sql()
+
+CANDIDATE_PAIR_JACCARD_SQL = f"""
+WITH c AS ({LSH_CANDIDATES_SQL}), s AS ({MINHASH_SIGNATURES_SQL}),
+sets AS (SELECT user_id, list(DISTINCT movie_id) AS m FROM ratings GROUP BY user_id)
+SELECT c.user_id AS user_a, c.candidate_id AS user_b,
+       len(list_intersect(x.m, y.m)) / len(list_distinct(list_concat(x.m, y.m))) AS jaccard,
+       (SELECT COUNT(*) FROM range(1, 51) t(i) WHERE sa.signature[i] = sb.signature[i]) / 50.0 AS estimate,
+       len(list_distinct(list_intersect(sa.signature, sb.signature)))
+         / len(list_distinct(list_concat(sa.signature, sb.signature))) AS signature_set_jaccard
+FROM c JOIN sets x ON x.user_id = c.user_id JOIN sets y ON y.user_id = c.candidate_id
+JOIN s sa ON sa.user_id = c.user_id JOIN s sb ON sb.user_id = c.candidate_id
+WHERE c.user_id < c.candidate_id
+"""
+
+SIGNATURE_SET_SIMILAR_PAIRS_SQL = f"""
+WITH v AS (SELECT DISTINCT user_id, unnest(signature) AS value FROM ({MINHASH_SIGNATURES_SQL})),
+n AS (SELECT user_id, COUNT(*) AS k FROM v GROUP BY user_id),
+i AS (SELECT a.user_id AS ua, b.user_id AS ub, COUNT(*) AS inter
+      FROM v a JOIN v b ON a.value = b.value AND a.user_id < b.user_id GROUP BY 1, 2)
+SELECT ua AS user_a, ub AS user_b, inter / (x.k + y.k - inter) AS similarity
+FROM i JOIN n x ON x.user_id = ua JOIN n y ON y.user_id = ub
+WHERE 5 * inter >= x.k + y.k - inter
+"""
+
+SIMILARITY_HISTOGRAM_SQL = f"""
+WITH p AS ({PAIRWISE_SIGNATURE_SIMILARITY_SQL}),
+users AS (SELECT COUNT(DISTINCT user_id) AS n FROM ratings),
+nz AS (SELECT CAST(round(similarity * 50) AS BIGINT) AS c FROM p),
+zeros AS (SELECT n * (n - 1) / 2 - (SELECT COUNT(*) FROM nz) AS z FROM users),
+allc AS (SELECT c, COUNT(*) AS k FROM nz GROUP BY c
+         UNION ALL SELECT 0, z FROM zeros WHERE z > 0),
+rng AS (SELECT MIN(c) AS lo, MAX(c) AS hi FROM allc),
+binned AS (
+  SELECT CASE WHEN rng.hi = rng.lo THEN 1 ELSE LEAST(30, (30 * (c - rng.lo)) // (rng.hi - rng.lo) + 1) END AS bin, k
+  FROM allc, rng
+)
+SELECT CAST(b.bin AS INTEGER) AS bin,
+       (rng.lo + (b.bin - 1) * (rng.hi - rng.lo) / 30.0) / 50 AS lo,
+       (rng.lo + b.bin * (rng.hi - rng.lo) / 30.0) / 50 AS hi,
+       CAST(COALESCE(SUM(k), 0) AS BIGINT) AS pairs
+FROM range(1, 31) b(bin) CROSS JOIN rng LEFT JOIN binned ON binned.bin = b.bin
+GROUP BY b.bin, rng.lo, rng.hi
+"""

@@ -29,6 +29,18 @@ CASES = [
     (features.genre_multi_hot, features.GENRE_MULTI_HOT_SQL),
     (catalogue.movie_genres, features.MOVIE_GENRES_SQL),
     (clustering.minmax_scaled_points, clustering.MINMAX_SCALED_POINTS_SQL),
+    (recommend.adaptive_neighbours, recommend.ADAPTIVE_NEIGHBOURS_SQL),
+    (catalogue.clean_movies, catalogue.CLEAN_MOVIES_SQL),
+    (catalogue.movie_rating_stats, catalogue.MOVIE_RATING_STATS_SQL),
+    (catalogue.tag_frequencies, catalogue.TAG_FREQUENCIES_SQL),
+    (catalogue.user_item_sets, catalogue.USER_ITEM_SETS_SQL),
+    (catalogue.user_item_lists, catalogue.USER_ITEM_LISTS_SQL),
+    (similarity.dense_item_index, similarity.DENSE_ITEM_INDEX_SQL),
+    (similarity.characteristic_matrix, similarity.CHARACTERISTIC_MATRIX_SQL),
+    (similarity.minhash_signatures_indexed, similarity.MINHASH_SIGNATURES_INDEXED_SQL),
+    (similarity.candidate_pair_jaccard, similarity.CANDIDATE_PAIR_JACCARD_SQL),
+    (similarity.signature_set_similar_pairs, similarity.SIGNATURE_SET_SIMILAR_PAIRS_SQL),
+    (similarity.similarity_histogram, similarity.SIMILARITY_HISTOGRAM_SQL),
 ]
 
 
@@ -45,7 +57,8 @@ def test_matches_sql(spark, data_dir, job, sql):
     got = rows_of(job(spark, data_dir))
     want = duck_rows(duck(data_dir), sql)
     assert got == want
-    if "lsh_candidates" not in job.__name__ or "sf0.001" not in data_dir:
+    sparse = {"lsh_candidates", "candidate_pair_jaccard"}
+    if job.__name__ not in sparse or "sf0.001" not in data_dir:
         assert got, "empty result"
 
 
