@@ -111,8 +111,8 @@ def mean_silhouette(
 
     ``labelled`` has one row per point with ``labels`` array<int> (one label per fit).
     Mean distances to each cluster are taken over a seeded sample of at most
-    ``max_anchors`` reference points, so each point's work is bounded; with no more points
-    than that, every point is a reference and the score is exact. The sample is the only
+    ``max_anchors`` anchor points, so each point's work is bounded; with no more points
+    than that, every point is an anchor and the score is exact. The sample is the only
     data that leaves the executors, and its size is fixed by the parameter.
     """
     anchors = (

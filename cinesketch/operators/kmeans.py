@@ -3,7 +3,7 @@
 Points stay distributed and are persisted for the length of a fit; each round is one
 aggregate job that assigns every point to its nearest centroid (centroids are literals in
 the plan, ties to the lowest index) and sums coordinates per cluster. Only the k x d
-centroid table reaches the driver. Several fits (for example one per k of a sweep) share
+centroid table reaches Spark's driver. Several fits (for example one per k of a sweep) share
 the same job per round. Every random choice is a seeded hash of the point id.
 """
 

@@ -1,7 +1,7 @@
 """Principal components of an (id, features array<double>) table.
 
 The covariance matrix is accumulated by MLlib across the cluster; only the d x d matrix
-and the k loading vectors reach the driver. Projections are centred (the means are
+and the k loading vectors reach Spark's driver. Projections are centred (the means are
 subtracted) and each component's sign makes its largest-magnitude loading positive.
 """
 

@@ -4,7 +4,7 @@ Ward's merge tree is built over weighted leaves. When the distinct points are no
 than ``max_leaves`` the leaves are the points themselves and the tree is exact; beyond
 that Spark first reduces the points to ``max_leaves`` k-means micro-clusters (weighted by
 size), and the tree is built over those. Only the leaf table, whose size is bounded by
-``max_leaves``, reaches the driver, where the nearest-neighbour-chain algorithm merges
+``max_leaves``, reaches Spark's driver, where the nearest-neighbour-chain algorithm merges
 the leaves in O(m^2) time with the Lance-Williams update. Labels go back to the points
 through a join with the leaf-to-cluster table.
 

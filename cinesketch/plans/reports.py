@@ -1,4 +1,4 @@
-"""Rating reports by genre and year; the two reference reports are exported as CSV."""
+"""Rating reports by genre and year; the genre and yearly reports are exported as CSV."""
 
 from __future__ import annotations
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from cinesketch.functions.hashing import HashFamily, mersenne_family
 from cinesketch.functions.text import split_genres
 from cinesketch.operators.validate import rejection_reason
-from cinesketch.sources import tables
+from cinesketch.sources import storage, tables
 
 
 def rating_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -51,13 +51,16 @@ def _classified(stream: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def ingest_ratings(
-    spark: SparkSession, source_dir: str, movies: DataFrame, out_dir: str, files_per_batch: int = 1,
-    available_now: bool = True,
-):
-    """Start the ingest: valid rows to ``out_dir``/valid, rejected rows to ``out_dir``/rejected.
+    spark: SparkSession, source_dir: str, movies: DataFrame, job: str = "rating_stream_ingest",
+    files_per_batch: int = 1, available_now: bool = True,
+) -> str:
+    """Run the ingest into the job's folder: valid rows to ``valid``, rejected rows to ``rejected``.
 
-    With ``available_now`` the call returns once every file present at start is processed.
+    The folder is derived from ``job`` and ``source_dir`` below the shared output folder and
+    returned. With ``available_now`` the call returns once every file present at start is
+    processed; a later call continues from the checkpoint.
     """
+    out_dir = storage.job_dir(spark, job, source_dir)
     stream = _classified(rating_stream(spark, source_dir, files_per_batch), movies)
     valid = stream.where(F.col("reason").isNull()).drop("reason").dropDuplicates(
         ["user_id", "movie_id", "rating", "ts"]
@@ -75,7 +78,7 @@ def ingest_ratings(
         queries.append(writer.start())
     for q in queries:
         _run(q, available_now)
-    return queries
+    return out_dir
 
 
 def read_ingested(spark: SparkSession, out_dir: str, name: str = "valid") -> DataFrame:
@@ -85,10 +88,11 @@ def read_ingested(spark: SparkSession, out_dir: str, name: str = "valid") -> Dat
 
 
 def genre_stats_stream(
-    spark: SparkSession, source_dir: str, movies: DataFrame, out_dir: str, files_per_batch: int = 1,
-    available_now: bool = True,
-):
-    """Keep per-genre mean and count current in ``out_dir``/genre_stats."""
+    spark: SparkSession, source_dir: str, movies: DataFrame, job: str = "rating_stream_genre_stats",
+    files_per_batch: int = 1, available_now: bool = True,
+) -> str:
+    """Keep per-genre mean and count current in the job folder's ``genre_stats`` table; returns the folder."""
+    out_dir = storage.job_dir(spark, job, source_dir)
     stream = rating_stream(spark, source_dir, files_per_batch)
     rows = stream.select("movie_id", "rating").join(movies.select("movie_id", "genres"), "movie_id").select(
         "rating", F.explode(split_genres(F.col("genres"))).alias("genre")
@@ -113,7 +117,7 @@ def genre_stats_stream(
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     q = writer.start()
     _run(q, available_now)
-    return q
+    return out_dir
 
 
 def read_genre_stats(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -121,15 +125,16 @@ def read_genre_stats(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def signature_stream(
-    spark: SparkSession, source_dir: str, out_dir: str, family: HashFamily | None = None,
+    spark: SparkSession, source_dir: str, job: str = "rating_stream_signatures", family: HashFamily | None = None,
     files_per_batch: int = 1, available_now: bool = True,
-):
-    """Publish per-batch signature updates to ``out_dir``/signature_updates, one partition per batch.
+) -> str:
+    """Publish per-batch signature updates to the job folder's ``signature_updates``, one partition per batch.
 
     Each batch's partition is replaced as a whole, so a batch replayed after a failure
     overwrites its own earlier output instead of adding to it.
     """
     family = family or mersenne_family()
+    out_dir = storage.job_dir(spark, job, source_dir)
     stream = rating_stream(spark, source_dir, files_per_batch)
     hashed = stream.where(F.col("movie_id").isNotNull()).select(
         "user_id", *[family.hash_column(F.col("movie_id"), i).alias(f"_h{i}") for i in range(family.size)]
@@ -150,7 +155,7 @@ def signature_stream(
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     q = writer.start()
     _run(q, available_now)
-    return q
+    return out_dir
 
 
 def current_signatures(spark: SparkSession, out_dir: str, num_hashes: int = 50) -> DataFrame:

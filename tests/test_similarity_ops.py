@@ -103,7 +103,7 @@ def test_recommenders_never_return_seen_titles(spark):
 
 
 def test_ranked_example_from_two_neighbours(spark):
-    # Ratings of two neighbours A (=10) and B (=20); user 1 has rated nothing of theirs.
+    # Made-up ratings of two neighbours A (=10) and B (=20); user 1 has rated nothing of theirs.
     titles = {"Inception": 1, "Titanic": 2, "Avatar": 3, "Matrix": 4, "Toy Story": 5, "Seen": 6}
     rows = [(10, titles["Inception"], 4.5), (10, titles["Titanic"], 4.2), (10, titles["Avatar"], 2.8),
             (20, titles["Inception"], 4.6), (20, titles["Matrix"], 3.9), (20, titles["Toy Story"], 4.7),

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -27,12 +25,11 @@ def arrivals(spark, sf_small, tmp_path_factory):
 
 
 def test_ingest_equals_valid_rows_and_survives_restart(spark, sf_small, arrivals):
-    root, src = arrivals
-    out = os.path.join(root, "ingest")
+    _, src = arrivals
     movies = tables.movies(spark, sf_small)
-    rs.ingest_ratings(spark, src, movies, out, files_per_batch=1)
+    out = rs.ingest_ratings(spark, src, movies, "test_ingest", files_per_batch=1)
     first = rows_of(rs.read_ingested(spark, out))
-    rs.ingest_ratings(spark, src, movies, out, files_per_batch=1)
+    rs.ingest_ratings(spark, src, movies, "test_ingest", files_per_batch=1)
     second = rows_of(rs.read_ingested(spark, out))
     want = rows_of(catalogue.validate_ratings(spark, sf_small)[0])
     assert first == want and second == want
@@ -41,13 +38,13 @@ def test_ingest_equals_valid_rows_and_survives_restart(spark, sf_small, arrivals
 
 
 def test_genre_stats_and_signatures(spark, sf_small, arrivals):
-    root, src = arrivals
+    _, src = arrivals
     movies = tables.movies(spark, sf_small)
-    rs.genre_stats_stream(spark, src, movies, os.path.join(root, "genres"), files_per_batch=2)
-    got = rows_of(rs.read_genre_stats(spark, os.path.join(root, "genres")))
+    out = rs.genre_stats_stream(spark, src, movies, "test_genres", files_per_batch=2)
+    got = rows_of(rs.read_genre_stats(spark, out))
     want = rows_of(agg.ratings_by_genre(agg.genre_ratings(tables.ratings(spark, sf_small), movies)))
     assert got == want
-    rs.signature_stream(spark, src, os.path.join(root, "sigs"))
-    got = rows_of(rs.current_signatures(spark, os.path.join(root, "sigs")))
+    out = rs.signature_stream(spark, src, "test_signatures")
+    got = rows_of(rs.current_signatures(spark, out))
     want = rows_of(minhash.minhash_signatures(tables.ratings(spark, sf_small), mersenne_family()))
     assert got == want
