@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinesketch.functions.text import split_genres
@@ -16,12 +16,12 @@ def movie_genres(movies: DataFrame) -> DataFrame:
 
 
 def genre_vocabulary(movies: DataFrame) -> DataFrame:
-    """Distinct genre pieces numbered from 1 in code-point order.
+    """Distinct genre pieces numbered from 1 in code-point order (range-partitioned numbering)."""
+    from cinesketch.operators.minhash import dense_index
 
-    The vocabulary is catalogue-sized; its numbering is a window over the distinct pieces only.
-    """
     pieces = movies.select(F.explode(split_genres(F.col("genres"))).alias("genre")).distinct()
-    return pieces.select("genre", F.row_number().over(Window.orderBy("genre")).cast("int").alias("position"))
+    numbered = dense_index(pieces, ["genre"], "_idx")
+    return numbered.select("genre", (F.col("_idx") + 1).cast("int").alias("position"))
 
 
 def genre_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
