@@ -34,7 +34,7 @@ def _timestamp(col: F.Column) -> F.Column:
     session time zone.
     """
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    from_epoch = F.timestampadd("SECOND", col.try_cast("bigint"), epoch)
+    from_epoch = F.timestamp_add("SECOND", col.try_cast("bigint"), epoch)
     return F.coalesce(from_epoch, col.try_cast("timestamp_ntz"))
 
 
