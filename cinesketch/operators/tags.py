@@ -44,3 +44,26 @@ def top_user_tag(tags: DataFrame) -> DataFrame:
     return best.select(
         "movie_id", F.col("b.tag").alias("common_user_tag"), (-F.col("b.neg_count")).alias("tag_count")
     )
+
+
+def normalised_tag(tag):
+    """Lower-case tag with white space runs collapsed to one space and the ends trimmed."""
+    return F.trim(F.lower(F.regexp_replace(tag, r"(?U)\s+", " ")))
+
+
+def user_tag_genome_matches(tags: DataFrame, genome_tags: DataFrame) -> DataFrame:
+    """(tag_id, genome_tag, applications, titles, users) for user tags equal to a genome tag name.
+
+    A user tag matches when, lower-cased and with white space collapsed and trimmed, it
+    equals the genome tag name. Every application counts; titles and users are distinct
+    counts. Genome tags never used get no row. The genome tag list is fixed in size and
+    broadcast.
+    """
+    names = genome_tags.select("tag_id", F.col("tag").alias("genome_tag"), normalised_tag(F.col("tag")).alias("_key"))
+    used = tags.where(F.col("tag").isNotNull()).select("user_id", "movie_id", normalised_tag(F.col("tag")).alias("_key"))
+    matched = used.join(F.broadcast(names), "_key")
+    return matched.groupBy("tag_id", "genome_tag").agg(
+        F.count(F.lit(1)).alias("applications"),
+        F.countDistinct("movie_id").alias("titles"),
+        F.countDistinct("user_id").alias("users"),
+    )

@@ -268,3 +268,17 @@ USER_ITEM_LISTS_SQL = """
 SELECT user_id, list(movie_id ORDER BY ts NULLS FIRST, movie_id, rating NULLS FIRST) AS movie_ids
 FROM ratings GROUP BY user_id
 """
+
+
+USER_TAG_GENOME_MATCHES_SQL = r"""
+WITH g AS (SELECT tag_id, tag AS genome_tag, trim(lower(regexp_replace(tag, '\s+', ' ', 'g'))) AS k FROM genome_tags),
+u AS (SELECT user_id, movie_id, trim(lower(regexp_replace(tag, '\s+', ' ', 'g'))) AS k FROM user_tags WHERE tag IS NOT NULL)
+SELECT g.tag_id, g.genome_tag, COUNT(*) AS applications, COUNT(DISTINCT u.movie_id) AS titles,
+       COUNT(DISTINCT u.user_id) AS users
+FROM u JOIN g ON u.k = g.k GROUP BY g.tag_id, g.genome_tag
+"""
+
+
+def user_tag_genome_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often free-text user tags coincide with a genome tag name (case and spacing ignored)."""
+    return tags.user_tag_genome_matches(tables.user_tags(spark, data_dir), tables.genome_tags(spark, data_dir))

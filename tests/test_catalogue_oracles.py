@@ -21,6 +21,7 @@ CASES = [
     (catalogue.rating_distribution, catalogue.RATING_DISTRIBUTION_SQL),
     (catalogue.rating_column_summary, catalogue.RATING_COLUMN_SUMMARY_SQL),
     (catalogue.null_profile, catalogue.NULL_PROFILE_SQL),
+    (catalogue.user_tag_genome_matches, catalogue.USER_TAG_GENOME_MATCHES_SQL),
     (reports.genre_rating_report, reports.GENRE_RATING_REPORT_SQL),
     (reports.yearly_genre_rating_report, reports.YEARLY_GENRE_RATING_REPORT_SQL),
     (reports.ratings_by_year, reports.RATINGS_BY_YEAR_SQL),
