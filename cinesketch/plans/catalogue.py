@@ -282,3 +282,8 @@ FROM u JOIN g ON u.k = g.k GROUP BY g.tag_id, g.genome_tag
 def user_tag_genome_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often free-text user tags coincide with a genome tag name (case and spacing ignored)."""
     return tags.user_tag_genome_matches(tables.user_tags(spark, data_dir), tables.genome_tags(spark, data_dir))
+
+
+MOVIES_CSV_ROUNDTRIP_SQL = """
+SELECT movie_id, title, genres FROM movies
+"""

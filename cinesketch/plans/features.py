@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 from cinesketch.operators import aggregates as agg
+from cinesketch.plans.catalogue import TOP_GENOME_TAG_SQL, TOP_USER_TAG_SQL
 from cinesketch.operators import clean, pca, tags
 from cinesketch.operators import features as feat
 from cinesketch.sources import storage, tables
@@ -35,6 +36,19 @@ FROM movies m, v GROUP BY m.movie_id
 """
 
 
+TOKEN_CORPUS_SQL = rf"""
+WITH t AS (SELECT movie_id, regexp_replace(title, '\s*\([0-9]{{4}}\)\s*', '', 'g') AS text FROM movies),
+g AS ({TOP_GENOME_TAG_SQL}),
+u AS ({TOP_USER_TAG_SQL}),
+texts AS (
+  SELECT m.movie_id, 'title' AS source, t.text FROM movies m JOIN t ON t.movie_id = m.movie_id
+  UNION ALL SELECT m.movie_id, 'genome_tag', g.relevant_genome_tag FROM movies m LEFT JOIN g ON g.movie_id = m.movie_id
+  UNION ALL SELECT m.movie_id, 'user_tag', u.common_user_tag FROM movies m LEFT JOIN u ON u.movie_id = m.movie_id
+)
+SELECT movie_id, source, regexp_extract_all(COALESCE(text, ''), '\S+') AS tokens FROM texts
+"""
+
+
 def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     movies = tables.movies(spark, data_dir)
     genome = tags.top_genome_tag(tables.genome_scores(spark, data_dir), tables.genome_tags(spark, data_dir))

@@ -41,6 +41,8 @@ CASES = [
     (similarity.candidate_pair_jaccard, similarity.CANDIDATE_PAIR_JACCARD_SQL),
     (similarity.signature_set_similar_pairs, similarity.SIGNATURE_SET_SIMILAR_PAIRS_SQL),
     (similarity.similarity_histogram, similarity.SIMILARITY_HISTOGRAM_SQL),
+    (features.token_corpus, features.TOKEN_CORPUS_SQL),
+    (catalogue.movies_csv_roundtrip, catalogue.MOVIES_CSV_ROUNDTRIP_SQL),
 ]
 
 
