@@ -2,9 +2,8 @@
 
 Jobs write into a shared folder: the session's ``spark.checkpoint.dir`` when it is set
 (the folder a cluster names for checkpoints and cut lineage), else the SQL warehouse
-folder. Each job writes under a deterministic path derived from its name and input
-folder and overwrites it, so a rerun after a failure leaves the same tables as one
-complete run. CSV reports go to a new folder per run and refuse to overwrite.
+folder. Every run writes to a new folder below the job's own path, so a result that is
+still in use stays readable when the job runs again. CSV reports refuse to overwrite.
 """
 
 from __future__ import annotations
@@ -74,9 +73,19 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 
 def write_and_reload(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as a Parquet table and return the table read back (lineage cut)."""
-    write_table(df, path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Write ``df`` to a new folder below ``path`` and return the table read back (lineage cut)."""
+    target = fresh_dir(path)
+    df.write.mode("errorifexists").parquet(target)
+    return df.sparkSession.read.schema(df.schema).parquet(target)
+
+
+def save_step(df: DataFrame, name: str) -> DataFrame:
+    """Save an intermediate table in the shared folder and return it read back.
+
+    Later steps start from the saved files, so a lost executor costs a re-read and not the
+    steps before.
+    """
+    return write_and_reload(df, f"{output_root(df.sparkSession)}/cinesketch/steps/{name}")
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:

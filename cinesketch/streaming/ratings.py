@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cinesketch.functions.hashing import HashFamily, mersenne_family
 from cinesketch.functions.text import split_genres
@@ -83,7 +84,10 @@ def ingest_ratings(
 
 def read_ingested(spark: SparkSession, out_dir: str, name: str = "valid") -> DataFrame:
     """Read an ingest table back (only committed files are visible through the sink log)."""
-    schema = tables.RATINGS if name == "valid" else tables.RATINGS.add("reason", "string")
+    fields = list(tables.RATINGS.fields)
+    if name != "valid":
+        fields.append(T.StructField("reason", T.StringType()))
+    schema = T.StructType(fields)
     return spark.read.schema(schema).parquet(f"{out_dir}/{name}")
 
 
