@@ -1,0 +1,45 @@
+"""Connected components of an edge table, by alternating large-star and small-star steps.
+
+Each step points nodes at the smallest id around them (Kiveris et al., "Connected components
+in MapReduce and beyond"). Every round is two grouped minima and two joins over the edges,
+saved in the shared folder, so neither links nor components pass through Spark's driver.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cinesketch.sources.storage import save_step
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the smallest id around that node."""
+    both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("low"))
+    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    least = edges.groupBy("a").agg(F.min("b").alias("low"))
+    moved = edges.join(least, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    return moved.union(least.select("a", F.col("low").alias("b"))).distinct()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(id, component) for every id in ``edges`` (a, b); component is the smallest reachable id.
+
+    Edges with a null end are left out; ids without any edge do not appear.
+    """
+    pairs = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    current = save_step(pairs.distinct(), "components")
+    seen = None
+    while True:
+        mark = current.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if mark == seen or mark[0] == 0:
+            break
+        seen = mark
+        current = save_step(_small_star(_large_star(current)), "components")
+    roots = current.select(F.col("b").alias("id")).distinct().select("id", F.col("id").alias("component"))
+    return current.select(F.col("a").alias("id"), F.col("b").alias("component")).union(roots)
