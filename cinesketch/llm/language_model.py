@@ -70,9 +70,13 @@ def count_bits(words: list[bytes], times: np.ndarray, table: np.ndarray) -> None
     sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
     repeat = np.repeat(times.astype(float), sizes)
     again = np.where(repeat > 1, repeat, 0)
-    for cells, bits in coded_bits(words):
-        for context in range(CONTEXTS):
-            np.add.at(table.reshape(-1), cells[context] * 2 + bits, again if context == CONTEXTS - 1 else repeat)
+    first = 0
+    every = [(cells * 2 + bits) for cells, bits in coded_bits(words)]
+    for context, size in enumerate(2 << b for b in CONTEXT_BITS):
+        places = np.concatenate([e[context] for e in every]) - first
+        amounts = np.tile(again if context == CONTEXTS - 1 else repeat, 8)
+        table.reshape(-1)[first : first + size] += np.bincount(places, amounts, size)
+        first += size
 
 
 def gate_of(counts: np.ndarray) -> np.ndarray:
@@ -115,9 +119,10 @@ def _bin(mixed: np.ndarray) -> np.ndarray:
     return np.clip((mixed + 12) * (_BINS / 24), 0, _BINS - 1).astype(np.int64)
 
 
-def learn_mixing(table: np.ndarray, words: list[bytes], step_words: int = 50, rate: float = 0.02) -> BitModel:
+def learn_mixing(table: np.ndarray, words: list[bytes], step_words: int = 50, rate: float = 0.002) -> BitModel:
     """Learn weights and corrections online over ``words``, each left out of its own counts."""
-    weights = np.tile([0.1, 0.1, 0.3, 0.6], (_GATES, 1))
+    weights = np.tile([0.0, 0.1, 0.3, 0.6], (_GATES, 1))
+    weights[16:] = [0.0, 0.0, 0.1, 0.9]
     middle = (np.arange(_BINS) + 0.5) * (24 / _BINS) - 12
     right = np.tile(_chance(middle) * 4, (_GATES, 1))
     tries = np.full((_GATES, _BINS), 4.0)
