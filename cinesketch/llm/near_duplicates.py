@@ -103,36 +103,51 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame
 def _pairs_between_groups(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Pairs (a, b) of different groups that can reach the threshold, for ``members`` (id, component).
 
-    Two sets this similar share one of the first ``n - threshold * n + 1`` shingles of each,
-    under any common order. Rarest first, a passage that many documents quote comes last and
-    pairs nobody. Per shingle, the members outside its largest group meet all other members.
+    Under any common order, the first shingle that two such sets share comes early in both: in
+    the first ``n - threshold * n + 1`` of the larger set, and sooner still in the smaller one.
+    What follows it must also be long enough to reach the threshold. Rarest first, a passage
+    that many documents quote comes too late to pair them. Per shingle, only pairs with a
+    member outside its largest group are formed.
     """
-    cells = members.join(sets, "id").select("id", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    cells = members.join(sets, "id").select(
+        "id", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")
+    )
     spread = cells.groupBy("shingle").agg(F.count("*").alias("spread")).where("spread > 1")
     ordered = (
         cells.join(spread, "shingle").groupBy("id", "component", "n")
         .agg(F.sort_array(F.collect_list(F.struct("spread", "shingle"))).alias("found"))
     )
-    # Shingles of one document only come first in the order and use up places.
-    places = F.col("n") - F.ceil(F.lit(threshold) * F.col("n")) + 1 - (F.col("n") - F.size("found"))
+    # Shingles of one document only come first in the order, so the shared ones start after them.
+    single = F.col("n") - F.size("found")
+    common = threshold / (1 + threshold)
     firsts = save_step(
-        ordered.withColumn("places", places.cast("int")).where("places > 0")
-        .select("id", "component", "n", F.explode(F.expr("slice(found, 1, places)")).alias("cell"))
-        .select("id", "component", "n", "cell.shingle"),
+        ordered.withColumn("places", (F.col("n") - F.ceil(F.lit(threshold) * F.col("n")) + 1 - single).cast("int"))
+        .where("places > 0")
+        .select("id", "component", "n", single.alias("single"), F.posexplode(F.expr("slice(found, 1, places)")).alias("at", "cell"))
+        .select(
+            "id", "component", "n", "cell.shingle", (F.col("n") - F.col("single") - F.col("at") - 1).alias("after"),
+            (F.col("single") + F.col("at") < F.col("n") - F.ceil(F.lit(2 * common) * F.col("n")) + 1).alias("early"),
+        ),
         "first-shingles",
     )
     largest = (
-        firsts.groupBy("shingle", "component").count().groupBy("shingle")
-        .agg(F.max_by("component", "count").alias("main"), F.count("*").alias("groups")).where("groups > 1")
+        firsts.groupBy("shingle", "component").agg(F.count("*").alias("size"), F.max("early").alias("early"))
+        .groupBy("shingle").agg(F.max_by("component", "size").alias("main"), F.count("*").alias("groups"), F.max("early").alias("met"))
+        .where("groups > 1 and met").select("shingle", "main")
     )
     mixed = firsts.join(largest, "shingle")
-    some = mixed.where("component <> main").select("shingle", F.col("id").alias("x"), F.col("component").alias("cx"), F.col("n").alias("nx"))
-    every = mixed.select("shingle", F.col("id").alias("y"), F.col("component").alias("cy"), F.col("n").alias("ny"))
-    close = F.least("nx", "ny") >= F.lit(threshold) * F.greatest("nx", "ny")
-    return (
-        some.join(every, "shingle").where((F.col("cx") != F.col("cy")) & close)
-        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-    )
+    outside = F.col("component") != F.col("main")
+    smaller = [F.col(c).alias(f"x_{c}") for c in ("id", "component", "n", "after")]
+
+    def meet(left: DataFrame, right: DataFrame) -> DataFrame:
+        size = F.col("x_n") + F.col("n")
+        return left.select("shingle", *smaller).join(right, "shingle").where(
+            (F.col("x_component") != F.col("component")) & (F.col("x_n") <= F.col("n"))
+            & (F.least("x_after", "after") + 1 >= F.lit(common) * size - 1e-6)
+        ).select(F.least("x_id", "id").alias("a"), F.greatest("x_id", "id").alias("b"))
+
+    early = mixed.where("early")
+    return meet(early.where(outside), mixed).union(meet(early.where(~outside), mixed.where(outside))).distinct()
 
 
 def duplicate_groups(docs: DataFrame, width: int = 5, threshold: float = 0.75) -> DataFrame:
