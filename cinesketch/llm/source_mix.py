@@ -75,11 +75,13 @@ def mixing_plan(sized: DataFrame, max_repeats: float, max_entropy: float | None
     """
     sources = save_step(sized.groupBy("source").agg(F.sum("tokens").alias("tokens")), "mix-sources")
     exponent = tempered_exponent(sources, max_repeats, max_entropy)
-    totals = sources.agg(F.max("tokens").alias("most"), F.sum(F.pow("tokens", F.lit(exponent))).alias("all"))
-    use = F.when(F.col("tokens") > 0, F.pow(F.col("most") / F.col("tokens"), F.lit(1 - exponent))).otherwise(1.0)
-    budgets = sources.join(F.broadcast(totals)).select(
+    filled = F.when(F.col("tokens") > 0, F.pow("tokens", F.lit(exponent))).otherwise(0.0)
+    totals = sources.agg(F.max("tokens").alias("most"), F.sum(filled).alias("all")).first()
+    most, every = float(totals["most"] or 0), float(totals["all"] or 1)
+    use = F.when(F.col("tokens") > 0, F.pow(F.lit(most) / F.col("tokens"), F.lit(1 - exponent))).otherwise(1.0)
+    budgets = sources.select(
         F.col("source").alias("of"),
-        F.when(F.col("tokens") > 0, F.pow("tokens", F.lit(exponent)) / F.col("all")).otherwise(0.0).alias("weight"),
+        (filled / F.lit(every)).alias("weight"),
         F.floor(use + 1e-9).alias("passes"),
         F.greatest(F.lit(0.0), (use - F.floor(use + 1e-9)) * F.col("tokens")).alias("left"),
     )
