@@ -24,8 +24,8 @@ SYMBOLS = "#*$%&|<>"
 SEPARATORS = " \t\n\v\f\r"
 WINDOW = 5
 LINE_FEATURES = 7
-#: Added to every line's score for content after training, so that doubtful lines count as content.
-CAUTION = 1.5
+#: Score for content before the first line, so that a doubtful short text counts as content.
+CAUTION = 2.0
 
 
 @dataclass(frozen=True)
@@ -79,7 +79,7 @@ def line_features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
 
 def label_lines(features: np.ndarray, model: LineModel) -> np.ndarray:
     """The most likely label of every line, True for content; ties go to content."""
-    other, content = 0.0, 0.0
+    other, content = 0.0, CAUTION
     came_from = []
     for score in (features @ np.array(model.weights)).tolist():
         stay_other = other + model.agreement >= content
@@ -103,7 +103,7 @@ def content_share(text: str | None, model: LineModel) -> float:
     return float(sizes[label_lines(features, model)].sum() / sizes.sum()) if len(sizes) else 0.0
 
 
-def train_line_model(texts: list[np.ndarray], good: np.ndarray, rounds: int = 150, penalty: float = 0.01) -> LineModel:
+def train_line_model(texts: list[np.ndarray], good: np.ndarray, rounds: int = 300, penalty: float = 0.001) -> LineModel:
     """Fit the field by gradient steps on its conditional likelihood.
 
     ``texts`` holds the line features of each document, ``good`` whether its lines are
@@ -127,7 +127,6 @@ def train_line_model(texts: list[np.ndarray], good: np.ndarray, rounds: int = 15
         gradient = np.append(np.einsum("ij,ijk->k", gap, x), links) - penalty * theta / LINE_FEATURES
         slope, scale = 0.9 * slope + 0.1 * gradient, 0.99 * scale + 0.01 * gradient**2
         theta += 0.1 * (slope / (1 - 0.9**step)) / (np.sqrt(scale / (1 - 0.99**step)) + 1e-8)
-    theta[0] += CAUTION
     return LineModel(tuple(theta[:-1].tolist()), max(0.0, float(theta[-1])))
 
 
