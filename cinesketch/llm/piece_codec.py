@@ -21,6 +21,8 @@ from cinesketch.llm.pieces import PieceTable, code_points, default_model, kept_r
 
 #: Cells (parts x positions) that one search holds at a time.
 _CELLS = 400_000
+#: Rows whose ids a worker holds before it hands them on.
+_SLICE_ROWS = 1000
 
 
 def _search(words: list[str], table: PieceTable) -> list[tuple[int, ...]]:
@@ -89,7 +91,8 @@ def encode_texts(docs: DataFrame, model: str | None = None) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         table, known = piece_table(path), kept_results(path, "ids")
-        for batch in batches:
+        slices = (b.iloc[k : k + _SLICE_ROWS] for b in batches for k in range(0, len(b), _SLICE_ROWS))
+        for batch in slices:
             ids = [list(chain.from_iterable(p)) for p in solved_parts(batch["text"], lambda new: encode_parts(new, table), known)]
             same = [decode(i, table) == (t or "") for i, t in zip(ids, batch["text"], strict=True)]
             yield pd.DataFrame({

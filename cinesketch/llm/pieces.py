@@ -17,7 +17,7 @@ import sentencepiece
 _BASE = np.uint64(0x100000001B3)
 _PART = re.compile(r" *[^ \n]+|\n| +")
 #: Texts are solved in groups of about this many characters, and results of so many parts are kept.
-GROUP_CHARS, KEPT_PARTS = 2_000_000, 600_000
+GROUP_CHARS, KEPT_PARTS = 2_000_000, 400_000
 UNKNOWN_PENALTY = 10.0
 
 
