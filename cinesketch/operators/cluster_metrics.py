@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from cinesketch.operators.kmeans import COORDS, uniform_key
 
-DEFAULT_ANCHORS = 5000
+#: Points of each cluster that mean distances are taken over.
+DEFAULT_ANCHORS = 1000
 # Points scored per numpy step: CHUNK_ROWS x anchors distances are held at once.
 CHUNK_ROWS = 256
 
@@ -51,7 +52,7 @@ def calinski_harabasz(within: F.Column, between: F.Column, n: F.Column, k: F.Col
 
 def _silhouette_udf(anchor_xy: np.ndarray, anchor_labels: np.ndarray, anchor_ids: np.ndarray,
                     fits: list[int], ks: list[int], sizes: dict[tuple[int, int], int], coords: Sequence[str]):
-    anchor_counts = [np.bincount(anchor_labels[:, f], minlength=ks[f]).astype(float) for f in range(len(fits))]
+    anchor_counts = [np.bincount(col[col >= 0], minlength=k).astype(float) for col, k in zip(anchor_labels.T, ks)]
 
     def run(batches):
         for whole in batches:
@@ -110,13 +111,21 @@ def mean_silhouette(
     """(fit, score): mean Euclidean silhouette per clustering.
 
     ``labelled`` has one row per point with ``labels`` array<int> (one label per fit).
-    Mean distances to each cluster are taken over a seeded sample of at most
-    ``max_anchors`` anchor points, so each point's work is bounded; with no more points
-    than that, every point is an anchor and the score is exact. The sample is the only
-    data that leaves the executors, and its size is fixed by the parameter.
+    Mean distances to a cluster are taken over a seeded sample of at most ``max_anchors`` of
+    its points, drawn for each clustering and cluster, so small clusters are represented and
+    each point's work is bounded. Clusters no larger than that are used whole, and with only
+    such clusters the score is exact. The samples are the only data that leave the executors.
     """
+    drawn = labelled.select(
+        id_col, *coords, uniform_key(seed, -7, id_col).alias("_u"), F.posexplode("labels").alias("_f", "_c")
+    )
+    place = F.row_number().over(Window.partitionBy("_f", "_c").orderBy("_u", id_col))
+    chosen = drawn.withColumn("_place", place).where(F.col("_place") <= max_anchors)
+    held = F.map_from_entries(F.collect_list(F.struct("_f", "_c")))
+    # A point counts only in the clusterings it was drawn for; -1 marks the others.
+    labels = F.array(*[F.coalesce(F.try_element_at("_held", F.lit(f)), F.lit(-1)) for f in range(len(fits))])
     anchors = (
-        labelled.withColumn("_u", uniform_key(seed, -7, id_col)).orderBy("_u", id_col).limit(max_anchors).collect()
+        chosen.groupBy(id_col, *coords).agg(held.alias("_held")).withColumn("labels", labels).drop("_held").collect()
     )
     anchor_xy = np.array([[float(r[c]) for c in coords] for r in anchors], dtype=float).reshape(-1, len(coords))
     anchor_labels = np.array([list(r["labels"]) for r in anchors], dtype=int).reshape(-1, len(fits))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cinesketch.functions.hashing import HashFamily, indexed_family
 from cinesketch.operators.pairs import pairs_sharing_key
+from cinesketch.sources.storage import save_step
 
 
 def minhash_signatures(
@@ -30,13 +31,15 @@ def minhash_signatures(
 def dense_index(items: DataFrame, order_cols: list[str], index_col: str, num_ranges: int | None = None) -> DataFrame:
     """Rows of ``items`` (distinct in ``order_cols``) numbered 0..m-1 in ``order_cols`` order.
 
-    Rows are range-partitioned on the order; each range is numbered locally and shifted by
-    the sizes of the ranges before it (a table of one row per range), so no window sees
-    all rows at once.
+    Rows are range-partitioned on the order and saved with their range, so that every later
+    step sees the same limits. Each range is numbered locally and shifted by the sizes of the
+    ranges before it (a table of one row per range), so no window sees all rows at once.
     """
     spark = items.sparkSession
     n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = items.repartitionByRange(n, *order_cols).withColumn("_range", F.spark_partition_id())
+    ranged = save_step(
+        items.repartitionByRange(n, *order_cols).withColumn("_range", F.spark_partition_id()), "index-ranges"
+    )
     sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_range",

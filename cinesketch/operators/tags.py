@@ -13,12 +13,9 @@ from cinesketch.operators.aggregates import tag_frequencies
 
 
 def named_genome_scores(scores: DataFrame, genome_tags: DataFrame) -> DataFrame:
-    """Score rows with their tag name; unknown tag ids drop out.
-
-    The genome tag list is fixed in size (it does not grow with the data), so it is broadcast.
-    """
+    """Score rows with their tag name; unknown tag ids drop out."""
     names = genome_tags.select("tag_id", F.col("tag").alias("genome_tag"))
-    return scores.join(F.broadcast(names), "tag_id").select("movie_id", "tag_id", "relevance", "genome_tag")
+    return scores.join(names, "tag_id").select("movie_id", "tag_id", "relevance", "genome_tag")
 
 
 def top_genome_tag(scores: DataFrame, genome_tags: DataFrame) -> DataFrame:
@@ -30,7 +27,7 @@ def top_genome_tag(scores: DataFrame, genome_tags: DataFrame) -> DataFrame:
         .select("movie_id", (-F.col("b.neg_tag")).alias("tag_id"), F.col("b.relevance").alias("relevance"))
     )
     names = genome_tags.select("tag_id", F.col("tag").alias("relevant_genome_tag"))
-    return best.join(F.broadcast(names), "tag_id", "left").select(
+    return best.join(names, "tag_id", "left").select(
         "movie_id", "tag_id", "relevant_genome_tag", "relevance"
     )
 
@@ -56,12 +53,11 @@ def user_tag_genome_matches(tags: DataFrame, genome_tags: DataFrame) -> DataFram
 
     A user tag matches when, lower-cased and with white space collapsed and trimmed, it
     equals the genome tag name. Every application counts; titles and users are distinct
-    counts. Genome tags never used get no row. The genome tag list is fixed in size and
-    broadcast.
+    counts. Genome tags never used get no row.
     """
     names = genome_tags.select("tag_id", F.col("tag").alias("genome_tag"), normalised_tag(F.col("tag")).alias("_key"))
     used = tags.where(F.col("tag").isNotNull()).select("user_id", "movie_id", normalised_tag(F.col("tag")).alias("_key"))
-    matched = used.join(F.broadcast(names), "_key")
+    matched = used.join(names, "_key")
     return matched.groupBy("tag_id", "genome_tag").agg(
         F.count(F.lit(1)).alias("applications"),
         F.countDistinct("movie_id").alias("titles"),

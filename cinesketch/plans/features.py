@@ -107,12 +107,17 @@ def movie_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_movie_features(spark, data_dir, "movie_features")
 
 
-def movie_pca(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First two centred principal components of the features, saved as a point table."""
+def movie_pca(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """First two centred principal components of the features, saved as ``movie_points.parquet``.
+
+    The clustering jobs read that table from ``out_dir``, by default a new folder of this job.
+    """
     features = build_movie_features(spark, data_dir, "movie_pca")
     model = pca.fit_pca(features, 2)
     points = model.transform(features)
-    return storage.write_and_reload(points, f"{storage.job_dir(spark, 'movie_pca', data_dir)}/points")
+    target = f"{out_dir or storage.fresh_dir(storage.job_dir(spark, 'movie_pca', data_dir))}/movie_points.parquet"
+    points.write.mode("errorifexists").parquet(target)
+    return spark.read.schema(points.schema).parquet(target)
 
 
 def pca_explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -107,6 +107,16 @@ def test_silhouette_exact_and_sampled(spark):
     assert abs(s2["score"] - exact) < 0.05
 
 
+def test_sampled_silhouette_keeps_a_small_cluster_beside_a_large_one(spark):
+    rng = np.random.default_rng(3)
+    xy = np.concatenate([rng.normal(0, 1, (5500, 2)), rng.normal(8, 0.5, (600, 2)), rng.normal((3.5, 0), 0.1, (3, 2))])
+    labels = np.repeat([0, 1, 2], [5500, 600, 3])
+    rows = [(i, float(x), float(y), [int(c)]) for i, ((x, y), c) in enumerate(zip(xy, labels))]
+    labelled = spark.createDataFrame(rows, "movie_id long, pc1 double, pc2 double, labels array<int>")
+    (s,) = cm.mean_silhouette(labelled, [0], [3]).collect()
+    assert abs(s["score"] - brute_silhouette(xy, labels)) < 0.01
+
+
 def naive_ward(xy):
     clusters = {i: [i] for i in range(len(xy))}
     nxt, out = len(xy), []

@@ -77,7 +77,7 @@ def test_agreement_counts_match_brute_force(spark):
 def test_hot_groups_are_split_without_changing_pairs(spark):
     rows = spark.createDataFrame([(k, i) for k in range(3) for i in range(k * 40, k * 40 + 25 + 10 * k)],
                                  "g long, id long")
-    small_blocks = pairs.pairs_sharing_key(rows, ["g"], "id", block_rows=4, max_hot=2)
+    small_blocks = pairs.pairs_sharing_key(rows, ["g"], "id", block_rows=4)
     plain = pairs.pairs_sharing_key(rows, ["g"], "id", block_rows=10**6)
     a = sorted((r["id_a"], r["id_b"]) for r in small_blocks.collect())
     b = sorted((r["id_a"], r["id_b"]) for r in plain.collect())
@@ -134,3 +134,13 @@ def test_histogram_counts_zero_pairs(spark):
     assert sum(r["pairs"] for r in rows) == 6
     assert rows[0]["pairs"] == 4 and rows[15]["pairs"] == 1 and rows[29]["pairs"] == 1
     assert rows[0]["lo"] == 0.0 and rows[29]["hi"] == pytest.approx(1.0)
+
+
+def test_item_numbers_have_no_gaps_without_exchange_reuse(spark):
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        ids = spark.range(100_000).select((F.col("id") * 7 % 1_000_003).alias("movie_id"))
+        numbers = minhash.dense_item_index(ids)
+        assert numbers.agg(F.count_distinct("item_idx"), F.min("item_idx"), F.max("item_idx")).first()[:] == (100_000, 0, 99_999)
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")

@@ -48,3 +48,12 @@ def test_genre_stats_and_signatures(spark, sf_small, arrivals):
     got = rows_of(rs.current_signatures(spark, out))
     want = rows_of(minhash.minhash_signatures(tables.ratings(spark, sf_small), mersenne_family()))
     assert got == want
+
+
+def test_reading_rejected_rows_leaves_the_ratings_schema_alone(spark, sf_small, tmp_path):
+    one = spark.read.parquet(f"{sf_small}/ratings.parquet").limit(1)
+    one.withColumn("reason", F.lit("null rating")).write.parquet(f"{tmp_path}/rejected")
+    before = list(tables.RATINGS.names)
+    for _ in range(2):
+        assert rs.read_ingested(spark, str(tmp_path), "rejected").columns == [*before, "reason"]
+    assert tables.RATINGS.names == before
