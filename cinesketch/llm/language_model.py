@@ -3,11 +3,12 @@
 A text is coded word by word: the bytes of the word, bit by bit, and a space; the empty word
 ends the text. For each bit, several contexts (the last one, two and three bytes of the word,
 and all of it so far) are hashed to counts of zeros and ones seen there in the training texts.
+All but the first also hold the kind of text, such as its language, as the words before tell it.
 Their log-odds are mixed with weights that a gate picks by how much the two longest contexts saw.
 The weights are learned online, step by step over sampled words whose own occurrence is taken
 out of the counts, and a last table corrects the mixed probability where it proved wrong.
 
-Contexts end at word limits, so a distinct word has one probability however often it occurs.
+Contexts end at word limits, so a distinct word has one probability per kind of text.
 The corpus is therefore reduced to distinct words first; the counts cover all training texts,
 and texts are scored by joining their words back. The most frequent words travel as a small
 table of fixed size, so no frequent word is a join key.
@@ -18,9 +19,12 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,9 +42,27 @@ _GATES = 12 * 4
 _BINS = 24
 #: Distinct words that travel as a table, and words sampled to learn the mixing weights.
 FREQUENT_WORDS, SAMPLED_WORDS = 100_000, 20_000
+#: Kinds of text told apart, and the frequent words that tell them.
+KINDS, CUE_WORDS = 4, 20_000
 
 
-def coded_bits(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+@dataclass(frozen=True)
+class KindCues:
+    """Sorted word hashes and, per kind, the log-likelihood of each word."""
+
+    keys: np.ndarray
+    evidence: np.ndarray
+
+    def before(self, hashes: np.ndarray) -> np.ndarray:
+        """The likeliest kind before each word of a text, from the words ahead of it; 0 without evidence."""
+        if not len(self.keys):
+            return np.zeros(len(hashes), np.int64)
+        at = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
+        known = np.where((self.keys[at] == hashes)[:, None], self.evidence[at], 0.0)
+        return (np.cumsum(known, axis=0) - known).round(6).argmax(axis=1)
+
+
+def coded_bits(words: list[bytes], kinds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each of 8 bit places: a table cell for every context and byte, and the bits."""
     data = np.frombuffer(b"".join(w + b" " for w in words), np.uint8)
     sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
@@ -51,6 +73,8 @@ def coded_bits(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     last = [np.where(place >= k, np.roll(data, k), 0).astype(np.uint64) for k in (1, 2, 3)]
     contexts = [last[0], last[0] | last[1] << np.uint64(8), last[0] | last[1] << np.uint64(8) | last[2] << np.uint64(16)]
     contexts.append((sums[:-1] - sums[starts]) ^ place.astype(np.uint64) << np.uint64(56))
+    kind = np.repeat(kinds.astype(np.uint64), sizes) * _BASE << np.uint64(20)
+    contexts[1:] = [c ^ kind for c in contexts[1:]]
     keys = np.stack([(c * np.uint64(CONTEXTS) + np.uint64(k) + np.uint64(1)) * _MIX for k, c in enumerate(contexts)])
     keys ^= keys >> np.uint64(29)
     shifts = np.array([[64 - b] for b in CONTEXT_BITS], np.uint64)
@@ -62,8 +86,8 @@ def coded_bits(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         seen = seen * np.uint64(2) + bits
 
 
-def count_bits(words: list[bytes], times: np.ndarray, table: np.ndarray) -> None:
-    """Add the bits of ``words``, each occurring ``times``, to ``table`` (cell, bit).
+def count_bits(words: list[bytes], kinds: np.ndarray, times: np.ndarray, table: np.ndarray) -> None:
+    """Add the bits of ``words`` in texts of ``kinds``, each occurring ``times``, to ``table`` (cell, bit).
 
     The longest context would know a word seen once from itself alone and skips it.
     """
@@ -71,7 +95,7 @@ def count_bits(words: list[bytes], times: np.ndarray, table: np.ndarray) -> None
     repeat = np.repeat(times.astype(float), sizes)
     again = np.where(repeat > 1, repeat, 0)
     first = 0
-    every = [(cells * 2 + bits) for cells, bits in coded_bits(words)]
+    every = [(cells * 2 + bits) for cells, bits in coded_bits(words, kinds)]
     for context, size in enumerate(2 << b for b in CONTEXT_BITS):
         places = np.concatenate([e[context] for e in every]) - first
         amounts = np.tile(again if context == CONTEXTS - 1 else repeat, 8)
@@ -103,10 +127,10 @@ class BitModel:
     weights: np.ndarray
     corrected: np.ndarray
 
-    def word_scores(self, words: list[bytes]) -> np.ndarray:
-        """log10 probability of each word with its closing space."""
+    def word_scores(self, words: list[bytes], kinds: np.ndarray) -> np.ndarray:
+        """log10 probability of each word with its closing space, in a text of the given kind."""
         total = 0.0
-        for cells, bits in coded_bits(words):
+        for cells, bits in coded_bits(words, kinds):
             gates = gate_of(self.totals[cells[-2:]].astype(float))
             mixed = np.einsum("ij,ji->j", self.evidence[cells].astype(float), self.weights[gates])
             one = 0.5 * (_chance(mixed) + self.corrected[gates, _bin(mixed)])
@@ -119,7 +143,7 @@ def _bin(mixed: np.ndarray) -> np.ndarray:
     return np.clip((mixed + 12) * (_BINS / 24), 0, _BINS - 1).astype(np.int64)
 
 
-def learn_mixing(table: np.ndarray, words: list[bytes], step_words: int = 50, rate: float = 0.002) -> BitModel:
+def learn_mixing(table: np.ndarray, words: list[bytes], kinds: np.ndarray, step_words: int = 50, rate: float = 0.002) -> BitModel:
     """Learn weights and corrections online over ``words``, each left out of its own counts."""
     weights = np.tile([0.0, 0.1, 0.3, 0.6], (_GATES, 1))
     weights[16:] = [0.0, 0.0, 0.1, 0.9]
@@ -128,7 +152,7 @@ def learn_mixing(table: np.ndarray, words: list[bytes], step_words: int = 50, ra
     tries = np.full((_GATES, _BINS), 4.0)
     for start in range(0, len(words), step_words):
         pace = rate / (1 + start / 5000)
-        for cells, bits in coded_bits(words[start : start + step_words]):
+        for cells, bits in coded_bits(words[start : start + step_words], kinds[start : start + step_words]):
             counts = table[cells].astype(float)
             own = counts[:, np.arange(len(bits)), bits]
             counts[:, np.arange(len(bits)), bits] = np.maximum(own - 1, 0)
@@ -143,20 +167,69 @@ def learn_mixing(table: np.ndarray, words: list[bytes], step_words: int = 50, ra
     return BitModel(evidence, totals, weights, np.clip(right / tries, 1e-6, 1 - 1e-6))
 
 
-def _word_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Distinct words of each batch with their number in training texts; the empty word ends a text."""
+def _kind_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Word counts of each batch by kind of text."""
     for batch in batches:
-        seen, learned = Counter(), Counter()
-        for text, held_out in zip(batch["text"], batch["held_out"], strict=True):
-            (seen if held_out else learned).update([*folded_words(text), b""])
-        words = [*learned, *(seen.keys() - learned.keys())]
-        yield pd.DataFrame({"key": word_hashes(words).view(np.int64), "word": words, "n": [learned[w] for w in words]})
+        for kind, texts in batch.groupby("kind")["text"]:
+            found = Counter()
+            for text in texts:
+                found.update(folded_words(text))
+            yield pd.DataFrame({"key": word_hashes(list(found)).view(np.int64), "kind": kind, "n": list(found.values())})
+
+
+def fit_cues(rows: DataFrame, sample: int = 1000) -> KindCues:
+    """Learn what tells the ``KINDS`` most common kinds apart, from up to ``sample`` texts of each.
+
+    ``rows`` has doc_id, text and kind; rows without kind teach nothing.
+    """
+    common = rows.where("kind is not null").groupBy("kind").count().orderBy(F.desc("count"), "kind").limit(KINDS).collect()
+    if len(common) < 2:
+        return KindCues(np.empty(0, np.uint64), np.empty((0, KINDS)))
+    chosen = [
+        rows.where(F.col("kind") == row["kind"]).select("doc_id", "kind", F.lit(k).alias("number"))
+        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+        for k, row in enumerate(common)
+    ]
+    numbers = reduce(DataFrame.union, chosen).distinct()
+    texts = rows.join(numbers, ["doc_id", "kind"]).select("text", F.col("number").alias("kind"))
+    per_kind = [F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("n"))), F.lit(0)) for k in range(len(common))]
+    top = (
+        texts.mapInPandas(_kind_batches, "key long, kind int, n long").groupBy("key")
+        .agg(F.array(*per_kind).alias("counts"), F.sum("n").alias("n")).orderBy(F.desc("n"), "key").limit(CUE_WORDS).toPandas()
+    )
+    keys = top["key"].to_numpy(np.int64).view(np.uint64)
+    counts = np.array(top["counts"].tolist(), float).reshape(-1, len(common)) + 0.5
+    order = keys.argsort()
+    return KindCues(keys[order], np.log(counts / counts.sum(axis=0))[order])
+
+
+def _word_batches(cues: Broadcast):
+    """Distinct words by kind in each batch with their number in training texts; the empty word ends a text."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            seen, learned = [[Counter() for _ in range(KINDS)] for _ in range(2)]
+            for text, held_out in zip(batch["text"], batch["held_out"], strict=True):
+                words = [*folded_words(text), b""]
+                kinds = cues.value.before(word_hashes(words))
+                starts = [0, *(np.flatnonzero(np.diff(kinds)) + 1).tolist(), len(words)]
+                for start, end in pairwise(starts):
+                    (seen if held_out else learned)[kinds[start]].update(words[start:end])
+            for kind in range(KINDS):
+                known = learned[kind]
+                words = [*known, *(seen[kind].keys() - known.keys())]
+                yield pd.DataFrame({
+                    "key": word_hashes(words).view(np.int64), "word": words, "kind": kind, "n": [known[w] for w in words],
+                })
+
+    return run
 
 
 def _bit_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     table = np.zeros((CELLS, 2), np.float32)
     for batch in batches:
-        count_bits(batch["word"].tolist(), batch["n"].to_numpy(), table)
+        if len(batch):
+            count_bits(batch["word"].tolist(), batch["kind"].to_numpy(), batch["n"].to_numpy(), table)
     blocks = table.reshape(-1, _BLOCK * 2)
     used = np.flatnonzero(blocks.any(axis=1))
     yield pd.DataFrame({"block": used, "counts": [blocks[k].tobytes() for k in used]})
@@ -168,83 +241,98 @@ def _summed(block: pd.DataFrame) -> pd.DataFrame:
 
 
 def train_bit_model(words: DataFrame) -> BitModel:
-    """Train on ``words`` (key, word, n): all of them for the counts, a sample for the weights.
+    """Train on ``words`` (key, word, by_kind): all of them for the counts, a sample for the weights.
 
     What reaches Spark's driver has a fixed size: the count table and the sample, drawn with
-    chances in proportion to n.
+    chances in proportion to their number.
     """
-    known = words.where("n > 0")
+    known = words.select("key", "word", F.posexplode("by_kind").alias("kind", "n")).where("n > 0")
     tasks = int(min(1000, max(1, known.count() // 1_000_000)))
-    counted = known.select("word", "n").repartition(tasks).mapInPandas(_bit_batches, "block int, counts binary")
+    counted = known.select("word", "kind", "n").repartition(tasks).mapInPandas(_bit_batches, "block int, counts binary")
     blocks = counted.groupBy("block").applyInPandas(_summed, "block int, counts binary").toPandas()
     table = np.zeros(CELLS * 2, np.float32).reshape(-1, _BLOCK * 2)
     for block, counts in zip(blocks["block"], blocks["counts"], strict=True):
         table[block] = np.frombuffer(counts, np.float32)
-    race = -F.log((F.pmod(F.xxhash64("key"), F.lit(1 << 40)) + 1) / float((1 << 40) + 1)) / F.col("n")
-    sample = known.orderBy(race, "key").limit(SAMPLED_WORDS).select("key", "word").toPandas().sort_values("key")
-    return learn_mixing(table.reshape(-1, 2), [bytes(w) for w in sample["word"]])
+    race = -F.log((F.pmod(F.xxhash64("key", "kind"), F.lit(1 << 40)) + 1) / float((1 << 40) + 1)) / F.col("n")
+    sample = known.orderBy(race, "key", "kind").limit(SAMPLED_WORDS).select("key", "word", "kind").toPandas()
+    sample = sample.sort_values(["key", "kind"])
+    return learn_mixing(table.reshape(-1, 2), [bytes(w) for w in sample["word"]], sample["kind"].to_numpy())
 
 
-def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column, kind: Column | None = None) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): its log10 probability and that of a word-count baseline.
 
     The model learns from rows where ``held_out`` is not true and scores all. Adds held_out,
     n_tokens (words and one end), n_known (those seen in training), train_tokens, base_score
     (add-one smoothed word frequencies), score, and bits_per_byte of the text. A null text is
     empty: one end. Repeated rows are each learned from and scored. Without training rows
-    every bit is a coin toss.
+    every bit is a coin toss. ``kind`` says what sort of text a training row is, such as its
+    language; a scored row's own is never looked at.
     """
-    rows = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("text").cast("string").alias("text"))
+    spark = docs.sparkSession
+    rows = docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
+        F.col("text").cast("string").alias("text"), (F.lit(None) if kind is None else kind).cast("string").alias("kind"),
+    )
+    cues = spark.sparkContext.broadcast(fit_cues(rows.where("not held_out")))
+    per_kind = [F.sum(F.when(F.col("kind") == k, F.col("n"))) for k in range(KINDS)]
     words = save_step(
-        rows.select("text", "held_out").mapInPandas(_word_batches, "key long, word binary, n long")
-        .groupBy("key").agg(F.first("word").alias("word"), F.sum("n").alias("n")),
+        rows.select("text", "held_out").mapInPandas(_word_batches(cues), "key long, word binary, kind int, n long")
+        .groupBy("key").agg(F.first("word").alias("word"), F.sum("n").alias("n"), F.array(*per_kind).alias("by_kind")),
         "words",
     )
     size = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count_if(F.col("n") > 0).alias("distinct")).first()
-    shared = docs.sparkSession.sparkContext.broadcast(train_bit_model(words))
+    shared = spark.sparkContext.broadcast(train_bit_model(words))
 
     def word_values(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            scores = shared.value.word_scores(batch["word"].tolist()) if len(batch) else []
-            yield pd.DataFrame({"key": batch["key"], "n": batch["n"], "score": scores})
+            scores = np.full((len(batch), KINDS), np.nan)
+            used, kinds = np.nonzero(~np.isnan(np.array(batch["by_kind"].tolist(), float).reshape(-1, KINDS)))
+            if len(used):
+                scores[used, kinds] = shared.value.word_scores(batch["word"].iloc[used].tolist(), kinds)
+            yield pd.DataFrame({"key": batch["key"], "n": batch["n"], "scores": list(scores)})
 
-    valued = save_step(words.mapInPandas(word_values, "key long, n long, score double"), "word-scores").withColumn(
+    valued = save_step(words.mapInPandas(word_values, "key long, n long, scores array<double>"), "word-scores").withColumn(
         "base", F.log10((F.col("n") + 1) / F.lit(float(size["tokens"] + size["distinct"] + 1)))
     )
     top = valued.orderBy(F.desc("n"), "key").limit(FREQUENT_WORDS).toPandas()
-    top["key"] = top["key"].to_numpy().view(np.uint64)
+    top["key"] = top["key"].to_numpy(np.int64).view(np.uint64)
     top = top.sort_values("key")
-    frequent = docs.sparkSession.sparkContext.broadcast(
-        (top["key"].to_numpy(), np.column_stack([top["n"] > 0, top["base"], top["score"]]).astype(float))
+    scores = np.array(top["scores"].tolist(), float).reshape(-1, KINDS)
+    frequent = spark.sparkContext.broadcast(
+        (top["key"].to_numpy(), np.column_stack([top["n"] > 0, top["base"]]).astype(float), scores)
     )
 
     def first_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        keys, values = frequent.value
+        keys, values, scores = frequent.value
         for batch in batches:
             out = []
             for text in batch["text"]:
                 found = word_hashes([*folded_words(text), b""])
+                kinds = cues.value.before(found)
                 at = np.minimum(np.searchsorted(keys, found), len(keys) - 1)
                 hit = keys[at] == found
-                known, base, score = values[at[hit]].sum(axis=0)
+                known, base = values[at[hit]].sum(axis=0)
                 size = len((text or "").encode("utf-8", "surrogatepass"))
-                out.append((len(found), int(known), base, score, size, found[~hit].view(np.int64)))
-            sums = pd.DataFrame(out, columns=["n_tokens", "n_known", "base_score", "score", "n_bytes", "rest"])
+                score = scores[at[hit], kinds[hit]].sum()
+                out.append((len(found), int(known), base, score, size, found[~hit].view(np.int64), kinds[~hit]))
+            sums = pd.DataFrame(out, columns=["n_tokens", "n_known", "base_score", "score", "n_bytes", "key", "kind"])
             yield pd.concat([batch[["doc_id", "held_out"]].reset_index(drop=True), sums], axis=1)
 
     started = save_step(
-        rows.mapInPandas(
+        rows.select("doc_id", "held_out", "text").mapInPandas(
             first_sums,
-            "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, n_bytes long, rest array<long>",
+            "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, n_bytes long,"
+            " key array<long>, kind array<int>",
         ).withColumn("row", F.monotonically_increasing_id()),
         "text-sums",
     )
     rare = (
-        started.select("row", F.explode("rest").alias("key")).join(valued, "key").groupBy("row")
-        .agg(F.count_if(F.col("n") > 0).alias("known"), F.sum("base").alias("base"), F.sum("score").alias("more"))
+        started.select("row", F.inline(F.arrays_zip("key", "kind"))).join(valued, "key").groupBy("row")
+        .agg(F.count_if(F.col("n") > 0).alias("known"), F.sum("base").alias("base"), F.sum(F.get("scores", "kind")).alias("more"))
     )
     score = F.col("score") + F.coalesce("more", F.lit(0.0))
-    return started.drop("rest").join(rare, "row", "left").select(
+    return started.drop("key", "kind").join(rare, "row", "left").select(
         "doc_id", "held_out", "n_tokens",
         (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
         F.lit(size["tokens"]).cast("long").alias("train_tokens"),
@@ -255,6 +343,6 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log-probability of every document; a seventh of them, chosen by id, is held out of training."""
+    """Log-probability of every document under a model of all but a seventh, chosen by id, and their languages."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
-    return score_texts(spark.read.parquet(f"{data_dir}/documents.parquet"), held_out)
+    return score_texts(spark.read.parquet(f"{data_dir}/documents.parquet"), held_out, F.col("lang"))
