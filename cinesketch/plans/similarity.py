@@ -7,6 +7,8 @@ aggregate over all ratings runs once per job.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +22,9 @@ from cinesketch.functions.hashing import (
     small_prime_family,
     wide_coefficient_family,
 )
-from cinesketch.operators import lsh_reports, minhash, similarity
+from cinesketch.operators import lsh_reports, minhash, profiles, similarity
 from cinesketch.operators import aggregates as agg
+from cinesketch.operators.components import connected_components
 from cinesketch.sources import storage, tables
 
 THRESHOLDS = (0.2, 0.4, 0.6, 0.8)
@@ -339,3 +342,50 @@ SELECT CAST(b.bin AS INTEGER) AS bin,
 FROM range(1, 31) b(bin) CROSS JOIN rng LEFT JOIN binned ON binned.bin = b.bin
 GROUP BY b.bin, rng.lo, rng.hi
 """
+
+
+SIMILAR_USER_GROUPS_SQL = """
+WITH RECURSIVE items AS (SELECT DISTINCT user_id, movie_id FROM ratings),
+sizes AS (SELECT user_id, count(*) AS n FROM items GROUP BY user_id),
+links AS (
+  SELECT x.user_id AS a, y.user_id AS b
+  FROM items x JOIN items y ON x.movie_id = y.movie_id AND x.user_id <> y.user_id
+  JOIN sizes s ON s.user_id = x.user_id JOIN sizes t ON t.user_id = y.user_id
+  GROUP BY x.user_id, y.user_id, s.n, t.n HAVING 5 * count(*) >= 4 * (s.n + t.n - count(*))
+),
+reach AS (SELECT a, b FROM links UNION SELECT r.a, l.b FROM reach r JOIN links l ON r.b = l.a),
+groups AS (SELECT a AS user_id, least(a, min(b)) AS group_id FROM reach GROUP BY a)
+SELECT user_id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM groups
+"""
+
+
+def similar_user_groups(spark: SparkSession, data_dir: str, threshold: Fraction = Fraction(4, 5)) -> DataFrame:
+    """Groups of accounts that rated nearly the same titles, such as copied or double accounts.
+
+    Accounts are linked when the exact Jaccard similarity of their titles reaches
+    ``threshold``; a group is everyone connected by links.
+    """
+    links = similarity.similar_pairs(tables.ratings(spark, data_dir), threshold)
+    members = connected_components(links.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")))
+    sizes = members.groupBy("component").agg(F.count("*").alias("group_size"))
+    return members.join(sizes, "component").select(F.col("id").alias("user_id"), F.col("component").alias("group_id"), "group_size")
+
+
+SIMILAR_TITLES_SQL = """
+WITH p AS (SELECT movie_id, tag_id, max(relevance) AS r FROM genome_scores GROUP BY ALL HAVING max(relevance) <> 0),
+lengths AS (SELECT movie_id, sqrt(sum(r * r)) AS size FROM p GROUP BY movie_id),
+pairs AS (
+  SELECT x.movie_id, y.movie_id AS similar_id, round(sum(x.r * y.r) / (any_value(s.size) * any_value(t.size)), 9) AS similarity
+  FROM p x JOIN p y ON x.tag_id = y.tag_id AND x.movie_id <> y.movie_id
+  JOIN lengths s ON s.movie_id = x.movie_id JOIN lengths t ON t.movie_id = y.movie_id
+  GROUP BY x.movie_id, y.movie_id
+)
+SELECT movie_id, CAST(row_number() OVER (PARTITION BY movie_id ORDER BY similarity DESC, similar_id) AS INTEGER) AS rank,
+       similar_id, similarity
+FROM pairs WHERE similarity > 0 QUALIFY rank <= 10
+"""
+
+
+def similar_titles(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+    """The titles most like each title in its tag genome, which also serves titles that few people rated."""
+    return profiles.nearest_profiles(tables.genome_scores(spark, data_dir), top)

@@ -18,6 +18,8 @@ CASES = [
     (similarity.pairwise_signature_similarity, similarity.PAIRWISE_SIGNATURE_SIMILARITY_SQL),
     (similarity.threshold_sweep, similarity.THRESHOLD_SWEEP_SQL),
     (similarity.exact_jaccard_sweep, similarity.EXACT_JACCARD_SWEEP_SQL),
+    (similarity.similar_user_groups, similarity.SIMILAR_USER_GROUPS_SQL),
+    (similarity.similar_titles, similarity.SIMILAR_TITLES_SQL),
     (similarity.signature_cells, similarity.SIGNATURE_CELLS_SQL),
     (similarity.user_cohort_sets, similarity.USER_COHORT_SETS_SQL),
     (recommend.lsh_recommendations, recommend.LSH_RECOMMENDATIONS_SQL),
@@ -102,3 +104,13 @@ def test_valid_and_rejected_account_for_every_row(spark, data_dir):
     passing = ratings.exceptAll(rejected.drop("reason"))
     assert passing.distinct().count() == valid.count()
     assert passing.count() + rejected.count() == ratings.count()
+
+
+def test_similar_titles_are_the_same_for_any_block_size(spark):
+    from cinesketch.operators.profiles import nearest_profiles
+
+    rows = [(m, t, (m * t % 7) / 8) for m in range(1, 40) for t in range(1, 6)] + [(99, 1, 0.0), (98, 2, None)]
+    scores = spark.createDataFrame(rows + rows[:5], "movie_id long, tag_id long, relevance double")
+    whole, cut = nearest_profiles(scores, 4).collect(), nearest_profiles(scores, 4, block_titles=7).collect()
+    assert sorted(whole) == sorted(cut) and {r["movie_id"] for r in whole} == {m for m in range(1, 40) if m % 7}
+    assert nearest_profiles(scores.limit(0)).count() == 0
