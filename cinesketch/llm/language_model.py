@@ -48,7 +48,10 @@ KINDS, CUE_WORDS = 4, 20_000
 
 @dataclass(frozen=True)
 class KindCues:
-    """Sorted word hashes and, per kind, the log-likelihood of each word."""
+    """Sorted word hashes and how much each word speaks for every kind against the first.
+
+    Evidence is a log-likelihood ratio in thousandths; a last row of zeros serves all other words.
+    """
 
     keys: np.ndarray
     evidence: np.ndarray
@@ -58,8 +61,14 @@ class KindCues:
         if not len(self.keys):
             return np.zeros(len(hashes), np.int64)
         at = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
-        known = np.where((self.keys[at] == hashes)[:, None], self.evidence[at], 0.0)
-        return (np.cumsum(known, axis=0) - known).round(6).argmax(axis=1)
+        at[self.keys[at] != hashes] = -1
+        best, kinds = np.zeros(len(hashes), np.int64), np.zeros(len(hashes), np.int64)
+        for kind in range(1, self.evidence.shape[1]):
+            ahead = np.cumsum(self.evidence[at, kind])
+            ahead = np.concatenate([[0], ahead[:-1]])
+            kinds[ahead > best] = kind
+            np.maximum(best, ahead, out=best)
+        return kinds
 
 
 def coded_bits(words: list[bytes], kinds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -184,7 +193,7 @@ def fit_cues(rows: DataFrame, sample: int = 1000) -> KindCues:
     """
     common = rows.where("kind is not null").groupBy("kind").count().orderBy(F.desc("count"), "kind").limit(KINDS).collect()
     if len(common) < 2:
-        return KindCues(np.empty(0, np.uint64), np.empty((0, KINDS)))
+        return KindCues(np.empty(0, np.uint64), np.zeros((1, KINDS), np.int64))
     chosen = [
         rows.where(F.col("kind") == row["kind"]).select("doc_id", "kind", F.lit(k).alias("number"))
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
@@ -200,7 +209,9 @@ def fit_cues(rows: DataFrame, sample: int = 1000) -> KindCues:
     keys = top["key"].to_numpy(np.int64).view(np.uint64)
     counts = np.array(top["counts"].tolist(), float).reshape(-1, len(common)) + 0.5
     order = keys.argsort()
-    return KindCues(keys[order], np.log(counts / counts.sum(axis=0))[order])
+    evidence = np.log(counts / counts.sum(axis=0))[order]
+    evidence = np.rint(1000 * (evidence - evidence[:, :1])).astype(np.int64)
+    return KindCues(keys[order], np.vstack([evidence, np.zeros_like(evidence[:1])]))
 
 
 def _word_batches(cues: Broadcast):
@@ -278,7 +289,7 @@ def score_texts(docs: DataFrame, held_out: Column, kind: Column | None = None) -
     per_kind = [F.sum(F.when(F.col("kind") == k, F.col("n"))) for k in range(KINDS)]
     words = save_step(
         rows.select("text", "held_out").mapInPandas(_word_batches(cues), "key long, word binary, kind int, n long")
-        .groupBy("key").agg(F.first("word").alias("word"), F.sum("n").alias("n"), F.array(*per_kind).alias("by_kind")),
+        .groupBy("key", "word").agg(F.sum("n").alias("n"), F.array(*per_kind).alias("by_kind")),
         "words",
     )
     size = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count_if(F.col("n") > 0).alias("distinct")).first()
