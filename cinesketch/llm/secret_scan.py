@@ -2,9 +2,9 @@
 
 Fixed patterns find assignments to password-like names, cloud access keys and long
 hexadecimal strings; these are always reported. Other long random-looking strings are only
-candidates. Every candidate value is hashed and counted over the corpus by distinct
-repositories and owners: an example key that many owners copied is harmless, one that a
-single owner holds looks live and is reported too.
+reported if they look live. Every value of either sort is hashed and counted over the corpus by
+distinct repositories and owners: an example key that many owners copied is harmless, one that
+a single owner holds looks live. Each text says how many values of both kinds it has.
 """
 
 from __future__ import annotations
@@ -30,11 +30,11 @@ _RANDOM = re.compile(r"[A-Za-z0-9+/_-]{32,}")
 
 MARK = "[secret]"
 
-#: What one text holds: certain secrets as counts and spans, possible ones with a hash of the value.
+#: What one text holds: certain secrets as counts and spans, and a hash of every value; only possible secrets have a span there.
 FOUND = T.StructType([
     *[T.StructField(c, T.LongType()) for c in ("n_assign", "n_access", "n_hex")],
     *[T.StructField(c, T.StringType()) for c in ("base_sha256", "base_spans")],
-    T.StructField("possible", T.ArrayType(T.StructType([
+    T.StructField("values", T.ArrayType(T.StructType([
         T.StructField("span", T.StringType()), T.StructField("value", T.StringType()),
     ]))),
 ])
@@ -66,6 +66,15 @@ def possible_spans(text: str | None, certain: list[Span]) -> list[Span]:
     return found
 
 
+def certain_values(text: str | None, certain: list[Span]) -> set[str]:
+    """The distinct secrets in the certain spans; of an assignment only what is assigned."""
+    return {_ASSIGN.fullmatch(text, a, b).group(1) if k == 0 else text[a:b] for a, b, k in certain}
+
+
+def _hashed(value: str) -> str:
+    return hashlib.sha256(value.encode()).hexdigest()
+
+
 def written(spans: list[Span]) -> str:
     """Spans as kind:start:end, comma-joined, by start and then kind."""
     return ",".join(f"{KINDS[k]}:{a}:{b}" for a, b, k in sorted(spans, key=lambda s: (s[0], s[2])))
@@ -73,21 +82,19 @@ def written(spans: list[Span]) -> str:
 
 @F.pandas_udf(FOUND)
 def scan_text(texts: pd.Series) -> pd.DataFrame:
-    """Certain spans of each text, and its possible ones with a hash of the value."""
+    """Certain spans of each text, and a hash of every certain or possible value."""
     rows = []
     for text in texts:
         certain = certain_spans(text)
         kinds = [k for *_, k in certain]
         listed = written(certain)
-        possible = [
-            {"span": written([s]), "value": hashlib.sha256(text[s[0] : s[1]].encode()).hexdigest()}
-            for s in possible_spans(text, certain)
-        ]
+        values = [{"span": None, "value": _hashed(v)} for v in sorted(certain_values(text, certain))]
+        values += [{"span": written([s]), "value": _hashed(text[s[0] : s[1]])} for s in possible_spans(text, certain)]
         rows.append((
             kinds.count(0), kinds.count(1), kinds.count(2),
-            hashlib.sha256(listed.encode()).hexdigest(), listed, possible,
+            _hashed(listed), listed, values,
         ))
-    return pd.DataFrame(rows, columns=["n_assign", "n_access", "n_hex", "base_sha256", "base_spans", "possible"])
+    return pd.DataFrame(rows, columns=["n_assign", "n_access", "n_hex", "base_sha256", "base_spans", "values"])
 
 
 @F.pandas_udf(T.StringType())
@@ -114,17 +121,21 @@ def value_ownership(candidates: DataFrame) -> DataFrame:
     )
 
 
-def live_spans(found: DataFrame, max_owners: int = 1) -> DataFrame:
-    """(text_key, added): the random-looking spans of each text whose value few owners hold.
+def judged_values(found: DataFrame, key: str, max_owners: int = 1) -> DataFrame:
+    """Per ``key`` of texts with values: n_owned, n_copied and added.
 
-    ``found`` has text_key, owner, repository and possible, as :func:`scan_text` makes it.
+    n_owned counts the distinct values that at most ``max_owners`` owners hold, n_copied the
+    others. added lists the spans of random-looking strings among the first, null without any.
+    ``found`` has ``key``, owner, repository and values, as :func:`scan_text` makes them.
     """
-    candidates = found.select("text_key", "owner", "repository", F.explode("possible").alias("c")).select(
-        "text_key", "owner", "repository", "c.span", "c.value"
+    held = found.select(key, "owner", "repository", F.inline("values"))
+    # Saved, so that both sides of the join are dealt anew and a value in very many texts can be split.
+    owners = save_step(value_ownership(held).select("value", (F.col("owners") <= max_owners).alias("owned")), "secret-owners")
+    return held.select(key, "span", "value").distinct().join(owners, "value").groupBy(key).agg(
+        F.size(F.collect_set(F.when(F.col("owned"), F.col("value")))).cast("long").alias("n_owned"),
+        F.size(F.collect_set(F.when(~F.col("owned"), F.col("value")))).cast("long").alias("n_copied"),
+        F.nullif(F.array_join(F.collect_list(F.when(F.col("owned"), F.col("span"))), ","), F.lit("")).alias("added"),
     )
-    live = value_ownership(candidates).where(F.col("owners") <= max_owners).select("value")
-    in_texts = candidates.select("text_key", "span", "value").distinct()
-    return in_texts.join(live, "value").groupBy("text_key").agg(F.array_join(F.collect_list("span"), ",").alias("added"))
 
 
 def _scanned(docs: DataFrame, owner: str, repository: list[str]) -> DataFrame:
@@ -135,16 +146,18 @@ def _scanned(docs: DataFrame, owner: str, repository: list[str]) -> DataFrame:
             F.col(owner).alias("owner"),
             F.struct(*repository).alias("repository"),
             scan_text("text").alias("found"),
-        ).select("doc_id", "text_key", "owner", "repository", "found.*"),
+        ).select("doc_id", F.monotonically_increasing_id().alias("row"), "text_key", "owner", "repository", "found.*"),
         "secret-candidates",
     )
 
 
 def find_secrets(docs: DataFrame, owner: str, repository: list[str], max_owners: int = 1) -> DataFrame:
-    """Per row of ``docs`` (doc_id, text): n_assign, n_access, n_hex, base_sha256, spans and n_live.
+    """Per row of ``docs`` (doc_id, text): n_assign, n_access, n_hex, base_sha256, spans, n_live, n_owned and n_copied.
 
     n_live is the number of random-looking strings held by at most ``max_owners`` owners; they
-    are part of spans beside the fixed patterns. ``owner`` and ``repository`` name the columns
+    are part of spans beside the fixed patterns. n_owned is the number of distinct values, of
+    fixed patterns too, that at most ``max_owners`` owners hold, n_copied that of all others.
+    ``owner`` and ``repository`` name the columns
     that say who published a row and in which collection; null is an owner like any other.
     A null text counts as empty. Repeated rows are each returned.
     """
@@ -152,9 +165,10 @@ def find_secrets(docs: DataFrame, owner: str, repository: list[str], max_owners:
     spans = F.when(F.col("added").isNull(), F.col("base_spans")).otherwise(
         merged_spans("base_spans", F.coalesce("added", F.lit("")))
     )
-    return found.join(live_spans(found, max_owners), "text_key", "left").select(
+    return found.join(judged_values(found, "row", max_owners), "row", "left").select(
         "doc_id", "n_assign", "n_access", "n_hex", "base_sha256", spans.alias("spans"),
         F.when(F.col("added").isNull(), 0).otherwise(F.size(F.split("added", ","))).cast("long").alias("n_live"),
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_owned", "n_copied")],
     )
 
 
@@ -183,7 +197,8 @@ def without_secrets(texts: pd.Series, added: pd.Series) -> pd.Series:
 
 def mask_secrets(docs: DataFrame, owner: str, repository: list[str], max_owners: int = 1) -> DataFrame:
     """``docs`` with every secret that :func:`find_secrets` reports replaced, and n_chars to match."""
-    added = live_spans(_scanned(docs, owner, repository), max_owners)
+    judged = judged_values(_scanned(docs, owner, repository), "text_key", max_owners)
+    added = judged.where("added is not null").select("text_key", "added")
     keyed = docs.withColumn("text_key", F.md5(F.coalesce("text", F.lit(""))))
     masked = keyed.join(added, "text_key", "left").withColumn("text", without_secrets("text", "added"))
     return masked.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
