@@ -27,7 +27,7 @@ def text_features(text: str | None) -> tuple[float, ...]:
     if not n_words:
         return (1.0,) + (0.0,) * (N_FEATURES - 1)
     lines = text.count("\n") + 1
-    capitals = sum(map(str.isupper, text[:: max(1, len(text) // 500)])) / min(len(text), 500)
+    capitals = sum(map(str.isupper, text)) / len(text)
     return (
         1.0,
         min(1.0, n_symbols / n_words),
