@@ -8,6 +8,39 @@ AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION
 OR OTHER DEALINGS IN THE SOFTWARE.
 """
 
+_BSD_CONDITIONS = """
+Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+the following conditions are met: 1. Redistributions of source code must retain the above copyright notice,
+this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the
+above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other
+materials provided with the distribution.
+"""
+_BSD_NAMES = """
+3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+products derived from this software without specific prior written permission.
+"""
+_BSD_AS_IS = """
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
+WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A
+PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY
+DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO,
+PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER
+CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR
+OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
+
+
+def _gnu(licence: str, version: str, work: str = "program") -> tuple[str, ...]:
+    """The short line and the file headers, with and without later versions, of a GNU licence."""
+    header = f"""This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU
+    {licence} as published by the Free Software Foundation, """
+    return (
+        f"This work is licensed under the GNU {licence}, version {version}.",
+        header + f"either version {version} of the License, or (at your option) any later version.",
+        header + f"version {version} of the License.",
+    )
+
+
 TEMPLATES: dict[str, tuple[str, ...]] = {
     "MIT": (
         "Released under the MIT License.",
@@ -33,13 +66,19 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
         CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing
         permissions and limitations under the License.""",
     ),
-    "GPL-2.0": ("This work is licensed under the GNU General Public License, version 2.",),
-    "GPL-3.0": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-        General Public License as published by the Free Software Foundation, either version 3 of the License, or
-        (at your option) any later version.""",
+    "BSD-2-Clause": ("Licensed under the BSD 2-Clause License.", _BSD_CONDITIONS + _BSD_AS_IS),
+    "BSD-3-Clause": ("Licensed under the BSD 3-Clause License.", _BSD_CONDITIONS + _BSD_NAMES + _BSD_AS_IS),
+    "GPL-1.0": _gnu("General Public License", "1"),
+    "GPL-2.0": _gnu("General Public License", "2"),
+    "GPL-3.0": _gnu("General Public License", "3"),
+    "LGPL-2.0": _gnu("Library General Public License", "2", "library"),
+    "LGPL-2.1": _gnu("Lesser General Public License", "2.1", "library"),
+    "LGPL-3.0": (
+        *_gnu("Lesser General Public License", "3"),
+        """This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3
+        of the GNU General Public License, supplemented by the additional permissions listed below.""",
     ),
+    "AGPL-3.0": _gnu("Affero General Public License", "3"),
     "MPL-2.0": (
         """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
         MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.""",
