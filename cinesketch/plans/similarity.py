@@ -231,16 +231,12 @@ BAND_COUNTS = (5, 10, 20, 25, 50)
 def banding_probability_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected vs observed LSH candidate rate per Jaccard level for 5, 10, 20, 25, 50 bands.
 
-    Signatures have 100 values (default family). Levels are 0.1 wide from 0.2 up; every pair
-    at those levels is enumerated exactly.
+    Signatures have 100 values (default family). Levels are 0.1 wide from 0 up and cover every
+    pair of users.
     """
     ratings = tables.ratings(spark, data_dir)
-    base = storage.job_dir(spark, "banding_probability_report", data_dir)
-    signatures = storage.write_and_reload(
-        minhash.minhash_signatures(ratings, mersenne_family(100, DEFAULT_SEED)), f"{base}/signatures"
-    )
-    pairs = storage.write_and_reload(similarity.similar_pairs(ratings, 0.2), f"{base}/pairs")
-    return lsh_reports.banding_report(pairs, signatures, BAND_COUNTS, 100)
+    signatures = minhash.minhash_signatures(ratings, mersenne_family(100, DEFAULT_SEED))
+    return lsh_reports.banding_report(ratings, signatures, BAND_COUNTS, 100)
 
 
 def hash_family_report(spark: SparkSession, data_dir: str, num_hashes: int = 50) -> DataFrame:

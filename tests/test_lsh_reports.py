@@ -2,7 +2,14 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
+import pytest
+
+from cinesketch.functions.hashing import mersenne_family
+from cinesketch.operators import lsh_reports, minhash
 from cinesketch.plans import similarity
+from cinesketch.sources import tables
 
 
 def test_banding_report_laws(spark, sf_small):
@@ -10,13 +17,14 @@ def test_banding_report_laws(spark, sf_small):
     assert {r["bands"] for r in rows} <= {5, 10, 20, 25, 50}
     for r in rows:
         assert r["bands"] * r["rows"] == 100
-        assert 0.2 <= r["level_lo"] < r["level_hi"] <= 1.0 + 1e-9
+        assert 0 <= r["level_lo"] < r["level_hi"] <= 1.0 + 1e-9
         assert 0 <= r["expected_rate"] <= 1 and 0 <= r["observed_rate"] <= 1
     # every band count sees the same pairs
     per_bands = {}
     for r in rows:
         per_bands[r["bands"]] = per_bands.get(r["bands"], 0) + r["pairs"]
-    assert len(set(per_bands.values())) == 1
+    users = tables.ratings(spark, sf_small).where("movie_id is not null").select("user_id").distinct().dropna().count()
+    assert set(per_bands.values()) == {users * (users - 1) // 2}
     # more, shorter bands never lower the expected rate at a level
     by_level = {}
     for r in rows:
@@ -26,6 +34,27 @@ def test_banding_report_laws(spark, sf_small):
         assert all(b >= a - 1e-12 for a, b in zip(ordered, ordered[1:]))
 
 
+def test_banding_report_matches_brute_force_at_every_level(spark):
+    sets = {u: {(u * k * k + k) % 40 for k in range(3 + u % 9)} for u in range(30)} | {30: {1, 2, 3}, 31: {1, 2, 3}, 32: {99}}
+    rows = spark.createDataFrame([(u, m) for u, s in sets.items() for m in s], "user_id long, movie_id long")
+    signatures = minhash.minhash_signatures(rows, mersenne_family(20, 42)).cache()
+    values = {r["user_id"]: r["signature"] for r in signatures.collect()}
+    expected = {}
+    for b in (4, 10):
+        r = 20 // b
+        for x, y in combinations(sets, 2):
+            common, either = len(sets[x] & sets[y]), len(sets[x] | sets[y])
+            hit = any(values[x][k : k + r] == values[y][k : k + r] for k in range(0, 20, r))
+            found = expected.setdefault((b, min(9, 10 * common // either) / 10), [])
+            found.append((1 - (1 - (common / either) ** r) ** b, hit))
+    got = lsh_reports.banding_report(rows, signatures, (4, 10), 20, block_users=10).collect()
+    assert {(r["bands"], r["level_lo"]): r["pairs"] for r in got} == {k: len(v) for k, v in expected.items()}
+    for r in got:
+        chances, hits = zip(*expected[r["bands"], r["level_lo"]])
+        assert r["expected_rate"] == pytest.approx(sum(chances) / len(chances))
+        assert r["observed_rate"] == pytest.approx(sum(hits) / len(hits))
+
+
 def test_hash_family_report_laws(spark, sf_small):
     rows = similarity.hash_family_report(spark, sf_small).collect()
     assert {r["family"] for r in rows} == {"small_prime", "wide_coefficients", "mersenne_31", "dense_index"}
