@@ -8,7 +8,8 @@ search is lossless for t > 0.
 
 MinHash agreement counts come from a join on (position, value): a pair appears once per
 agreeing position and the counts are summed. Pairs that agree nowhere are absent and have
-agreement exactly 0.
+agreement exactly 0. Where only the number of pairs matters, ids are compared block by block
+and the pairs are never rows.
 """
 
 from __future__ import annotations
@@ -16,9 +17,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from fractions import Fraction
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinesketch.operators.blocks import BLOCK_ROWS, common_elements, compare_blocks, equal_positions
 from cinesketch.operators.pairs import pairs_sharing_key
 
 
@@ -49,19 +53,6 @@ def signature_agreements(signatures: DataFrame, id_col: str = "user_id") -> Data
     )
 
 
-def ranked_elements(rows: DataFrame, id_col: str, element_col: str) -> DataFrame:
-    """(id, element, set_size, position): each set sorted rarest element first, positions from 1."""
-    elements = rows.select(id_col, element_col).where(F.col(element_col).isNotNull()).distinct()
-    freq = elements.groupBy(element_col).agg(F.count(F.lit(1)).alias("_freq"))
-    by_set = Window.partitionBy(id_col)
-    return elements.join(freq, element_col).select(
-        id_col,
-        element_col,
-        F.count(F.lit(1)).over(by_set).alias("set_size"),
-        F.row_number().over(by_set.orderBy("_freq", element_col)).alias("position"),
-    )
-
-
 def element_sets(rows: DataFrame, id_col: str, element_col: str) -> DataFrame:
     """(id, elements array) of distinct elements per id."""
     return rows.where(F.col(element_col).isNotNull()).groupBy(id_col).agg(
@@ -69,50 +60,25 @@ def element_sets(rows: DataFrame, id_col: str, element_col: str) -> DataFrame:
     )
 
 
-def element_ranks(elements: DataFrame, element_col: str) -> DataFrame:
-    """(element, _freq, _rank): elements numbered 0..m-1 rarest first (ties by element)."""
-    from cinesketch.operators.minhash import dense_index
-
-    freq = elements.groupBy(element_col).agg(F.count(F.lit(1)).alias("_freq"))
-    ranked = dense_index(freq, ["_freq", element_col], "_rank")
-    return ranked.select(element_col, "_freq", "_rank")
-
-
-def set_bitmaps(ranked: DataFrame, id_col: str, words: int) -> DataFrame:
-    """(id, _w0 .. _w{words-1}): each set as a bitmap over element ranks, one long per 64 ranks."""
-    per_word = ranked.groupBy(id_col, (F.col("_rank") / 64).cast("int").alias("_word")).agg(
-        F.bit_or(F.expr("shiftleft(CAST(1 AS BIGINT), CAST(pmod(_rank, 64) AS INT))")).alias("_bits")
-    )
-    packed = per_word.groupBy(id_col).agg(F.map_from_entries(F.collect_list(F.struct("_word", "_bits"))).alias("_m"))
-    return packed.select(
-        id_col, *[F.coalesce(F.element_at("_m", F.lit(w)), F.lit(0).cast("bigint")).alias(f"_w{w}") for w in range(words)]
-    )
-
-
 def similar_pairs(
     rows: DataFrame, threshold: float | Fraction, id_col: str = "user_id", element_col: str = "movie_id",
-    bitmap_words: int = 32,
 ) -> DataFrame:
     """(id_a, id_b, inter, union_size, jaccard) for every pair id_a < id_b with Jaccard >= threshold.
 
     Candidates share an element among both prefixes and pass the length filter; they are
-    de-duplicated and verified exactly. When the element universe fits ``bitmap_words``
-    64-bit words the overlap is the bit count of A & B over rank bitmaps (a few words per
-    set); otherwise it is the size of the intersection of the two element arrays.
+    de-duplicated and verified exactly on the whole sets.
     """
     t = as_fraction(threshold)
     if t <= 0:
         raise ValueError("prefix filtering needs a positive threshold")
     num, den = t.numerator, t.denominator
     elements = rows.select(id_col, element_col).where(F.col(element_col).isNotNull()).distinct()
-    ranks = element_ranks(elements, element_col)
-    m = ranks.count()
-    words = max(1, -(-m // 64))
+    frequency = elements.groupBy(element_col).agg(F.count(F.lit(1)).alias("_freq"))
     by_set = Window.partitionBy(id_col)
-    ranked = elements.join(ranks, element_col).select(
-        id_col, element_col, "_rank",
+    ranked = elements.join(frequency, element_col).select(
+        id_col, element_col,
         F.count(F.lit(1)).over(by_set).alias("set_size"),
-        F.row_number().over(by_set.orderBy("_rank")).alias("position"),
+        F.row_number().over(by_set.orderBy("_freq", element_col)).alias("position"),
     )
     prefix_len = F.col("set_size") - F.expr(f"(set_size * {num} + {den - 1}) div {den}") + 1
     prefixes = ranked.where(F.col("position") <= prefix_len)
@@ -120,26 +86,12 @@ def similar_pairs(
     large = F.greatest("set_size_a", "set_size_b")
     cand = pairs_sharing_key(prefixes, [element_col], id_col, carry=["set_size"], unordered=True)
     cand = cand.where(small * den >= large * num).select("id_a", "id_b", "set_size_a", "set_size_b").distinct()
-    if words <= bitmap_words:
-        # overlap = bit count of A & B over rank bitmaps of a few words each
-        sets = set_bitmaps(ranked, id_col, words).select(
-            id_col, F.array(*[F.col(f"_w{w}") for w in range(words)]).alias("elements")
-        )
-
-        def overlap(a: Column, b: Column) -> Column:
-            ands = F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseAND(y)))
-            return F.aggregate(ands, F.lit(0), lambda acc, v: acc + v)
-    else:
-        sets = element_sets(rows, id_col, element_col)
-
-        def overlap(a: Column, b: Column) -> Column:
-            return F.size(F.array_intersect(a, b))
-
+    sets = element_sets(rows, id_col, element_col)
     left = sets.select(F.col(id_col).alias("id_a"), F.col("elements").alias("ea"))
     right = sets.select(F.col(id_col).alias("id_b"), F.col("elements").alias("eb"))
     verified = cand.join(left, "id_a").join(right, "id_b").select(
         "id_a", "id_b",
-        overlap(F.col("ea"), F.col("eb")).cast("bigint").alias("inter"),
+        F.size(F.array_intersect("ea", "eb")).cast("bigint").alias("inter"),
         (F.col("set_size_a") + F.col("set_size_b")).cast("bigint").alias("_sum"),
     )
     verified = verified.withColumn("union_size", (F.col("_sum") - F.col("inter")).cast("bigint"))
@@ -148,53 +100,66 @@ def similar_pairs(
     )
 
 
-def threshold_counts(
-    pairs: DataFrame, numerator: str, denominator: str | int, thresholds: Sequence[float]
+def _per_threshold(counts: DataFrame, thresholds: Sequence[float]) -> DataFrame:
+    """(threshold, pairs) from partial counts (k, n); thresholds without pairs get 0."""
+    wanted = counts.sparkSession.createDataFrame([(k, float(t)) for k, t in enumerate(thresholds)], "k int, threshold double")
+    total = counts.groupBy("k").agg(F.sum("n").alias("n"))
+    return wanted.join(total, "k", "left").select("threshold", F.coalesce("n", F.lit(0)).cast("bigint").alias("pairs"))
+
+
+def jaccard_counts(
+    rows: DataFrame, thresholds: Sequence[float], id_col: str = "user_id", element_col: str = "movie_id",
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
-    """(threshold, pairs): pairs with numerator/denominator >= threshold, compared as fractions."""
-    fr = [as_fraction(t) for t in thresholds]
-    den_col = F.col(denominator) if isinstance(denominator, str) else F.lit(denominator)
-    counts = pairs.agg(*[
-        F.count_if(F.col(numerator) * f.denominator >= den_col * f.numerator).alias(f"t{i}")
-        for i, f in enumerate(fr)
+    """(threshold, pairs): pairs of ids whose element sets have at least that Jaccard similarity, compared as fractions."""
+    fractions = [as_fraction(t) for t in thresholds]
+    sets = element_sets(rows.where(F.col(id_col).isNotNull()), id_col, element_col)
+
+    def compared(first: pd.DataFrame, second: pd.DataFrame, counted: np.ndarray) -> pd.DataFrame:
+        common = common_elements(first["elements"], second["elements"])
+        either = first["elements"].map(len).to_numpy()[:, None] + second["elements"].map(len).to_numpy() - common
+        common, either = common[counted], either[counted]
+        reached = [(common * f.denominator >= either * f.numerator).sum() for f in fractions]
+        return pd.DataFrame({"k": range(len(reached)), "n": reached})
+
+    return _per_threshold(compare_blocks(sets, id_col, compared, "k int, n long", block_rows), thresholds)
+
+
+def agreement_counts(signatures: DataFrame, num_positions: int, id_col: str = "user_id", block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """(agree, n): pairs of signatures by their number of equal positions, pairs without any included."""
+
+    def compared(first: pd.DataFrame, second: pd.DataFrame, counted: np.ndarray) -> pd.DataFrame:
+        agree = equal_positions(first["signature"], second["signature"])[counted]
+        found = np.bincount(agree, minlength=num_positions + 1)
+        return pd.DataFrame({"agree": np.flatnonzero(found), "n": found[found > 0]})
+
+    parts = compare_blocks(signatures.select(id_col, "signature"), id_col, compared, "agree int, n long", block_rows)
+    return parts.groupBy("agree").agg(F.sum("n").alias("n"))
+
+
+def agreement_thresholds(counts: DataFrame, num_positions: int, thresholds: Sequence[float]) -> DataFrame:
+    """(threshold, pairs) from :func:`agreement_counts`: pairs whose share of equal positions reaches each threshold."""
+    reached = F.array(*[
+        F.when(F.col("agree") * f.denominator >= num_positions * f.numerator, F.lit(k)) for k, f in enumerate(map(as_fraction, thresholds))
     ])
-    rows = F.explode(F.array(*[
-        F.struct(F.lit(float(t)).alias("threshold"), F.col(f"t{i}").cast("bigint").alias("pairs"))
-        for i, t in enumerate(thresholds)
-    ]))
-    return counts.select(rows.alias("r")).select("r.threshold", "r.pairs")
+    return _per_threshold(counts.select(F.explode(reached).alias("k"), "n").where("k is not null"), thresholds)
 
 
-def agreement_histogram(agreements: DataFrame, num_users: int, num_positions: int, bins: int = 30) -> DataFrame:
-    """Equal-width histogram of agreement/num_positions over all user pairs, zero pairs included.
+def agreement_histogram(counts: DataFrame, num_positions: int, bins: int = 30) -> DataFrame:
+    """Equal-width histogram of the share of equal positions, from :func:`agreement_counts`.
 
-    Counts per agreement value (at most num_positions + 1 rows) are aggregated in Spark;
-    the two range ends are read back as scalars and the bins are computed exactly in integers.
+    (bin, lo, hi, pairs) for every bin from the least to the highest share found; a share on a
+    border belongs to the upper bin, the highest to the last. Without pairs all counts are 0.
     """
-    spark = agreements.sparkSession
-    total_pairs = num_users * (num_users - 1) // 2
-    per_c = agreements.groupBy("agree").agg(F.count(F.lit(1)).alias("n"))
-    stats = per_c.agg(F.min("agree").alias("lo"), F.max("agree").alias("hi"), F.sum("n").alias("nz")).first()
-    nonzero = int(stats["nz"] or 0)
-    zeros = total_pairs - nonzero
-    lo = 0 if zeros > 0 or stats["lo"] is None else int(stats["lo"])
-    hi = 0 if stats["hi"] is None else int(stats["hi"])
-    zero_row = spark.createDataFrame([(0, zeros)], "agree int, n long")
-    per_c = per_c.select(F.col("agree").cast("int"), F.col("n").cast("long"))
-    if zeros > 0:
-        per_c = per_c.unionByName(zero_row)
-    span = hi - lo
-    if span == 0:
-        binned = per_c.select(F.lit(1).alias("bin"), "n")
-    else:
-        binned = per_c.select(
-            F.least(F.lit(bins), F.expr(f"({bins} * (agree - {lo})) div {span}") + 1).cast("int").alias("bin"), "n"
-        )
-    counted = binned.groupBy("bin").agg(F.sum("n").alias("pairs"))
-    all_bins = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
-    return all_bins.join(counted, "bin", "left").select(
-        "bin",
-        ((F.lit(lo) + (F.col("bin") - 1) * F.lit(span) / bins) / num_positions).alias("lo"),
-        ((F.lit(lo) + F.col("bin") * F.lit(span) / bins) / num_positions).alias("hi"),
-        F.coalesce("pairs", F.lit(0)).cast("bigint").alias("pairs"),
+    ends = counts.agg(F.coalesce(F.min("agree"), F.lit(0)), F.coalesce(F.max("agree"), F.lit(0))).first()
+    low, span = ends[0], ends[1] - ends[0]
+    place = F.least(F.lit(bins), F.expr(f"({bins} * (agree - {low})) div {span}") + 1) if span else F.lit(1)
+    binned = counts.groupBy(place.cast("int").alias("bin")).agg(F.sum("n").alias("pairs"))
+    every = counts.sparkSession.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
+
+    def edge(k: Column) -> Column:
+        return (F.lit(low) + k * F.lit(span) / bins) / num_positions
+
+    return every.join(binned, "bin", "left").select(
+        "bin", edge(F.col("bin") - 1).alias("lo"), edge(F.col("bin")).alias("hi"), F.coalesce("pairs", F.lit(0)).cast("bigint").alias("pairs")
     )

@@ -1,170 +1,204 @@
-"""Agglomerative clustering with Ward linkage.
+"""Exact Ward trees of large point tables, merged in parallel.
 
-Ward's merge tree is built over weighted leaves. When the distinct points are no more
-than ``max_leaves`` the leaves are the points themselves and the tree is exact; beyond
-that Spark first reduces the points to ``max_leaves`` k-means micro-clusters (weighted by
-size), and the tree is built over those. Only the leaf table, whose size is bounded by
-``max_leaves``, reaches Spark's driver, where the nearest-neighbour-chain algorithm merges
-the leaves in O(m^2) time with the Lance-Williams update. Labels go back to the points
-through a join with the leaf-to-cluster table.
+With Ward linkage, two clusters that are each other's nearest can merge at any time: no other
+merge brings a cluster nearer to them. So the plane is cut into regions of bounded size and one
+task per region merges such pairs until none is left. A pair counts only if both clusters are
+nearer to each other than to the border of their region, since the Ward distance is never below
+the straight one. What remains is dealt to new, fewer regions with other borders, until one
+region holds the rest. Sorting all merges by distance gives the tree that merging the nearest
+pair each time would give.
 
 The Ward distance of clusters A and B is sqrt(2|A||B| / (|A| + |B|)) * ||mean A - mean B||.
+
+A cluster is named by its smallest point and its size: clusters that share their smallest
+point lie inside each other, so their sizes differ.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinesketch.operators.kmeans import COORDS, assign, initial_from_sample, lloyd
-
-DEFAULT_MAX_LEAVES = 4096
-
-
-@dataclass
-class WardTree:
-    """Merges in order: (left_id, right_id, distance, size); leaves are 0..m-1."""
-
-    leaf_ids: list  # the id (or micro-cluster index) behind each leaf, in leaf order
-    merges: list[tuple[int, int, float, int]]
-
-    @property
-    def n_leaves(self) -> int:
-        return len(self.leaf_ids)
-
-    def cut(self, k: int) -> np.ndarray:
-        """Cluster label per leaf after applying merges until k clusters remain.
-
-        Labels are numbered 0..k-1 by the smallest leaf index they contain.
-        """
-        m = self.n_leaves
-        if not 1 <= k <= m:
-            raise ValueError(f"cannot cut {m} leaves into {k} clusters")
-        parent = list(range(2 * m - 1))
-
-        def find(x: int) -> int:
-            while parent[x] != x:
-                parent[x] = parent[parent[x]]
-                x = parent[x]
-            return x
-
-        for step, (a, b, _, _) in enumerate(self.merges[: m - k]):
-            new = m + step
-            parent[find(a)] = new
-            parent[find(b)] = new
-        roots = [find(i) for i in range(m)]
-        order: dict[int, int] = {}
-        labels = np.empty(m, dtype=int)
-        for i, r in enumerate(roots):
-            if r not in order:
-                order[r] = len(order)
-            labels[i] = order[r]
-        return labels
-
-
-def ward_tree(centres: np.ndarray, weights: np.ndarray, leaf_ids: list) -> WardTree:
-    """Exact Ward merge tree of weighted leaves by the nearest-neighbour chain."""
-    m = len(centres)
-    if m == 0:
-        return WardTree(leaf_ids, [])
-    diff = centres[:, None, :] - centres[None, :, :]
-    sq = (diff * diff).sum(axis=2)
-    w = weights.astype(float)
-    # squared Ward distances between leaves
-    dist = 2.0 * np.outer(w, w) / (w[:, None] + w[None, :]) * sq
-    np.fill_diagonal(dist, np.inf)
-    size = w.copy()
-    active = np.ones(m, dtype=bool)
-    raw: list[tuple[int, int, float]] = []
-    chain: list[int] = []
-    remaining = m
-    while remaining > 1:
+from cinesketch.operators.components import connected_components
+from cinesketch.operators.kmeans import COORDS
+from cinesketch.operators.minhash import dense_index
+from cinesketch.sources.storage import save_step
+
+REGION_CLUSTERS = 4096
+_COLUMNS = "first long, size long, height double, level int, centre array<double>, b_first long, b_size long"
+
+
+def _merge_region(block: pd.DataFrame) -> pd.DataFrame:
+    """Merge all pairs of one region that are surely each other's nearest.
+
+    Returns a row per merge (with b_first and b_size) and one per cluster that is left. Chains
+    of nearest neighbours are followed until two clusters point at each other. A chain that
+    reaches a cluster nearer to the border than to any other stays for a later round.
+    """
+    block = block.sort_values("first")
+    low, high = np.array(block["low"].iloc[0]), np.array(block["high"].iloc[0])
+    first, height, level = (block[c].tolist() for c in ("first", "height", "level"))
+    n = len(first)
+    sizes = np.append(block["size"].to_numpy(float), np.zeros(n))
+    where = np.concatenate([np.stack(block["centre"]), np.zeros((n, len(low)))])
+    alive, waiting = np.arange(2 * n) < n, np.zeros(2 * n, bool)
+    found, chain, start = [], [], 0
+    while True:
         if not chain:
-            chain.append(int(np.flatnonzero(active)[0]))
-        while True:
-            a = chain[-1]
-            row = np.where(active, dist[a], np.inf)
-            row[a] = np.inf
-            b = int(np.argmin(row))
-            if len(chain) > 1 and row[chain[-2]] <= row[b]:
-                b = chain[-2]
-            if len(chain) > 1 and b == chain[-2]:
+            while start < len(first) and (waiting[start] or not alive[start]):
+                start += 1
+            if start == len(first):
                 break
-            chain.append(b)
-        b = chain.pop()
-        a = chain.pop()
-        d_ab = dist[a, b]
-        raw.append((a, b, float(np.sqrt(max(d_ab, 0.0)))))
-        na, nb = size[a], size[b]
-        nc = size
-        upd = ((na + nc) * dist[a] + (nb + nc) * dist[b] - nc * d_ab) / (na + nb + nc)
-        keep = min(a, b)
-        gone = max(a, b)
-        dist[keep] = upd
-        dist[:, keep] = upd
-        dist[keep, keep] = np.inf
-        active[gone] = False
-        dist[gone, :] = np.inf
-        dist[:, gone] = np.inf
-        size[keep] = na + nb
-        remaining -= 1
-    return _relabel(raw, weights, leaf_ids)
-
-
-def _relabel(raw: list[tuple[int, int, float]], weights: np.ndarray, leaf_ids: list) -> WardTree:
-    """Sort chain merges by distance and give merged clusters the ids m, m+1, ..."""
-    m = len(leaf_ids)
-    # ties keep chain order, in which a merge always follows the merges that built its parts
-    order = sorted(range(len(raw)), key=lambda i: (raw[i][2], i))
-    slot_cluster = list(range(m))  # cluster id currently held by each slot
-    cluster_size = {i: int(weights[i]) for i in range(m)}
-    # replaying in sorted order is valid for reducible linkages such as Ward;
-    # slot `min(a, b)` of a chain merge stands for the merged cluster from then on
-    uf = list(range(m))
-
-    def find(x: int) -> int:
-        while uf[x] != x:
-            uf[x] = uf[uf[x]]
-            x = uf[x]
-        return x
-
-    merges = []
-    for step, i in enumerate(order):
-        a, b, d = raw[i]
-        ra, rb = find(a), find(b)
-        ca, cb = slot_cluster[ra], slot_cluster[rb]
-        new_id = m + step
-        size = cluster_size[ca] + cluster_size[cb]
-        cluster_size[new_id] = size
-        merges.append((min(ca, cb), max(ca, cb), d, size))
-        uf[rb] = ra
-        slot_cluster[ra] = new_id
-    return WardTree(leaf_ids, merges)
-
-
-def ward_leaves(points: DataFrame, max_leaves: int = DEFAULT_MAX_LEAVES, id_col: str = "movie_id",
-                coords: Sequence[str] = COORDS, seed: int = 42) -> tuple[DataFrame, np.ndarray, np.ndarray, list]:
-    """Leaf table for Ward: the distinct points when few enough, else k-means micro-clusters.
-
-    Returns (point -> leaf table, leaf centres, leaf weights, leaf ids in leaf order).
+            chain.append(start)
+        here = chain[-1]
+        others = np.flatnonzero(alive)
+        gaps = ((where[others] - where[here]) ** 2).sum(axis=1)
+        far = np.sqrt(2 * sizes[here] * sizes[others] / (sizes[here] + sizes[others]) * gaps)
+        far[np.searchsorted(others, here)] = np.inf
+        near = float(far.min())
+        border = min((where[here] - low).min(), (high - where[here]).min())
+        # On a tie the cluster that the chain came from wins, so chains end.
+        back = len(chain) > 1 and far[np.searchsorted(others, chain[-2])] == near
+        following = chain[-2] if back else int(others[far.argmin()])
+        if np.isinf(near) or near > np.sqrt(2 * sizes[here] / (sizes[here] + 1)) * border or waiting[following]:
+            waiting[chain] = True
+            chain = []
+        elif not back:
+            chain.append(following)
+        else:
+            a, b = sorted(chain[-2:], key=first.__getitem__)
+            del chain[-2:]
+            new, total = len(first), sizes[a] + sizes[b]
+            where[new], sizes[new] = (sizes[a] * where[a] + sizes[b] * where[b]) / total, total
+            first.append(first[a])
+            # Rounding must not put a merge before those that made its parts.
+            height.append(max(near, height[a], height[b]))
+            level.append(1 + max(level[a], level[b]))
+            alive[[a, b]], alive[new] = False, True
+            found.append((first[a], int(sizes[a]), height[new], level[new], None, first[b], int(sizes[b])))
+    left = [(first[k], int(sizes[k]), height[k], level[k], where[k], None, None) for k in np.flatnonzero(alive)]
+    return pd.DataFrame(found + left, columns=[c.split()[0] for c in _COLUMNS.split(", ")]).astype({"b_first": "Int64", "b_size": "Int64"})
+
+
+def _limits(values: DataFrame, by: list[str], column, parts: int, shift: float) -> DataFrame:
+    """Inner borders that cut ``column`` into ``parts`` of about equal counts, per value of ``by``."""
+    shares = [(k + shift) / parts for k in range(1, parts)]
+    cut = F.percentile_approx(column, shares, 10_000) if shares else F.array().cast("array<double>")
+    return values.groupBy(*by).agg(cut.alias("limits"))
+
+
+def _placed(clusters: DataFrame, regions: int, dims: int, turn: int) -> DataFrame:
+    """Clusters with their region: strips along one axis, each cut along another.
+
+    The axes change and the borders move from turn to turn, so a border pair is soon inside.
+    """
+    inf = F.lit(float("inf"))
+    if regions == 1:
+        return clusters.withColumns({"strip": F.lit(0), "cell": F.lit(0), "low": F.array_repeat(-inf, dims), "high": F.array_repeat(inf, dims)})
+    strips = round(regions**0.5) or 1
+    first, second = turn % dims, (turn + 1) % dims
+    shift = (0.0, 0.3, -0.3)[turn % 3]
+
+    def split(rows: DataFrame, axis: int, name: str) -> DataFrame:
+        value = F.col("centre")[axis]
+        inner = F.array_distinct("limits")
+        place = F.size(F.filter(inner, lambda x: x <= value))
+        edges = F.concat(F.array(-inf), inner, F.array(inf))
+        return rows.withColumns({name: place, f"{name}_low": F.get(edges, place), f"{name}_high": F.get(edges, place + 1)}).drop("limits")
+
+    (whole,) = _limits(clusters, [], F.col("centre")[first], strips, shift).collect()
+    cut = split(clusters.withColumn("limits", F.lit(list(whole["limits"])).cast("array<double>")), first, "strip")
+    cells = -(-regions // strips) if dims > 1 else 1
+    cut = split(cut.join(_limits(cut, ["strip"], F.col("centre")[second], cells, shift), "strip"), second, "cell")
+
+    def bounds(side: str, open_end) -> F.Column:
+        ends = {first: F.col(f"strip_{side}")} | ({second: F.col(f"cell_{side}")} if dims > 1 else {})
+        return F.array(*[ends.get(axis, open_end) for axis in range(dims)])
+
+    return cut.withColumns({"low": bounds("low", -inf), "high": bounds("high", inf)})
+
+
+def ward_merges(points: DataFrame, coords: Sequence[str] = COORDS, region_clusters: int = REGION_CLUSTERS) -> DataFrame:
+    """(a_first, a_size, b_first, b_size, distance, level): the n - 1 merges of ``points`` (idx, coords...).
+
+    Regions hold about ``region_clusters`` clusters. They grow only if no pair of a whole round
+    was far enough from the borders.
+    """
+    clusters = save_step(
+        points.select(
+            F.col("idx").alias("first"), F.lit(1).cast("long").alias("size"), F.lit(0.0).alias("height"), F.lit(0).alias("level"),
+            F.array(*[F.col(c).cast("double") for c in coords]).alias("centre"),
+        ),
+        "ward-clusters",
+    )
+
+    found, turn = None, 0
+    count = clusters.count()
+    while count > 1:
+        placed = _placed(clusters, -(-count // region_clusters), len(coords), turn)
+        done = save_step(
+            placed.groupBy("strip", "cell").applyInPandas(_merge_region, _COLUMNS), "ward-round"
+        )
+        merges = done.where("b_first is not null").select(
+            F.col("first").alias("a_first"), F.col("size").alias("a_size"), "b_first", "b_size", F.col("height").alias("distance"), "level"
+        )
+        found = merges if found is None else found.union(merges)
+        clusters = done.where("b_first is null").drop("b_first", "b_size")
+        left = clusters.count()
+        if left == count:
+            region_clusters *= 2
+        count, turn = left, turn + 1
+    if found is None:
+        return points.sparkSession.createDataFrame([], "a_first long, a_size long, b_first long, b_size long, distance double, level int")
+    return found
+
+
+def linkage_table(points: DataFrame, id_col: str = "movie_id", coords: Sequence[str] = COORDS, region_clusters: int = REGION_CLUSTERS) -> DataFrame:
+    """(step, left_id, right_id, distance, size, left_first, right_first): the merges from the nearest pair on.
+
+    ``points`` are numbered 0..n-1 by ``id_col``; the merge of step s makes cluster n + s - 1.
+    left_first and right_first are the smallest points of the two parts.
+    """
+    indexed = save_step(dense_index(points, [id_col], "idx"), "ward-points")
+    n = indexed.count()
+    order = ["distance", "level", "a_first", "b_first"]
+    steps = save_step(dense_index(ward_merges(indexed, coords, region_clusters), order, "at"), "ward-steps")
+    made = steps.select(
+        F.least("a_first", "b_first").alias("first"), (F.col("a_size") + F.col("b_size")).alias("size"), (F.col("at") + n).alias("id")
+    )
+
+    def named(rows: DataFrame, side: str) -> DataFrame:
+        own = made.select(*[F.col(c).alias(f"{side}_{c}") for c in made.columns])
+        joined = rows.join(own, [f"{side}_first", f"{side}_size"], "left")
+        return joined.withColumn(f"{side}_id", F.coalesce(f"{side}_id", f"{side}_first"))
+
+    both = named(named(steps, "a"), "b")
+    a_left = F.col("a_id") < F.col("b_id")
+    return both.select(
+        (F.col("at") + 1).cast("int").alias("step"), F.least("a_id", "b_id").alias("left_id"), F.greatest("a_id", "b_id").alias("right_id"),
+        "distance", (F.col("a_size") + F.col("b_size")).alias("size"),
+        F.when(a_left, F.col("a_first")).otherwise(F.col("b_first")).alias("left_first"),
+        F.when(a_left, F.col("b_first")).otherwise(F.col("a_first")).alias("right_first"),
+    )
+
+
+def cut_tree(points: DataFrame, tree: DataFrame, k: int, id_col: str = "movie_id") -> DataFrame:
+    """``points`` with the column cluster, 0..k-1, after all merges but the last k - 1.
+
+    Clusters are numbered by their smallest id.
     """
     n = points.count()
-    if n <= max_leaves:
-        rows = points.orderBy(id_col).collect()
-        centres = np.array([[float(r[c]) for c in coords] for r in rows], dtype=float).reshape(-1, len(coords))
-        ids = [r[id_col] for r in rows]
-        mapping = points.select(id_col, F.col(id_col).alias("_leaf"))
-        return mapping, centres, np.ones(len(rows)), ids
-    fits = lloyd(points, {0: initial_from_sample(points, max_leaves, seed, id_col, coords)}, tol=1e-6)
-    cents = fits[0].centroids
-    labelled = assign(points, cents, coords)
-    sizes = {r["cluster"]: r["count"] for r in labelled.groupBy("cluster").count().collect()}
-    used = sorted(sizes)
-    centres = np.array([cents[j] for j in used], dtype=float)
-    weights = np.array([sizes[j] for j in used], dtype=float)
-    mapping = labelled.select(id_col, F.col("cluster").alias("_leaf"))
-    return mapping, centres, weights, used
+    if not 1 <= k <= n:
+        raise ValueError(f"cannot cut {n} points into {k} clusters")
+    indexed = dense_index(points, [id_col], "idx")
+    joined = connected_components(tree.where(F.col("step") <= n - k).select(F.col("left_first").alias("a"), F.col("right_first").alias("b")))
+    members = save_step(
+        indexed.join(joined.withColumnRenamed("id", "idx"), "idx", "left").withColumn("first", F.coalesce("component", "idx")), "ward-members"
+    )
+    firsts = [r["first"] for r in members.select("first").distinct().orderBy("first").collect()]  # k rows
+    number = F.array_position(F.lit(firsts).cast("array<bigint>"), F.col("first")) - 1
+    return members.withColumn("cluster", number.cast("int")).drop("idx", "component", "first")

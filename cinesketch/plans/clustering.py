@@ -163,33 +163,20 @@ def silhouette_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select(F.col("fit").cast("int").alias("k"), "score")
 
 
-def _ward(spark: SparkSession, data_dir: str):
+def _ward_tree(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     points = _points(spark, data_dir)
-    mapping, centres, weights, ids = ward.ward_leaves(points)
-    return points, mapping, ward.ward_tree(centres, weights, ids)
+    return points, storage.write_and_reload(ward.linkage_table(points), f"{storage.job_dir(spark, 'ward_tree', data_dir)}/merges")
 
 
 def ward_linkage_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Ward merge tree of the distinct points, leaves numbered by ascending movie id."""
-    _, _, tree = _ward(spark, data_dir)
-    rows = [(s + 1, int(a), int(b), float(d), int(n)) for s, (a, b, d, n) in enumerate(tree.merges)]
-    return spark.createDataFrame(rows, "step int, left_id bigint, right_id bigint, distance double, size bigint")
-
-
-def _ward_labels(spark: SparkSession, data_dir: str, k: int) -> DataFrame:
-    points, mapping, tree = _ward(spark, data_dir)
-    labels = tree.cut(k)
-    leaf_table = spark.createDataFrame(
-        [(leaf, int(lab)) for leaf, lab in zip(tree.leaf_ids, labels)], "_leaf long, cluster int"
-    )
-    return points.join(mapping, "movie_id").join(F.broadcast(leaf_table), "_leaf").select(
-        "movie_id", *km.COORDS, "cluster"
-    )
+    return _ward_tree(spark, data_dir)[1].select("step", "left_id", "right_id", "distance", "size")
 
 
 def ward_movie_clusters(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame:
     """Ward clusters cut at k; clusters numbered by their smallest movie id."""
-    return _ward_labels(spark, data_dir, k)
+    points, tree = _ward_tree(spark, data_dir)
+    return ward.cut_tree(points, tree, k)
 
 
 def clustering_comparison(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame:
@@ -198,7 +185,7 @@ def clustering_comparison(spark: SparkSession, data_dir: str, k: int = K) -> Dat
     algos = ["kmeans", "kmeans_pp", "ward"]
     fits = {0: fit_kmeans(points, k), 1: fit_kmeans_pp(points, k)}
     labelled = _labelled(points, fits)
-    ward_lab = _ward_labels(spark, data_dir, k).select("movie_id", F.col("cluster").alias("_w"))
+    ward_lab = ward_movie_clusters(spark, data_dir, k).select("movie_id", F.col("cluster").alias("_w"))
     labelled = labelled.join(ward_lab, "movie_id").select(
         "movie_id", *km.COORDS, F.concat("labels", F.array("_w")).alias("labels")
     )

@@ -192,22 +192,20 @@ def pairwise_signature_similarity(spark: SparkSession, data_dir: str) -> DataFra
 
 def similarity_histogram(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
     """30-bin histogram of the MinHash estimate over all user pairs, zero pairs included."""
-    signatures = _saved_signatures(spark, data_dir, "similarity_histogram")
-    users = signatures.count()
-    agree = similarity.signature_agreements(signatures)
-    return similarity.agreement_histogram(agree, users, DEFAULT_NUM_HASHES, bins)
+    counts = similarity.agreement_counts(_signatures(spark, data_dir), DEFAULT_NUM_HASHES)
+    saved = storage.write_and_reload(counts, f"{storage.job_dir(spark, 'similarity_histogram', data_dir)}/counts")
+    return similarity.agreement_histogram(saved, DEFAULT_NUM_HASHES, bins)
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs whose MinHash estimate reaches 0.2, 0.4, 0.6 and 0.8."""
-    agree = _agreements(spark, data_dir, "threshold_sweep")
-    return similarity.threshold_counts(agree, "agree", DEFAULT_NUM_HASHES, THRESHOLDS)
+    counts = similarity.agreement_counts(_signatures(spark, data_dir), DEFAULT_NUM_HASHES)
+    return similarity.agreement_thresholds(counts, DEFAULT_NUM_HASHES, THRESHOLDS)
 
 
 def exact_jaccard_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs whose exact Jaccard of rated-title sets reaches 0.2, 0.4, 0.6 and 0.8."""
-    pairs = similarity.similar_pairs(tables.ratings(spark, data_dir), min(THRESHOLDS))
-    return similarity.threshold_counts(pairs, "inter", "union_size", THRESHOLDS)
+    return similarity.jaccard_counts(tables.ratings(spark, data_dir), THRESHOLDS)
 
 
 def signature_cells(spark: SparkSession, data_dir: str, users: int = 10, positions: int = 10) -> DataFrame:
@@ -244,24 +242,23 @@ def hash_family_report(spark: SparkSession, data_dir: str, num_hashes: int = 50)
 
     Families: small prime 100003 over raw ids, 10**9 + 7 with wide coefficients, 2**31 - 1
     (the default), and dense title indices modulo the first prime above the catalogue size.
+    All four are measured on the same sets: each user's titles that the catalogue knows.
     """
-    ratings = tables.ratings(spark, data_dir)
     movies = tables.movies(spark, data_dir)
-    base = storage.job_dir(spark, "hash_family_report", data_dir)
-    exact = storage.write_and_reload(similarity.similar_pairs(ratings, min(THRESHOLDS)), f"{base}/pairs")
-    index = minhash.dense_item_index(movies)
-    indexed_rows = minhash.characteristic_matrix(ratings, index)
-    m = movies.count()
+    rated = tables.ratings(spark, data_dir).select("user_id", "movie_id").distinct()
+    known = storage.write_and_reload(
+        rated.join(minhash.dense_item_index(movies), "movie_id"), f"{storage.job_dir(spark, 'hash_family_report', data_dir)}/sets"
+    )
     families = [
-        ("small_prime", small_prime_family(num_hashes), ratings, "movie_id"),
-        ("wide_coefficients", wide_coefficient_family(num_hashes), ratings, "movie_id"),
-        ("mersenne_31", mersenne_family(num_hashes), ratings, "movie_id"),
-        ("dense_index", indexed_family(m, num_hashes), indexed_rows, "item_idx"),
+        ("small_prime", small_prime_family(num_hashes), "movie_id"),
+        ("wide_coefficients", wide_coefficient_family(num_hashes), "movie_id"),
+        ("mersenne_31", mersenne_family(num_hashes), "movie_id"),
+        ("dense_index", indexed_family(movies.count(), num_hashes), "item_idx"),
     ]
     out = None
-    for name, fam, rows, element in families:
-        sig = storage.write_and_reload(minhash.minhash_signatures(rows, fam, "user_id", element), f"{base}/{name}")
-        part = lsh_reports.family_report(name, exact, sig, similarity.signature_agreements(sig), num_hashes, THRESHOLDS)
+    for name, family, element in families:
+        signatures = minhash.minhash_signatures(known, family, "user_id", element)
+        part = lsh_reports.family_report(name, known, signatures, THRESHOLDS)
         out = part if out is None else out.unionByName(part)
     return out
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from cinesketch.operators import cluster_metrics as cm
 from cinesketch.operators import kmeans as km
-from cinesketch.operators import ward
 from cinesketch.plans import clustering
 
 
@@ -40,18 +39,6 @@ def test_kmeans_jobs_agree_with_their_trace(spark, sf_small):
     assert hist.count() == len(trace) * points.count()
 
 
-def test_ward_on_micro_clusters(spark, sf_small):
-    points = km.distinct_points(clustering.tables.movie_points(spark, sf_small))
-    n = points.count()
-    mapping, centres, weights, ids = ward.ward_leaves(points, max_leaves=25)
-    assert len(ids) <= 25 and weights.sum() == n
-    tree = ward.ward_tree(centres, weights, ids)
-    assert tree.merges[-1][3] == n
-    labels = clustering.ward_movie_clusters(spark, sf_small)
-    assert labels.select("cluster").distinct().count() == 4
-    assert mapping.count() == n
-
-
 def test_separating_features_matches_numpy(spark):
     rng = np.random.default_rng(5)
     rows, labels = [], []

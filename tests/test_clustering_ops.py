@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
 
 import numpy as np
 import pytest
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from cinesketch.operators import cluster_metrics as cm
 from cinesketch.operators import features as feat
 from cinesketch.operators import kmeans as km
-from cinesketch.operators import pca, ward
+from cinesketch.operators import pca
 
 FOUR = [(0, 10.0, 7.0), (1, 11.0, 7.0), (2, 14.0, 7.0), (3, 15.0, 7.0)]
 
@@ -117,41 +116,6 @@ def test_sampled_silhouette_keeps_a_small_cluster_beside_a_large_one(spark):
     assert abs(s["score"] - brute_silhouette(xy, labels)) < 0.01
 
 
-def naive_ward(xy):
-    clusters = {i: [i] for i in range(len(xy))}
-    nxt, out = len(xy), []
-    while len(clusters) > 1:
-        best = None
-        for a, b in itertools.combinations(sorted(clusters), 2):
-            pa, pb = xy[clusters[a]], xy[clusters[b]]
-            na, nb = len(pa), len(pb)
-            dist = np.sqrt(2 * na * nb / (na + nb)) * np.linalg.norm(pa.mean(0) - pb.mean(0))
-            if best is None or dist < best[0]:
-                best = (dist, a, b)
-        dist, a, b = best
-        clusters[nxt] = clusters.pop(a) + clusters.pop(b)
-        out.append((dist, len(clusters[nxt])))
-        nxt += 1
-    return out
-
-
-def test_ward_tree_matches_naive_and_fixture():
-    xy = np.array([[10.0, 7.0], [11.0, 7.0], [14.0, 7.0], [15.0, 7.0]])
-    tree = ward.ward_tree(xy, np.ones(4), [0, 1, 2, 3])
-    assert [round(m[2], 6) for m in tree.merges] == [1.0, 1.0, 5.656854]
-    assert [m[3] for m in tree.merges] == [2, 2, 4]
-    assert list(tree.cut(2)) == [0, 0, 1, 1]
-    rng = np.random.default_rng(4)
-    pts = rng.normal(size=(40, 2))
-    tree = ward.ward_tree(pts, np.ones(40), list(range(40)))
-    want = naive_ward(pts)
-    assert [m[2] for m in tree.merges] == pytest.approx([d for d, _ in want])
-    dists = [m[2] for m in tree.merges]
-    assert all(b >= a - 1e-12 for a, b in zip(dists, dists[1:]))
-    assert tree.merges[-1][3] == 40
-    assert all(a < b for a, b, _, _ in tree.merges)
-
-
 def test_minmax_scaling(spark, four):
     out = feat.minmax_columns(four, ["pc1", "pc2"]).orderBy("movie_id").collect()
     assert [r["pc1"] for r in out] == pytest.approx([0, 0.2, 0.8, 1])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+from collections import Counter
 from fractions import Fraction
 
 import pytest
@@ -129,11 +130,42 @@ def test_dense_index_is_rank(spark):
 
 
 def test_histogram_counts_zero_pairs(spark):
-    agree = spark.createDataFrame([(1, 2, 50), (1, 3, 25)], "user_a long, user_b long, agree long")
-    rows = similarity.agreement_histogram(agree, 4, 50, 30).orderBy("bin").collect()
+    counts = spark.createDataFrame([(0, 4), (50, 1), (25, 1)], "agree int, n long")
+    rows = similarity.agreement_histogram(counts, 50, 30).orderBy("bin").collect()
     assert sum(r["pairs"] for r in rows) == 6
     assert rows[0]["pairs"] == 4 and rows[15]["pairs"] == 1 and rows[29]["pairs"] == 1
     assert rows[0]["lo"] == 0.0 and rows[29]["hi"] == pytest.approx(1.0)
+    assert [r["pairs"] for r in similarity.agreement_histogram(counts.limit(0), 50, 30).collect()] == [0] * 30
+
+
+@pytest.mark.parametrize("block_rows", [1000, 7])
+def test_pairs_counted_in_blocks_match_brute_force(spark, block_rows):
+    rng = random.Random(5)
+    sets = {u: rng.sample(range(15), rng.randint(1, 9)) for u in range(1, 45)}
+    pairs_of = list(itertools.combinations(sorted(sets), 2))
+    got = similarity.jaccard_counts(toy_rows(spark, sets), (0.2, 0.5, 1.0), block_rows=block_rows).collect()
+    assert {r["threshold"]: r["pairs"] for r in got} == {
+        t: sum(jaccard(sets[a], sets[b]) >= Fraction(str(t)) for a, b in pairs_of) for t in (0.2, 0.5, 1.0)
+    }
+    sigs = minhash.minhash_signatures(toy_rows(spark, sets), mersenne_family()).cache()
+    local = {r["user_id"]: r["signature"] for r in sigs.collect()}
+    agree = {p: sum(x == y for x, y in zip(local[p[0]], local[p[1]])) for p in pairs_of}
+    counts = similarity.agreement_counts(sigs, 50, block_rows=block_rows)
+    assert {r["agree"]: r["n"] for r in counts.collect()} == Counter(agree.values())
+    swept = similarity.agreement_thresholds(counts, 50, (0.2, 0.9)).collect()
+    assert {r["threshold"]: r["pairs"] for r in swept} == {t: sum(c >= 50 * t for c in agree.values()) for t in (0.2, 0.9)}
+    best = {(r["user_id"], r["rank"]): (r["neighbour_id"], r["similarity"]) for r in recommend.top_neighbours(sigs, 3, block_rows).collect()}
+    want = {}
+    for u in sets:
+        near = sorted((-agree[min(u, o), max(u, o)], o) for o in sets if o != u and agree[min(u, o), max(u, o)])
+        want |= {(u, k + 1): (o, -c / 50) for k, (c, o) in enumerate(near[:3])}
+    assert best == want
+
+
+def test_partners_are_found_across_blocks(spark):
+    rows = spark.createDataFrame([(k % 3, k) for k in range(60)], "g long, id long")
+    got = pairs.partners_sharing_key(rows.where("id < 6"), rows, ["g"], "id", block_rows=4).collect()
+    assert sorted((r["id_a"], r["id_b"]) for r in got) == sorted((a, b) for a in range(6) for b in range(60) if a != b and a % 3 == b % 3)
 
 
 def test_item_numbers_have_no_gaps_without_exchange_reuse(spark):
