@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import time
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from cinesketch.operators import clean, joins, profile, tags, validate
 from cinesketch.operators import aggregates as agg
@@ -18,6 +20,11 @@ WHERE r.rating IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)
   AND r.movie_id IN (SELECT movie_id FROM movies)
 """
 
+RATING_HISTORY_SQL = f"""
+SELECT user_id, movie_id, ts AS valid_from, lead(ts) OVER (PARTITION BY user_id, movie_id ORDER BY ts) AS valid_to, max(rating) AS rating
+FROM ({VALID_RATINGS_SQL}) GROUP BY user_id, movie_id, ts
+"""
+
 REJECTED_RATINGS_SQL = """
 SELECT * FROM (
   SELECT r.user_id, r.movie_id, r.rating, r.ts,
@@ -124,16 +131,28 @@ def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_ratings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Split delivered ratings into a valid table and a quarantine table, both written.
+    """Split delivered ratings into a valid table and a quarantine table, and publish both together.
 
-    Both tables are overwritten as a pair, so rerunning after a stop leaves what one
-    complete run leaves. Returns the two tables as read back.
+    Each run writes its own folder and names it as current when both tables are complete, so a
+    run that was stopped leaves no trace in what :func:`validated_ratings` reads. Returns the
+    two tables of this run.
     """
     base = storage.job_dir(spark, "rating_validation", data_dir)
+    run = storage.fresh_dir(base)
     classified = _classified(spark, data_dir)
-    valid = storage.write_and_reload(validate.valid_rows(classified), f"{base}/valid")
-    rejected = storage.write_and_reload(validate.rejected_rows(classified), f"{base}/rejected")
-    return valid, rejected
+    storage.write_table(validate.valid_rows(classified), f"{run}/valid")
+    storage.write_table(validate.rejected_rows(classified), f"{run}/rejected")
+    storage.publish(spark, base, time.time_ns(), [run])
+    return validated_ratings(spark, data_dir)
+
+
+def validated_ratings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The valid table and the quarantine of the last complete run."""
+    runs = storage.published(spark, storage.job_dir(spark, "rating_validation", data_dir))
+    if not runs:
+        raise FileNotFoundError(f"no complete validation of {data_dir} yet")
+    rejected = T.StructType([*tables.RATINGS.fields, T.StructField("reason", T.StringType())])
+    return spark.read.schema(tables.RATINGS).parquet(f"{runs[0]}/valid"), spark.read.schema(rejected).parquet(f"{runs[0]}/rejected")
 
 
 def valid_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

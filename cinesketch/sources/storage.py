@@ -13,6 +13,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CSV_OPTIONS = {
@@ -88,6 +89,26 @@ def save_step(df: DataFrame, name: str) -> DataFrame:
     return write_and_reload(df, f"{output_root(df.sparkSession)}/cinesketch/steps/{name}")
 
 
+def publish(spark: SparkSession, base: str, number: int, folders: list[str]) -> None:
+    """Name ``folders`` as the current content of ``base``, in one step.
+
+    Readers see either the folders published before or all of these. The highest ``number``
+    counts, so publishing the same number again changes nothing.
+    """
+    named = spark.createDataFrame([(number, folder) for folder in folders], "number long, folder string")
+    named.coalesce(1).write.mode("append").parquet(f"{base}/published")
+
+
+def published(spark: SparkSession, base: str) -> list[str]:
+    """The folders that :func:`publish` named last; none if nothing was published yet."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{base}/published")
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return []
+    named = spark.read.schema("number long, folder string").parquet(f"{base}/published")
+    last = named.agg(F.max("number")).first()[0]
+    return sorted({r["folder"] for r in named.where(F.col("number") == last).collect()}) if last is not None else []
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write CSV with a header, doubled quotes and untrimmed values; fails if ``path`` exists."""
     out = df.coalesce(1) if single_file else df

@@ -10,22 +10,37 @@ replacement or per-batch partition replacement in ``foreachBatch``.
   append valid rows; rejected rows go to a quarantine table with their reason. No
   watermark is used, so late rows are never dropped for their age.
 * genre stats: a running per-genre sum and count (state is one row per genre); each batch
-  replaces the published table with the current figures.
-* signatures: each batch's rows update per-user minima; a user's current signature is the
-  element-wise minimum over all its published updates, so batch order, repeats and late
-  rows cannot change it.
+  publishes the current figures as a new folder.
+* signatures: each batch lowers the minima of the users it holds in a table with one row per
+  user, so batch order, repeats and late rows cannot change it.
+* history: the periods in which each user held a rating of a title; a late rating ends the
+  period before it and starts its own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cinesketch.functions.hashing import HashFamily, mersenne_family
 from cinesketch.functions.text import split_genres
+from cinesketch.operators.minhash import minhash_signatures
 from cinesketch.operators.validate import rejection_reason
 from cinesketch.sources import storage, tables
+from cinesketch.streaming.current import merge_batch, read_current
+
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+SIGNATURES = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("signature", T.ArrayType(T.LongType()))])
+HISTORY = T.StructType([
+    T.StructField("user_id", T.LongType()),
+    T.StructField("movie_id", T.LongType()),
+    T.StructField("valid_from", T.TimestampNTZType()),
+    T.StructField("valid_to", T.TimestampNTZType()),
+    T.StructField("rating", T.DoubleType()),
+])
 
 
 def rating_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -68,6 +83,9 @@ def ingest_ratings(
     )
     rejected = stream.where(F.col("reason").isNotNull())
     queries = []
+    # The state of de-duplication grows with the stream, so it is kept on disk unless the session names a store.
+    chosen = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, chosen or ROCKSDB)
     for name, frame in (("valid", valid), ("rejected", rejected)):
         writer = (
             frame.writeStream.format("parquet")
@@ -77,6 +95,8 @@ def ingest_ratings(
         )
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
         queries.append(writer.start())
+    if chosen is None:
+        spark.conf.unset(STATE_STORE)
     for q in queries:
         _run(q, available_now)
     return out_dir
@@ -106,12 +126,14 @@ def genre_stats_stream(
     )
     target = f"{out_dir}/genre_stats"
 
-    def publish(batch: DataFrame, _batch_id: int) -> None:
-        batch.select(
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        figures = batch.select(
             "genre",
             F.when(F.col("rating_count") > 0, F.col("rating_sum") / F.col("rating_count")).alias("average_rating"),
             F.col("rating_count").cast("bigint"),
-        ).write.mode("overwrite").parquet(target)
+        )
+        storage.write_table(figures, f"{target}/batch-{batch_id}")
+        storage.publish(spark, target, batch_id, [f"{target}/batch-{batch_id}"])
 
     writer = (
         running.writeStream.outputMode("complete")
@@ -125,46 +147,72 @@ def genre_stats_stream(
 
 
 def read_genre_stats(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/genre_stats")
+    """The figures as of the last complete batch."""
+    return read_current(spark, f"{out_dir}/genre_stats", "genre string, average_rating double, rating_count long")
+
+
+def _merged_stream(stream: DataFrame, out_dir: str, name: str, update, available_now: bool) -> str:
+    """Run ``update(batch, batch_id)`` on every batch, with progress kept in the job's folder."""
+    writer = stream.writeStream.outputMode("append").option("checkpointLocation", f"{out_dir}/_checkpoints/{name}").foreachBatch(update)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    _run(writer.start(), available_now)
+    return out_dir
 
 
 def signature_stream(
     spark: SparkSession, source_dir: str, job: str = "rating_stream_signatures", family: HashFamily | None = None,
     files_per_batch: int = 1, available_now: bool = True,
 ) -> str:
-    """Publish per-batch signature updates to the job folder's ``signature_updates``, one partition per batch.
-
-    Each batch's partition is replaced as a whole, so a batch replayed after a failure
-    overwrites its own earlier output instead of adding to it.
-    """
+    """Keep the MinHash signature of every user current in the job folder's ``signatures`` table; returns the folder."""
     family = family or mersenne_family()
     out_dir = storage.job_dir(spark, job, source_dir)
-    stream = rating_stream(spark, source_dir, files_per_batch)
-    hashed = stream.where(F.col("movie_id").isNotNull()).select(
-        "user_id", *[family.hash_column(F.col("movie_id"), i).alias(f"_h{i}") for i in range(family.size)]
-    )
-    target = f"{out_dir}/signature_updates"
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        part = batch.groupBy("user_id").agg(
-            F.array(*[F.min(f"_h{i}") for i in range(family.size)]).alias("signature")
-        )
-        part.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+    def least(rows: DataFrame) -> DataFrame:
+        minima = [F.min(F.col("signature")[i]) for i in range(family.size)]
+        return rows.groupBy("user_id").agg(F.array(*minima).alias("signature"))
 
-    writer = (
-        hashed.writeStream.outputMode("append")
-        .option("checkpointLocation", f"{out_dir}/_checkpoints/signatures")
-        .foreachBatch(publish)
+    def update(batch: DataFrame, batch_id: int) -> None:
+        merge_batch(minhash_signatures(batch, family), batch_id, f"{out_dir}/signatures", ["user_id"], least)
+
+    return _merged_stream(rating_stream(spark, source_dir, files_per_batch), out_dir, "signatures", update, available_now)
+
+
+def current_signatures(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Each user's signature over all ratings of the batches so far."""
+    return read_current(spark, f"{out_dir}/signatures", SIGNATURES)
+
+
+def rating_periods(rows: DataFrame) -> DataFrame:
+    """(user_id, movie_id, valid_from, valid_to, rating) from ratings or periods in any order.
+
+    A rating holds until the user's next rating of the title, the last one until further notice
+    (null). Of several ratings at one time the highest counts.
+    """
+    following = F.lead("valid_from").over(Window.partitionBy("user_id", "movie_id").orderBy("valid_from"))
+    return rows.groupBy("user_id", "movie_id", "valid_from").agg(F.max("rating").alias("rating")).select(
+        "user_id", "movie_id", "valid_from", following.alias("valid_to"), "rating"
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    q = writer.start()
-    _run(q, available_now)
-    return out_dir
 
 
-def current_signatures(spark: SparkSession, out_dir: str, num_hashes: int = 50) -> DataFrame:
-    """Each user's signature: the element-wise minimum of all its published updates."""
-    updates = spark.read.parquet(f"{out_dir}/signature_updates")
-    return updates.groupBy("user_id").agg(
-        F.array(*[F.min(F.col("signature")[i]) for i in range(num_hashes)]).alias("signature")
+def history_stream(
+    spark: SparkSession, source_dir: str, movies: DataFrame, job: str = "rating_stream_history",
+    files_per_batch: int = 1, available_now: bool = True,
+) -> str:
+    """Keep each user's rating history per title current in the job folder's ``history`` table; returns the folder.
+
+    Only valid ratings count. Late ones split the period they fall in.
+    """
+    out_dir = storage.job_dir(spark, job, source_dir)
+    valid = _classified(rating_stream(spark, source_dir, files_per_batch), movies).where("reason is null").select(
+        "user_id", "movie_id", F.col("ts").alias("valid_from"), F.lit(None).cast("timestamp_ntz").alias("valid_to"), "rating"
     )
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        merge_batch(batch, batch_id, f"{out_dir}/history", ["user_id", "movie_id"], rating_periods)
+
+    return _merged_stream(valid, out_dir, "history", update, available_now)
+
+
+def current_history(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The rating history over all batches so far."""
+    return read_current(spark, f"{out_dir}/history", HISTORY)

@@ -9,7 +9,8 @@ from cinesketch.operators import minhash
 from cinesketch.functions.hashing import mersenne_family
 from cinesketch.operators import aggregates as agg
 from cinesketch.plans import catalogue
-from cinesketch.sources import tables
+from cinesketch.sources import storage, tables
+from cinesketch.streaming import current
 from cinesketch.streaming import ratings as rs
 from conftest import rows_of
 
@@ -50,6 +51,66 @@ def test_genre_stats_and_signatures(spark, sf_small, arrivals):
     assert got == want
 
 
+def test_history_puts_late_ratings_in_their_place(spark, tmp_path):
+    # Made-up ratings; the second file holds a late one, a repeat and two values for one time.
+    files = [
+        [(1, 7, 3.0, "2001-01-01"), (1, 7, 4.0, "2003-01-01"), (2, 7, 5.0, "2002-01-01"), (3, 99, 5.0, "2002-01-01")],
+        [(1, 7, 2.0, "2002-01-01"), (1, 7, 4.0, "2003-01-01"), (2, 7, 1.0, "2002-01-01"), (2, 8, 9.0, "2002-01-01")],
+        [(1, 7, 3.5, "2000-01-01")],
+    ]
+    movies = spark.createDataFrame([(7, "a", None), (8, "b", None)], tables.MOVIES)
+    source = str(tmp_path / "incoming")
+    expected = {
+        0: {(1, "2001", "2003", 3.0), (1, "2003", None, 4.0), (2, "2002", None, 5.0)},
+        1: {(1, "2001", "2002", 3.0), (1, "2002", "2003", 2.0), (1, "2003", None, 4.0), (2, "2002", None, 5.0)},
+        2: {(1, "2000", "2001", 3.5), (1, "2001", "2002", 3.0), (1, "2002", "2003", 2.0), (1, "2003", None, 4.0), (2, "2002", None, 5.0)},
+    }
+    for k, rows in enumerate(files):
+        arriving = spark.createDataFrame(rows, "user_id long, movie_id long, rating double, at string")
+        arriving.select("user_id", "movie_id", "rating", F.col("at").cast("timestamp_ntz").alias("ts")).coalesce(1).write.mode("append").parquet(source)
+        out = rs.history_stream(spark, source, movies, "test_history")  # goes on where the last call stopped
+        got = rs.current_history(spark, out).collect()
+        year = {(r["user_id"], str(r["valid_from"].year), r["valid_to"] and str(r["valid_to"].year), r["rating"]) for r in got}
+        assert year == expected[k] and len(got) == len(year)
+
+
+def test_a_batch_that_is_repeated_changes_nothing(spark, tmp_path):
+    def most(rows):
+        return rows.groupBy("id").agg(F.max("n").alias("n"))
+
+    batches = [spark.createDataFrame([(k, k + b) for k in range(b, 20, b + 1)], "id long, n long") for b in range(3)]
+    base = str(tmp_path / "table")
+    assert current.read_current(spark, base, "id long, n long").count() == 0
+    for number in (0, 1, 1, 2, 2):
+        current.merge_batch(batches[number], number, base, ["id"], most, buckets=4)
+    want = {}
+    for batch in batches:
+        want |= {r["id"]: max(r["n"], want.get(r["id"], 0)) for r in batch.collect()}
+    got = current.read_current(spark, base, "id long, n long").collect()
+    assert {r["id"]: r["n"] for r in got} == want and len(got) == len(want)
+
+
+def test_stopped_validation_leaves_the_last_complete_pair(spark, sf_small, tmp_path, monkeypatch):
+    tables.movies(spark, sf_small).write.parquet(f"{tmp_path}/movies.parquet")
+    tables.ratings(spark, sf_small).write.parquet(f"{tmp_path}/ratings.parquet")
+    with pytest.raises(FileNotFoundError):
+        catalogue.validated_ratings(spark, str(tmp_path))
+    before = [t.count() for t in catalogue.validate_ratings(spark, str(tmp_path))]
+    write = storage.write_table
+
+    def stop_between(df, path, partition_by=None):
+        if path.endswith("rejected"):
+            raise KeyboardInterrupt
+        write(df.limit(5), path, partition_by)
+
+    monkeypatch.setattr(storage, "write_table", stop_between)
+    with pytest.raises(KeyboardInterrupt):
+        catalogue.validate_ratings(spark, str(tmp_path))
+    assert [t.count() for t in catalogue.validated_ratings(spark, str(tmp_path))] == before
+    monkeypatch.undo()
+    assert [t.count() for t in catalogue.validate_ratings(spark, str(tmp_path))] == before
+
+
 def test_reading_rejected_rows_leaves_the_ratings_schema_alone(spark, sf_small, tmp_path):
     one = spark.read.parquet(f"{sf_small}/ratings.parquet").limit(1)
     one.withColumn("reason", F.lit("null rating")).write.parquet(f"{tmp_path}/rejected")
