@@ -1,4 +1,4 @@
-"""Title features: genre flags, text tokens, word vectors, pooled embeddings and scaling."""
+"""Title features: genre flags, text tokens, pooled embeddings and scaling."""
 
 from __future__ import annotations
 
@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from cinesketch.functions.text import tokenize
 from cinesketch.operators.aggregates import genre_vocabulary, movie_genres
+from cinesketch.operators.word_vectors import EMBEDDING_SIZE
+from cinesketch.sources.storage import save_step
 
-EMBEDDING_SIZE = 50
 TEXT_SOURCES = ("title", "genome_tag", "user_tag")
 
 
@@ -51,20 +52,6 @@ def token_corpus(clean_titles: DataFrame, genome_pick: DataFrame, user_pick: Dat
     return texts.select("movie_id", F.explode(rows).alias("r")).select("movie_id", "r.source", "r.tokens")
 
 
-def train_word_vectors(corpus: DataFrame, size: int = EMBEDDING_SIZE, window: int = 5, min_count: int = 1,
-                       seed: int = 42, partitions: int = 1) -> DataFrame:
-    """(word, vector array<double>) from skip-gram Word2Vec over the non-empty token arrays."""
-    from pyspark.ml.feature import Word2Vec
-    from pyspark.ml.functions import vector_to_array
-
-    sentences = corpus.where(F.size("tokens") > 0).select("tokens")
-    model = Word2Vec(
-        vectorSize=size, windowSize=window, minCount=min_count, seed=seed,
-        inputCol="tokens", outputCol="_vec", numPartitions=partitions, maxSentenceLength=10000,
-    ).fit(sentences)
-    return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
-
-
 def mean_embeddings(corpus: DataFrame, vectors: DataFrame, size: int = EMBEDDING_SIZE) -> DataFrame:
     """(movie_id, source, embedding, embedding_sum): mean vector of the known tokens, repeats counted.
 
@@ -139,7 +126,8 @@ def movie_features(
         .join(flags, "movie_id", "left")
         .join(sums, "movie_id", "left")
     )
-    base = minmax_columns(base, ["year", "rating_count", "rating_avg"])
+    # Each scaling reads the table twice, so its joins are done once and saved.
+    base = minmax_columns(save_step(base, "unscaled-features"), ["year", "rating_count", "rating_avg"])
     kept = base.where(F.col("year").isNotNull())
     zero_flags = F.array_repeat(F.lit(0), num_flags)
     features = F.concat(

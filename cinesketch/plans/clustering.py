@@ -16,6 +16,7 @@ from cinesketch.operators import cluster_metrics as cm
 from cinesketch.operators import features as feat
 from cinesketch.operators import kmeans as km
 from cinesketch.operators import ward
+from cinesketch.plans.features import build_movie_features, movie_pca
 from cinesketch.sources import storage, tables
 
 K = 4
@@ -211,9 +212,19 @@ def minmax_scaled_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def separating_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank title feature positions by how well they separate the k-means++ clusters."""
-    from cinesketch.plans.features import build_movie_features
-
     features = build_movie_features(spark, data_dir, "separating_features")
     points = _points(spark, data_dir)
     labels = km.assign(points, fit_kmeans_pp(points).centroids).select("movie_id", "cluster")
     return cm.separating_features(features, labels)
+
+
+def catalogue_segments(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame:
+    """Every dated title with its point, computed afresh from the source tables, its segment and the segment's centre.
+
+    The points are saved as a table that the other clustering jobs can read, and so are the
+    segments and their centroids.
+    """
+    points = movie_pca(spark, data_dir)
+    segments = _save_fit(spark, fit_kmeans_pp(points, k), points, "catalogue_segments", data_dir)
+    named = tables.movies(spark, data_dir).select("movie_id", "title").join(points, "movie_id").join(segments, "movie_id")
+    return storage.write_and_reload(named, f"{storage.job_dir(spark, 'catalogue_segments', data_dir)}/segments")

@@ -1,18 +1,21 @@
 """Feature jobs: genre flags, token corpus, word vectors, pooled embeddings, features and PCA.
 
-Word vectors are trained with a fixed seed on one partition in corpus order, so a rerun on
-the same input repeats them; everything after them is exact given the vectors.
+Word vectors are trained once per corpus, with a fixed seed, and saved; every job over the same
+corpus reads them. Everything after them is exact given the vectors.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import time
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cinesketch.operators import aggregates as agg
 from cinesketch.plans.catalogue import TOP_GENOME_TAG_SQL, TOP_USER_TAG_SQL
 from cinesketch.operators import clean, pca, tags
 from cinesketch.operators import features as feat
+from cinesketch.operators.word_vectors import train_word_vectors
 from cinesketch.sources import storage, tables
 
 GENRE_VOCABULARY_SQL = """
@@ -70,15 +73,20 @@ def token_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _saved_corpus(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
-    ordered = _corpus(spark, data_dir).orderBy("movie_id", "source")
-    return storage.write_and_reload(ordered, f"{storage.job_dir(spark, job, data_dir)}/corpus")
+    return storage.write_and_reload(_corpus(spark, data_dir), f"{storage.job_dir(spark, job, data_dir)}/corpus")
 
 
 def _vectors(spark: SparkSession, data_dir: str, job: str) -> tuple[DataFrame, DataFrame]:
+    """The token corpus, and the word vectors that belong to it: saved ones if there are, else newly trained."""
     corpus = _saved_corpus(spark, data_dir, job)
-    vectors = feat.train_word_vectors(corpus.orderBy("movie_id", "source"))
-    vectors = storage.write_and_reload(vectors, f"{storage.job_dir(spark, job, data_dir)}/vectors")
-    return corpus, vectors
+    rows = F.xxhash64("movie_id", "source", "tokens").cast("decimal(38, 0)")
+    count, mark = corpus.agg(F.count(F.lit(1)), F.coalesce(F.sum(rows), F.lit(0))).first()
+    base = f"{storage.job_dir(spark, 'trained_vectors', data_dir)}/{count}_{mark}"
+    if not storage.published(spark, base):
+        run = storage.fresh_dir(base)
+        storage.write_table(train_word_vectors(corpus), run)
+        storage.publish(spark, base, time.time_ns(), [run])
+    return corpus, spark.read.schema("word string, vector array<double>").parquet(*storage.published(spark, base))
 
 
 def word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,5 +131,3 @@ def movie_pca(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
 def pca_explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     features = build_movie_features(spark, data_dir, "pca_explained_variance")
     return pca.explained_variance_table(spark, pca.fit_pca(features, 2))
-
-

@@ -46,12 +46,14 @@ def sf_mid(data_root) -> str:
     return os.path.join(data_root, "sf0.01")
 
 
-def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
+def duck(data_dir: str, names: list[str] = TABLES) -> duckdb.DuckDBPyConnection:
     """DuckDB connection with each source table registered as a view under its name."""
     con = duckdb.connect()
     con.sql("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        con.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
+    for name in names:
+        path = f"{data_dir}/{name}.parquet"
+        path = f"{path}/*.parquet" if os.path.isdir(path) else path
+        con.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 
