@@ -13,12 +13,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinesketch.operators.kmeans import COORDS, uniform_key
-
-#: Points of each cluster that mean distances are taken over.
-DEFAULT_ANCHORS = 1000
-# Points scored per numpy step: CHUNK_ROWS x anchors distances are held at once.
-CHUNK_ROWS = 256
+from cinesketch.operators.blocks import BLOCK_ROWS, compare_blocks
+from cinesketch.operators.kmeans import COORDS
+from cinesketch.sources.storage import save_step
 
 
 def dispersion(labelled: DataFrame, coords: Sequence[str] = COORDS) -> DataFrame:
@@ -50,92 +47,51 @@ def calinski_harabasz(within: F.Column, between: F.Column, n: F.Column, k: F.Col
     return F.when(within > 0, (between / (k - 1)) / (within / (n - k)))
 
 
-def _silhouette_udf(anchor_xy: np.ndarray, anchor_labels: np.ndarray, anchor_ids: np.ndarray,
-                    fits: list[int], ks: list[int], sizes: dict[tuple[int, int], int], coords: Sequence[str]):
-    anchor_counts = [np.bincount(col[col >= 0], minlength=k).astype(float) for col, k in zip(anchor_labels.T, ks)]
-
-    def run(batches):
-        for whole in batches:
-            for start in range(0, len(whole), CHUNK_ROWS):
-                yield from score(whole.iloc[start:start + CHUNK_ROWS])
-
-    def score(pdf):
-        if True:
-            xy = pdf[list(coords)].to_numpy(dtype=float)
-            ids = pdf["_id"].to_numpy()
-            labels = np.stack(pdf["_labels"].to_numpy()) if len(pdf) else np.zeros((0, len(fits)), dtype=int)
-            diff = xy[:, None, :] - anchor_xy[None, :, :]
-            dist = np.sqrt((diff * diff).sum(axis=2))
-            is_anchor = ids[:, None] == anchor_ids[None, :]
-            out_fit, out_s = [], []
-            for f, fit in enumerate(fits):
-                k = ks[f]
-                sums = np.zeros((len(pdf), k))
-                for c in range(k):
-                    mask = anchor_labels[:, f] == c
-                    if mask.any():
-                        sums[:, c] = dist[:, mask].sum(axis=1)
-                counts = np.broadcast_to(anchor_counts[f], (len(pdf), k)).copy()
-                own = labels[:, f].astype(int)
-                rows = np.arange(len(pdf))
-                self_in = (is_anchor & (anchor_labels[None, :, f] == own[:, None])).any(axis=1)
-                own_count = counts[rows, own] - self_in
-                own_sum = sums[rows, own]
-                with np.errstate(divide="ignore", invalid="ignore"):
-                    a = np.where(own_count > 0, own_sum / np.maximum(own_count, 1), 0.0)
-                    means = np.where(counts > 0, sums / np.maximum(counts, 1), np.inf)
-                means[rows, own] = np.inf
-                b = means.min(axis=1)
-                single = np.array([sizes.get((fit, int(c)), 0) <= 1 for c in own], dtype=bool)
-                denom = np.maximum(a, b)
-                with np.errstate(divide="ignore", invalid="ignore"):
-                    s = np.where((denom > 0) & np.isfinite(b), (b - a) / denom, 0.0)
-                s[single] = 0.0
-                out_fit.append(np.full(len(pdf), fit, dtype=np.int32))
-                out_s.append(s)
-            if len(pdf):
-                yield pd.DataFrame({"fit": np.concatenate(out_fit), "s": np.concatenate(out_s)})
-
-    return run
-
-
 def mean_silhouette(
-    labelled: DataFrame,
-    fits: Sequence[int],
-    ks: Sequence[int],
-    id_col: str = "movie_id",
-    coords: Sequence[str] = COORDS,
-    max_anchors: int = DEFAULT_ANCHORS,
-    seed: int = 42,
+    labelled: DataFrame, fits: Sequence[int], ks: Sequence[int], id_col: str = "movie_id", coords: Sequence[str] = COORDS,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
-    """(fit, score): mean Euclidean silhouette per clustering.
+    """(fit, score): mean Euclidean silhouette per clustering, exact over all points.
 
-    ``labelled`` has one row per point with ``labels`` array<int> (one label per fit).
-    Mean distances to a cluster are taken over a seeded sample of at most ``max_anchors`` of
-    its points, drawn for each clustering and cluster, so small clusters are represented and
-    each point's work is bounded. Clusters no larger than that are used whole, and with only
-    such clusters the score is exact. The samples are the only data that leave the executors.
+    ``labelled`` has one row per point with ``labels`` array<int>, one label below ``ks`` for each
+    fit. Points are compared block by block, and each pair of blocks returns the summed
+    distances of every point to the clusters. A point alone in its cluster scores 0.
     """
-    drawn = labelled.select(
-        id_col, *coords, uniform_key(seed, -7, id_col).alias("_u"), F.posexplode("labels").alias("_f", "_c")
-    )
-    place = F.row_number().over(Window.partitionBy("_f", "_c").orderBy("_u", id_col))
-    chosen = drawn.withColumn("_place", place).where(F.col("_place") <= max_anchors)
-    held = F.map_from_entries(F.collect_list(F.struct("_f", "_c")))
-    # A point counts only in the clusterings it was drawn for; -1 marks the others.
-    labels = F.array(*[F.coalesce(F.try_element_at("_held", F.lit(f)), F.lit(-1)) for f in range(len(fits))])
-    anchors = (
-        chosen.groupBy(id_col, *coords).agg(held.alias("_held")).withColumn("labels", labels).drop("_held").collect()
-    )
-    anchor_xy = np.array([[float(r[c]) for c in coords] for r in anchors], dtype=float).reshape(-1, len(coords))
-    anchor_labels = np.array([list(r["labels"]) for r in anchors], dtype=int).reshape(-1, len(fits))
-    anchor_ids = np.array([r[id_col] for r in anchors])
-    size_rows = labelled.select(F.posexplode("labels").alias("f", "cluster")).groupBy("f", "cluster").count().collect()
-    sizes = {(list(fits)[r["f"]], r["cluster"]): r["count"] for r in size_rows}
-    fn = _silhouette_udf(anchor_xy, anchor_labels, anchor_ids, list(fits), list(ks), sizes, coords)
-    scores = labelled.select(F.col(id_col).alias("_id"), *coords, "labels").withColumnRenamed("labels", "_labels")
-    per_point = scores.mapInPandas(fn, "fit int, s double")
-    return per_point.groupBy("fit").agg(F.avg("s").alias("score"))
+    starts = np.cumsum([0, *ks])
+
+    def distances(first: pd.DataFrame, second: pd.DataFrame, counted: np.ndarray) -> pd.DataFrame:
+        a, b = (block[list(coords)].to_numpy(float) for block in (first, second))
+        away = np.sqrt(((a[:, None] - b) ** 2).sum(axis=2)) * counted
+        member = np.zeros((len(b), starts[-1]))
+        for k, start in enumerate(starts[:-1]):
+            member[np.arange(len(b)), start + second["labels"].map(lambda row, k=k: row[k])] = 1
+        return pd.DataFrame({id_col: first[id_col], "sums": list(away @ member)})
+
+    points = save_step(labelled.select(id_col, *coords, "labels"), "silhouette-points")
+    sizes = points.select(F.posexplode("labels").alias("f", "c")).groupBy("f", "c").count().collect()
+    size = np.zeros(int(starts[-1]))
+    for row in sizes:
+        size[starts[row["f"]] + row["c"]] = row["count"]
+    parts = compare_blocks(points, id_col, distances, f"{id_col} long, sums array<double>", block_rows, both_ways=True)
+    total = parts.groupBy(id_col).agg(F.array(*[F.sum(F.col("sums")[k]) for k in range(int(starts[-1]))]).alias("sums"))
+
+    @F.pandas_udf("array<double>")
+    def scores(sums: pd.Series, labels: pd.Series) -> pd.Series:
+        sums, labels = np.stack(sums), np.stack(labels)
+        rows, out = np.arange(len(sums)), []
+        for k, (start, end) in enumerate(zip(starts, starts[1:])):
+            own = labels[:, k]
+            others = np.where(size[start:end] > 0, sums[:, start:end] / np.maximum(size[start:end], 1), np.inf)
+            inside = sums[rows, start + own] / np.maximum(size[start + own] - 1, 1)
+            others[rows, own] = np.inf
+            near = others.min(axis=1)
+            most = np.maximum(inside, near)
+            scored = (size[start + own] > 1) & np.isfinite(near) & (most > 0)
+            out.append(np.where(scored, (np.where(scored, near, 0) - inside) / np.where(scored, most, 1), 0.0))
+        return pd.Series(list(np.column_stack(out)))
+
+    each = total.join(points.select(id_col, "labels"), id_col).select(F.posexplode(scores("sums", "labels")).alias("k", "s"))
+    return each.groupBy(F.element_at(F.array(*[F.lit(f) for f in fits]), F.col("k") + 1).alias("fit")).agg(F.avg("s").alias("score"))
 
 
 def separating_features(features: DataFrame, labels: DataFrame, id_col: str = "movie_id") -> DataFrame:

@@ -94,26 +94,13 @@ def brute_silhouette(xy, labels):
     return float(np.mean(out))
 
 
-def test_silhouette_exact_and_sampled(spark):
+@pytest.mark.parametrize("block_rows", [1000, 17])
+def test_silhouette_matches_brute_force(spark, block_rows):
     pts, xy = random_points(spark, 90)
-    fit = km.lloyd(pts, {3: km.pp_seeds(pts, 3, 1)}, 1e-6)[3]
-    labelled = km.assign(pts, fit.centroids).withColumn("labels", F.array("cluster"))
-    labels = np.array([r["cluster"] for r in labelled.orderBy("movie_id").collect()])
-    exact = brute_silhouette(xy, labels)
-    (s,) = cm.mean_silhouette(labelled, [0], [3]).collect()
-    assert s["score"] == pytest.approx(exact, abs=1e-9)
-    (s2,) = cm.mean_silhouette(labelled, [0], [3], max_anchors=60).collect()
-    assert abs(s2["score"] - exact) < 0.05
-
-
-def test_sampled_silhouette_keeps_a_small_cluster_beside_a_large_one(spark):
-    rng = np.random.default_rng(3)
-    xy = np.concatenate([rng.normal(0, 1, (5500, 2)), rng.normal(8, 0.5, (600, 2)), rng.normal((3.5, 0), 0.1, (3, 2))])
-    labels = np.repeat([0, 1, 2], [5500, 600, 3])
-    rows = [(i, float(x), float(y), [int(c)]) for i, ((x, y), c) in enumerate(zip(xy, labels))]
-    labelled = spark.createDataFrame(rows, "movie_id long, pc1 double, pc2 double, labels array<int>")
-    (s,) = cm.mean_silhouette(labelled, [0], [3]).collect()
-    assert abs(s["score"] - brute_silhouette(xy, labels)) < 0.01
+    labels = np.array([(i % 3, 0 if i else 1) for i in range(90)])  # the second clustering has a point alone
+    rows = spark.createDataFrame([(i + 1, [int(x) for x in row]) for i, row in enumerate(labels)], "movie_id long, labels array<int>")
+    got = cm.mean_silhouette(pts.join(rows, "movie_id"), [5, 7], [3, 4], block_rows=block_rows).collect()
+    assert {r["fit"]: r["score"] for r in got} == pytest.approx({5: brute_silhouette(xy, labels[:, 0]), 7: brute_silhouette(xy, labels[:, 1])}, abs=1e-9)
 
 
 def test_minmax_scaling(spark, four):
