@@ -121,16 +121,18 @@ def value_ownership(candidates: DataFrame) -> DataFrame:
     )
 
 
-def judged_values(found: DataFrame, key: str, max_owners: int = 1) -> DataFrame:
+def judged_values(found: DataFrame, key: str, max_owners: int = 1, max_repositories: int = 3) -> DataFrame:
     """Per ``key`` of texts with values: n_owned, n_copied and added.
 
-    n_owned counts the distinct values that at most ``max_owners`` owners hold, n_copied the
-    others. added lists the spans of random-looking strings among the first, null without any.
+    n_owned counts the distinct values that at most ``max_owners`` owners hold in at most
+    ``max_repositories`` repositories, n_copied the others: what an owner puts everywhere is a
+    template, like what many owners share. added lists the spans of random-looking strings among the first, null without any.
     ``found`` has ``key``, owner, repository and values, as :func:`scan_text` makes them.
     """
     held = found.select(key, "owner", "repository", F.inline("values"))
+    specific = (F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories)
     # Saved, so that both sides of the join are dealt anew and a value in very many texts can be split.
-    owners = save_step(value_ownership(held).select("value", (F.col("owners") <= max_owners).alias("owned")), "secret-owners")
+    owners = save_step(value_ownership(held).select("value", specific.alias("owned")), "secret-owners")
     return held.select(key, "span", "value").distinct().join(owners, "value").groupBy(key).agg(
         F.size(F.collect_set(F.when(F.col("owned"), F.col("value")))).cast("long").alias("n_owned"),
         F.size(F.collect_set(F.when(~F.col("owned"), F.col("value")))).cast("long").alias("n_copied"),
@@ -199,9 +201,12 @@ def mask_secrets(docs: DataFrame, owner: str, repository: list[str], max_owners:
     """``docs`` with every secret that :func:`find_secrets` reports replaced, and n_chars to match."""
     judged = judged_values(_scanned(docs, owner, repository), "text_key", max_owners)
     added = judged.where("added is not null").select("text_key", "added")
-    keyed = docs.withColumn("text_key", F.md5(F.coalesce("text", F.lit(""))))
-    masked = keyed.join(added, "text_key", "left").withColumn("text", without_secrets("text", "added"))
-    return masked.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    # Under other names, the columns of docs cannot meet those made here.
+    own = {c: f"own_{c}" for c in docs.columns}
+    keyed = docs.select(*[F.col(f"`{c}`").alias(name) for c, name in own.items()]).withColumn("text_key", F.md5(F.coalesce("own_text", F.lit(""))))
+    masked = keyed.join(added, "text_key", "left").withColumn("own_text", without_secrets("own_text", "added"))
+    masked = masked.withColumn("own_n_chars", F.length("own_text").cast("long"))
+    return masked.select(*[F.col(f"`{name}`").alias(c) for c, name in own.items()])
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

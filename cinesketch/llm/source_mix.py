@@ -24,6 +24,7 @@ from cinesketch.sources.storage import save_step
 #: A source's tokens are summed in so many parts before its budget is cut inside one of them.
 PARTS = 4096
 _PLACES = 2**62
+MAX_REPEATS, BLOCK_TOKENS = 1.5, 10_000_000
 
 
 def token_count(text: str) -> Column:
@@ -118,17 +119,8 @@ def mixing_plan(sized: DataFrame, max_repeats: float, max_entropy: float | None
     )
 
 
-def mix_sources(
-    docs: DataFrame, source: str = "source", max_repeats: float = 1.5, max_entropy: float | None = None,
-    block_tokens: int = 10_000_000,
-) -> DataFrame:
-    """``docs`` (doc_id, text) in the target mix, a row for each copy, with a ``mix`` column.
-
-    ``mix`` has the source's weight, the copy's number from 1, its block and its place inside
-    the block. A block holds about ``block_tokens`` tokens. Every row is used at least once,
-    rows without text too. A null source is a source like any other; rows that share a
-    doc_id share their places. An existing ``mix`` column is replaced.
-    """
+def _dealt(docs: DataFrame, source: str, max_repeats: float, max_entropy: float | None, block_tokens: int) -> DataFrame:
+    """A row for each copy in the mix: the columns of ``docs`` with own_ before their names, and mix."""
     sized = save_step(
         docs.select(F.col(source).cast("string").alias("source"), "doc_id", token_count("text").alias("tokens")),
         "mix-sizes",
@@ -136,14 +128,14 @@ def mix_sources(
     plan = mixing_plan(sized, max_repeats, max_entropy)
     volume = sized.agg(F.sum("tokens")).first()[0] or 0
     blocks = max(1, round(volume * max_repeats / block_tokens))
-    copies = F.col("_plan.passes") + (
-        _place(F.col("doc_id"), F.col("_plan.passes") + 1) <= F.col("_plan.last_place")
-    ).cast("long")
-    dealt = docs.join(plan, F.col(source).cast("string").eqNullSafe(F.col("_plan.of"))).withColumn(
+    doc_id = F.col("own_doc_id")
+    copies = F.col("_plan.passes") + (_place(doc_id, F.col("_plan.passes") + 1) <= F.col("_plan.last_place")).cast("long")
+    named = docs.select(*[F.col(f"`{c}`").alias(f"own_{c}") for c in docs.columns])
+    dealt = named.join(plan, F.col(f"own_{source}").cast("string").eqNullSafe(F.col("_plan.of"))).withColumn(
         "_copy", F.explode(F.sequence(F.lit(1), copies))
     )
     reach = F.when(F.col("_copy") > F.col("_plan.passes"), F.col("_plan.last_place") + 1).otherwise(F.lit(_PLACES))
-    spot = _place(F.col("doc_id"), F.col("_copy")) / reach * blocks
+    spot = _place(doc_id, F.col("_copy")) / reach * blocks
     mix = F.struct(
         F.col("_plan.weight").alias("weight"), F.col("_copy").alias("copy"),
         F.least(F.floor(spot), F.lit(blocks - 1)).alias("block"), (spot - F.floor(spot)).alias("place"),
@@ -151,6 +143,25 @@ def mix_sources(
     return dealt.withColumn("mix", mix).drop("_plan", "_copy")
 
 
+def _as_named(columns: list[str]) -> list[Column]:
+    return [F.col(f"`own_{c}`").alias(c) for c in columns]
+
+
+def mix_sources(
+    docs: DataFrame, source: str = "source", max_repeats: float = MAX_REPEATS, max_entropy: float | None = None,
+    block_tokens: int = BLOCK_TOKENS,
+) -> DataFrame:
+    """``docs`` (doc_id, text) in the target mix, a row for each copy, with a ``mix`` column.
+
+    ``mix`` has the source's weight, the copy's number from 1, its block and its place inside
+    the block. A block holds about ``block_tokens`` tokens. Every row is used at least once,
+    rows without text too. A null source is a source like any other; rows that share a
+    doc_id share their places. An existing ``mix`` column is replaced.
+    """
+    dealt = _dealt(docs, source, max_repeats, max_entropy, block_tokens)
+    return dealt.select(*_as_named([c for c in docs.columns if c != "mix"]), "mix")
+
+
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every copy of every document stands in the tempered mix of sources."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
@@ -159,5 +170,6 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The texts of the mix themselves, block by block and shuffled inside each block."""
-    mixed = mix_sources(docs)
-    return mixed.repartitionByRange("mix.block", "mix.place").sortWithinPartitions("mix.block", "mix.place").select(docs.columns)
+    mixed = _dealt(docs, "source", MAX_REPEATS, None, BLOCK_TOKENS)
+    shuffled = mixed.repartitionByRange("mix.block", "mix.place").sortWithinPartitions("mix.block", "mix.place")
+    return shuffled.select(*_as_named(docs.columns))

@@ -24,6 +24,8 @@ SYMBOLS = "#*$%&|<>"
 SEPARATORS = " \t\n\v\f\r"
 WINDOW = 5
 LINE_FEATURES = 7
+#: Lines that are trained on as one chain.
+CHAIN_LINES = 50
 #: Score for content before the first line, so that a doubtful short text counts as content.
 CAUTION = 2.0
 
@@ -103,22 +105,29 @@ def content_share(text: str | None, model: LineModel) -> float:
     return float(sizes[label_lines(features, model)].sum() / sizes.sum()) if len(sizes) else 0.0
 
 
-def train_line_model(texts: list[np.ndarray], good: np.ndarray, rounds: int = 300, penalty: float = 0.001) -> LineModel:
+def train_line_model(
+    texts: list[np.ndarray], good: np.ndarray, rounds: int = 300, penalty: float = 0.001, chain: int = CHAIN_LINES,
+) -> LineModel:
     """Fit the field by gradient steps on its conditional likelihood.
 
     ``texts`` holds the line features of each document, ``good`` whether its lines are
-    content. Without documents of both kinds every line counts as content.
+    content. Without documents of both kinds every line counts as content. All lines count;
+    those of a long document are cut into chains of ``chain`` lines, so one such document does
+    not make all others as long.
     """
-    kept = [(x, y) for x, y in zip(texts, good, strict=True) if len(x)]
-    if len({bool(y) for _, y in kept}) < 2:
+    documents = [(x, y) for x, y in zip(texts, good, strict=True) if len(x)]
+    if len({bool(y) for _, y in documents}) < 2:
         return LineModel()
+    share = float(np.mean([float(y) for _, y in documents]))
+    each = np.array([1 / len(x) for x, _ in documents for _ in range(0, len(x), chain)]) / len(documents)
+    kept = [(x[at : at + chain], y) for x, y in documents for at in range(0, len(x), chain)]
     longest = max(len(x) for x, _ in kept)
     x = np.zeros((len(kept), longest, LINE_FEATURES))
     there = np.zeros((len(kept), longest), bool)
     for i, (rows, _) in enumerate(kept):
         x[i, : len(rows)], there[i, : len(rows)] = rows, True
     y = np.array([float(label) for _, label in kept])
-    weight = np.where(y == 1, 0.5 / y.mean(), 0.5 / (1 - y.mean())) / there.sum(axis=1) / len(kept)
+    weight = np.where(y == 1, 0.5 / share, 0.5 / (1 - share)) * each
     theta, slope, scale = np.zeros(LINE_FEATURES + 1), 0.0, 0.0
     for step in range(1, rounds + 1):
         content, agree = _marginals(x @ theta[:-1], there, theta[-1])
@@ -149,15 +158,15 @@ def _marginals(scores: np.ndarray, there: np.ndarray, agreement: float) -> tuple
     return np.exp(both[..., 1] - total), np.exp(np.minimum(0.0, same - total[:, 1:]))
 
 
-def fit_line_model(docs: DataFrame, labels: DataFrame, sample: int = 500, lines: int = 50) -> LineModel:
-    """Train on up to ``sample`` labelled documents of each quality, ``lines`` lines of each at most.
+def fit_line_model(docs: DataFrame, labels: DataFrame, sample: int = 500) -> LineModel:
+    """Train on all lines of up to ``sample`` labelled documents of each quality.
 
     ``labels`` has doc_id and quality (1 good, 0 poor). The sample is the same in every run.
     """
 
     @F.pandas_udf("array<double>")
     def features(texts: pd.Series) -> pd.Series:
-        return pd.Series([line_features(t)[0][:lines].ravel() for t in texts])
+        return pd.Series([line_features(t)[0].ravel() for t in texts])
 
     known = labels.where("quality in (0, 1)").select("doc_id", "quality").distinct()
     chosen = [
@@ -175,7 +184,8 @@ def text_verdict(text, model: LineModel, min_content: float = 0.5, min_words: in
 
     A text is kept if it has ``min_words`` words, at most ``max_repeated`` of them in
     repeated five-word windows, and at least ``min_content`` of them in content lines.
-    A null text counts as empty and is not kept.
+    A null text counts as empty and is not kept. Repeated rows are each judged, and an empty
+    table gives no rows.
     """
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
