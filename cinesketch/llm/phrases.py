@@ -113,20 +113,22 @@ def phrase_counts(documents: DataFrame, least: int, bucket_chars: int = BUCKET_C
             for some in np.split(order, np.flatnonzero(np.diff(to[order])) + 1):
                 used, local = np.unique(runs[:, some], return_inverse=True)
                 local = local.reshape(LONGEST, -1) - int(used[0] < 0)
+                narrow = np.int16 if len(used) < 2**15 else np.int32
                 found.append((
-                    lang, to[some[0]], b" ".join(words[used[used >= 0]]), local.astype(np.int32).tobytes(), counts[some].astype(np.int32).tobytes(),
+                    lang, to[some[0]], b" ".join(words[used[used >= 0]]), local.astype(narrow).tobytes(), counts[some].astype(np.int32).tobytes(),
                 ))
             yield pd.DataFrame(found, columns=["lang", "bucket", "words", "runs", "counts"])
 
     def flow(key: tuple, sent: pd.DataFrame) -> pd.DataFrame:
         parts = [w.split(b" ") for w in sent["words"]]
         codes, words = pd.factorize(np.array([w for part in parts for w in part], object))
-        starts = np.cumsum([0, *map(len, parts)])
+        starts, codes = np.cumsum([0, *map(len, parts)]), codes.astype(np.int32)
+        counts = [np.frombuffer(c, np.int32) for c in sent["counts"]]
         runs = np.concatenate([
-            np.append(codes[a:b], -1)[np.frombuffer(r, np.int32).reshape(LONGEST, -1)]
-            for a, b, r in zip(starts, starts[1:], sent["runs"])
+            np.append(codes[a:b], np.int32(-1))[np.frombuffer(r, f"i{len(r) // (LONGEST * len(c))}").reshape(LONGEST, -1)]
+            for a, b, r, c in zip(starts, starts[1:], sent["runs"], counts)
         ], axis=1)
-        runs, counts = _summed(runs, np.concatenate([np.frombuffer(c, np.int32) for c in sent["counts"]]).astype(np.int64))
+        runs, counts = _summed(runs, np.concatenate(counts).astype(np.int64))
         partial = np.isin(_first_pairs(words, runs), hot)
         text = np.array([w.decode("utf-8", "surrogatepass") for w in words], object)
         new = np.append(True, np.zeros(len(counts) - 1, bool))
