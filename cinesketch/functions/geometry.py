@@ -17,16 +17,6 @@ def squared_distance(coords: Sequence[Column], centre: Sequence[float | Column])
     return total
 
 
-def euclidean_distance(coords: Sequence[Column], centre: Sequence[float | Column]) -> Column:
-    return F.sqrt(squared_distance(coords, centre))
-
-
-def array_euclidean_distance(a: Column, b: Column) -> Column:
-    """L2 distance between two equal-length double arrays."""
-    diffs = F.zip_with(a, b, lambda x, y: (x - y) * (x - y))
-    return F.sqrt(F.aggregate(diffs, F.lit(0.0), lambda acc, v: acc + v))
-
-
 def centre_distances(coords: Sequence[Column], centres: Sequence[Sequence[float]]) -> Column:
     """Array of squared distances from a point to each centre, in centre order.
 

@@ -6,7 +6,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from cinesketch.operators.word_vectors import train_word_vectors
 from cinesketch.plans import clustering, features
