@@ -7,7 +7,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from cinesketch.operators import clean, joins, profile, tags, validate
+from cinesketch.operators import clean, films, joins, profile, tags, validate
 from cinesketch.operators import aggregates as agg
 from cinesketch.sources import storage, tables
 
@@ -25,6 +25,14 @@ SELECT user_id, movie_id, ts AS valid_from, lead(ts) OVER (PARTITION BY user_id,
 FROM ({VALID_RATINGS_SQL}) GROUP BY user_id, movie_id, ts
 """
 
+WEEKLY_CHARTS_SQL = f"""
+SELECT week_start, CAST(row_number() OVER w AS INTEGER) AS rank, movie_id, raters
+FROM (
+  SELECT CAST(date_trunc('week', ts) AS DATE) AS week_start, movie_id, count(DISTINCT user_id) AS raters
+  FROM ({VALID_RATINGS_SQL}) GROUP BY 1, 2
+) WINDOW w AS (PARTITION BY week_start ORDER BY raters DESC, movie_id) QUALIFY rank <= 10
+"""
+
 REJECTED_RATINGS_SQL = """
 SELECT * FROM (
   SELECT r.user_id, r.movie_id, r.rating, r.ts,
@@ -306,3 +314,39 @@ def user_tag_genome_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 MOVIES_CSV_ROUNDTRIP_SQL = """
 SELECT movie_id, title, genres FROM movies
 """
+
+MERGED_CATALOGUE_SQL = rf"""
+WITH spaced AS (
+  SELECT movie_id, year, trim(regexp_replace(lower(clean_title), '[\t-\r\x{{85}}\p{{Z}}]+', ' ', 'g')) AS name FROM ({CLEAN_MOVIES_SQL})
+),
+plain AS (SELECT movie_id, year, regexp_replace(name, '^(.*), (the|a|an)$', '\2 \1') AS name FROM spaced),
+films AS (
+  SELECT min(movie_id) AS film_id, list(movie_id ORDER BY movie_id) AS movie_ids FROM plain
+  GROUP BY CASE WHEN year IS NOT NULL AND name <> '' THEN year || ' ' || name ELSE 'id ' || movie_id END
+),
+rated AS (
+  SELECT DISTINCT f.film_id, r.user_id, r.rating, r.ts
+  FROM ({VALID_RATINGS_SQL}) r JOIN (SELECT film_id, unnest(movie_ids) AS movie_id FROM films) f USING (movie_id)
+)
+SELECT f.film_id, any_value(f.movie_ids) AS movie_ids, any_value(m.title) AS title, count(r.user_id) AS rating_count,
+       count(DISTINCT r.user_id) AS user_count, avg(r.rating) AS rating_avg
+FROM films f JOIN movies m ON m.movie_id = f.film_id LEFT JOIN rated r ON r.film_id = f.film_id GROUP BY f.film_id
+"""
+
+
+def merged_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per film with all its catalogue ids and the figures of its ratings.
+
+    The map from title ids to film ids, and the valid ratings and user tags under film ids, are
+    published together as the tables ``films``, ``ratings`` and ``tags`` of one run folder.
+    """
+    base = storage.job_dir(spark, "merged_catalogue", data_dir)
+    run = storage.fresh_dir(base)
+    movies = tables.movies(spark, data_dir)
+    storage.write_table(films.film_ids(movies), f"{run}/films")
+    film_of = spark.read.schema("movie_id long, film_id long").parquet(f"{run}/films")
+    valid = validate.valid_rows(_classified(spark, data_dir))
+    storage.write_table(films.under_film_ids(valid, film_of).distinct(), f"{run}/ratings")
+    storage.write_table(films.under_film_ids(tables.user_tags(spark, data_dir), film_of), f"{run}/tags")
+    storage.publish(spark, base, time.time_ns(), [run])
+    return films.film_summary(movies, film_of, spark.read.parquet(f"{run}/ratings"))

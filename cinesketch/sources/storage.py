@@ -99,14 +99,25 @@ def publish(spark: SparkSession, base: str, number: int, folders: list[str]) ->
     named.coalesce(1).write.mode("append").parquet(f"{base}/published")
 
 
-def published(spark: SparkSession, base: str) -> list[str]:
-    """The folders that :func:`publish` named last; none if nothing was published yet."""
+def _publications(spark: SparkSession, base: str) -> DataFrame | None:
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{base}/published")
     if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return None
+    return spark.read.schema("number long, folder string").parquet(f"{base}/published")
+
+
+def published_number(spark: SparkSession, base: str) -> int | None:
+    """The highest number that :func:`publish` was given; none if nothing was published yet."""
+    named = _publications(spark, base)
+    return None if named is None else named.agg(F.max("number")).first()[0]
+
+
+def published(spark: SparkSession, base: str) -> list[str]:
+    """The folders that :func:`publish` named last; none if nothing was published yet."""
+    last = published_number(spark, base)
+    if last is None:
         return []
-    named = spark.read.schema("number long, folder string").parquet(f"{base}/published")
-    last = named.agg(F.max("number")).first()[0]
-    return sorted({r["folder"] for r in named.where(F.col("number") == last).collect()}) if last is not None else []
+    return sorted({r["folder"] for r in _publications(spark, base).where(F.col("number") == last).collect()})
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:

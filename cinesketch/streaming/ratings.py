@@ -15,10 +15,15 @@ replacement or per-batch partition replacement in ``foreachBatch``.
   user, so batch order, repeats and late rows cannot change it.
 * history: the periods in which each user held a rating of a title; a late rating ends the
   period before it and starts its own.
+* weekly charts: the titles that most users rated in each week. Streaming de-duplication lets
+  each user of a title and week through once; a batch adds to the counts of the weeks it holds.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,6 +46,24 @@ HISTORY = T.StructType([
     T.StructField("valid_to", T.TimestampNTZType()),
     T.StructField("rating", T.DoubleType()),
 ])
+CHARTS = T.StructType([
+    T.StructField("week_start", T.DateType()),
+    T.StructField("rank", T.IntegerType()),
+    T.StructField("movie_id", T.LongType()),
+    T.StructField("raters", T.LongType()),
+])
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started here keep their state on disk, unless the session names a store: it grows with the stream."""
+    chosen = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, chosen or ROCKSDB)
+    try:
+        yield
+    finally:
+        if chosen is None:
+            spark.conf.unset(STATE_STORE)
 
 
 def rating_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -83,20 +106,16 @@ def ingest_ratings(
     )
     rejected = stream.where(F.col("reason").isNotNull())
     queries = []
-    # The state of de-duplication grows with the stream, so it is kept on disk unless the session names a store.
-    chosen = spark.conf.get(STATE_STORE, None)
-    spark.conf.set(STATE_STORE, chosen or ROCKSDB)
-    for name, frame in (("valid", valid), ("rejected", rejected)):
-        writer = (
-            frame.writeStream.format("parquet")
-            .option("path", f"{out_dir}/{name}")
-            .option("checkpointLocation", f"{out_dir}/_checkpoints/{name}")
-            .outputMode("append")
-        )
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-        queries.append(writer.start())
-    if chosen is None:
-        spark.conf.unset(STATE_STORE)
+    with _state_on_disk(spark):
+        for name, frame in (("valid", valid), ("rejected", rejected)):
+            writer = (
+                frame.writeStream.format("parquet")
+                .option("path", f"{out_dir}/{name}")
+                .option("checkpointLocation", f"{out_dir}/_checkpoints/{name}")
+                .outputMode("append")
+            )
+            writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+            queries.append(writer.start())
     for q in queries:
         _run(q, available_now)
     return out_dir
@@ -216,3 +235,41 @@ def history_stream(
 def current_history(spark: SparkSession, out_dir: str) -> DataFrame:
     """The rating history over all batches so far."""
     return read_current(spark, f"{out_dir}/history", HISTORY)
+
+
+def weekly_charts(counts: DataFrame) -> DataFrame:
+    """(week_start, rank, movie_id, raters): all titles of each week ranked by the sum of ``raters``, ties to the smaller id."""
+    order = Window.partitionBy("week_start").orderBy(F.desc("raters"), "movie_id")
+    total = counts.groupBy("week_start", "movie_id").agg(F.sum("raters").alias("raters"))
+    return total.select("week_start", F.row_number().over(order).cast("int").alias("rank"), "movie_id", "raters")
+
+
+def chart_stream(
+    spark: SparkSession, source_dir: str, movies: DataFrame, job: str = "rating_stream_weekly_charts",
+    files_per_batch: int = 1, available_now: bool = True,
+) -> str:
+    """Keep the ranks of all titles rated in each week current in the job folder's ``charts`` table; returns the folder.
+
+    Weeks start on Monday. Only valid ratings count, and each user once per title and week,
+    however late a rating arrives.
+    """
+    out_dir = storage.job_dir(spark, job, source_dir)
+    valid = _classified(rating_stream(spark, source_dir, files_per_batch), movies).where("reason is null")
+    raters = valid.select(F.date_trunc("week", "ts").cast("date").alias("week_start"), "movie_id", "user_id").dropDuplicates()
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        done = storage.published_number(spark, f"{out_dir}/charts")
+        if done is not None and done >= batch_id:
+            # Repeated after a stop: its raters are counted, only the de-duplication has yet to see them.
+            batch.write.format("noop").mode("overwrite").save()
+            return
+        new = batch.groupBy("week_start", "movie_id").agg(F.count(F.lit(1)).alias("raters")).withColumn("rank", F.lit(None).cast("int"))
+        merge_batch(new, batch_id, f"{out_dir}/charts", ["week_start"], weekly_charts)
+
+    with _state_on_disk(spark):
+        return _merged_stream(raters, out_dir, "charts", update, available_now)
+
+
+def current_charts(spark: SparkSession, out_dir: str, limit: int = 10) -> DataFrame:
+    """The first ``limit`` titles of every week over all batches so far."""
+    return read_current(spark, f"{out_dir}/charts", CHARTS).where(F.col("rank") <= limit)

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from cinesketch.plans import catalogue, clustering, features, recommend, similarity
+from cinesketch.plans import catalogue, clustering, features, recommend, similarity, tastes
 from cinesketch.sources import tables
 from conftest import duck, duck_rows, rows_of
 
@@ -45,6 +45,9 @@ CASES = [
     (similarity.similarity_histogram, similarity.SIMILARITY_HISTOGRAM_SQL),
     (features.token_corpus, features.TOKEN_CORPUS_SQL),
     (catalogue.movies_csv_roundtrip, catalogue.MOVIES_CSV_ROUNDTRIP_SQL),
+    (catalogue.merged_catalogue, catalogue.MERGED_CATALOGUE_SQL),
+    (tastes.also_liked_titles, tastes.ALSO_LIKED_TITLES_SQL),
+    (tastes.tag_verdicts, tastes.TAG_VERDICTS_SQL),
 ]
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from cinesketch.operators import minhash
@@ -12,7 +13,7 @@ from cinesketch.plans import catalogue
 from cinesketch.sources import storage, tables
 from cinesketch.streaming import current
 from cinesketch.streaming import ratings as rs
-from conftest import rows_of
+from conftest import duck, duck_rows, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -74,6 +75,25 @@ def test_history_puts_late_ratings_in_their_place(spark, tmp_path):
         assert year == expected[k] and len(got) == len(year)
 
 
+def test_weekly_charts_count_each_user_once_even_after_a_stop(spark, sf_small, arrivals, monkeypatch):
+    _, src = arrivals
+    movies = tables.movies(spark, sf_small)
+    merge = rs.merge_batch
+
+    def stop_after_publishing(batch, batch_id, *rest):
+        merge(batch, batch_id, *rest)
+        if batch_id == 1:
+            raise RuntimeError("stopped")
+
+    monkeypatch.setattr(rs, "merge_batch", stop_after_publishing)
+    with pytest.raises(StreamingQueryException):
+        rs.chart_stream(spark, src, movies, "test_charts")
+    monkeypatch.undo()
+    out = rs.chart_stream(spark, src, movies, "test_charts")  # repeats the second batch
+    got = rows_of(rs.current_charts(spark, out))
+    assert got == duck_rows(duck(sf_small), catalogue.WEEKLY_CHARTS_SQL) and got
+
+
 def test_a_batch_that_is_repeated_changes_nothing(spark, tmp_path):
     def most(rows):
         return rows.groupBy("id").agg(F.max("n").alias("n"))
