@@ -5,13 +5,16 @@ ends the text. For each bit, several contexts (the last one, two and three bytes
 and all of it so far) are hashed to counts of zeros and ones seen there in the training texts.
 All but the first also hold the kind of text, such as its language, as the words before tell it.
 Their log-odds are mixed with weights that a gate picks by how much the two longest contexts saw.
-The weights are learned online, step by step over sampled words whose own occurrence is taken
-out of the counts, and a last table corrects the mixed probability where it proved wrong.
-
-Contexts end at word limits, so a distinct word has one probability per kind of text.
-The corpus is therefore reduced to distinct words first; the counts cover all training texts,
-and texts are scored by joining their words back. The most frequent words travel as a small
-table of fixed size, so no frequent word is a join key.
+The weights are learned online, step by step over words whose own occurrence is taken out of
+the counts, and a last table corrects the mixed probability where it proved wrong.
+
+Contexts end at word limits, so a distinct word has one probability per kind of text, and the
+corpus is reduced to distinct words first. Nothing about them is capped. The last bytes can take
+few values, whatever the corpus, and their counts travel as one table. Whole word beginnings grow
+with the corpus: words are cut into alphabetical ranges, each of which counts its own beginnings,
+and only those that reach over the border of a range are added up between them. Every range
+learns weights over all its words, and the ranges' weights are averaged. Texts are scored by
+joining their words back; the most frequent ones travel as a small table, so none is a join key.
 """
 
 from __future__ import annotations
@@ -19,31 +22,32 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 from itertools import pairwise
+from os.path import commonprefix
 
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinesketch.llm.text import folded_words, word_hashes
 from cinesketch.sources.storage import save_step
 
-#: Cells per context as powers of two: one, two and three bytes, and the word so far.
-CONTEXT_BITS = (17, 19, 20, 22)
-CONTEXTS = len(CONTEXT_BITS)
-CELLS = sum(1 << b for b in CONTEXT_BITS)
+#: Cells for the contexts of one, two and three bytes, as powers of two.
+LETTER_BITS = (17, 19, 20)
+CONTEXTS = len(LETTER_BITS) + 1
+CELLS = sum(1 << b for b in LETTER_BITS)
+#: Bytes of distinct words in one alphabetical range.
+RANGE_BYTES = 600_000
 #: Counts travel in blocks of so many table cells.
 _BLOCK = 1 << 15
 _MIX, _BASE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0x100000001B3)
 _GATES = 12 * 4
 _BINS = 24
-#: Distinct words that travel as a table, and words sampled to learn the mixing weights.
-FREQUENT_WORDS, SAMPLED_WORDS = 100_000, 20_000
-#: Kinds of text told apart, and the frequent words that tell them.
-KINDS, CUE_WORDS = 4, 20_000
+_FIRST_WEIGHTS = np.array([0.0, 0.1, 0.2, 0.7])
+#: Distinct words that travel as a table, and the frequent words that tell kinds of text apart.
+FREQUENT_WORDS, CUE_WORDS = 100_000, 20_000
 
 
 @dataclass(frozen=True)
@@ -56,6 +60,10 @@ class KindCues:
     keys: np.ndarray
     evidence: np.ndarray
 
+    @property
+    def kinds(self) -> int:
+        return self.evidence.shape[1]
+
     def before(self, hashes: np.ndarray) -> np.ndarray:
         """The likeliest kind before each word of a text, from the words ahead of it; 0 without evidence."""
         if not len(self.keys):
@@ -71,47 +79,57 @@ class KindCues:
         return kinds
 
 
-def coded_bits(words: list[bytes], kinds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each of 8 bit places: a table cell for every context and byte, and the bits."""
+def word_starts(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All bytes of ``words`` with closing spaces, each one's place and a hash of the word before it, and word sizes."""
     data = np.frombuffer(b"".join(w + b" " for w in words), np.uint8)
     sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
     starts = np.repeat(np.cumsum(sizes) - sizes, sizes)
     place = np.arange(len(data)) - starts
     powers = np.cumprod(np.concatenate([[np.uint64(1)], np.full(int(sizes.max()), _BASE, np.uint64)]))
     sums = np.concatenate([[np.uint64(0)], np.cumsum((data + np.uint64(1)) * powers[place])])
+    return data, place, (sums[:-1] - sums[starts]) ^ place.astype(np.uint64) << np.uint64(56), sizes
+
+
+def coded_bits(words: list[bytes], kinds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each of 8 bit places: a table cell for every short context, a key for the word so far, and the bits."""
+    data, place, start, sizes = word_starts(words)
     last = [np.where(place >= k, np.roll(data, k), 0).astype(np.uint64) for k in (1, 2, 3)]
-    contexts = [last[0], last[0] | last[1] << np.uint64(8), last[0] | last[1] << np.uint64(8) | last[2] << np.uint64(16)]
-    contexts.append((sums[:-1] - sums[starts]) ^ place.astype(np.uint64) << np.uint64(56))
+    contexts = [last[0], last[0] | last[1] << np.uint64(8), last[0] | last[1] << np.uint64(8) | last[2] << np.uint64(16), start]
     kind = np.repeat(kinds.astype(np.uint64), sizes) * _BASE << np.uint64(20)
     contexts[1:] = [c ^ kind for c in contexts[1:]]
     keys = np.stack([(c * np.uint64(CONTEXTS) + np.uint64(k) + np.uint64(1)) * _MIX for k, c in enumerate(contexts)])
     keys ^= keys >> np.uint64(29)
-    shifts = np.array([[64 - b] for b in CONTEXT_BITS], np.uint64)
-    firsts = np.cumsum([0, *(1 << b for b in CONTEXT_BITS[:-1])])[:, None]
+    shifts = np.array([[64 - b] for b in LETTER_BITS], np.uint64)
+    firsts = np.cumsum([0, *(1 << b for b in LETTER_BITS[:-1])])[:, None]
     seen = np.ones(len(data), np.uint64)
     for k in range(8):
         bits = (data >> np.uint8(7 - k)) & np.uint8(1)
-        yield (((keys + seen) * _MIX) >> shifts).astype(np.int64) + firsts, bits
+        mixed = (keys + seen) * _MIX
+        yield (mixed[:-1] >> shifts).astype(np.int64) + firsts, mixed[-1], bits
         seen = seen * np.uint64(2) + bits
 
 
-def count_bits(words: list[bytes], kinds: np.ndarray, times: np.ndarray, table: np.ndarray) -> None:
-    """Add the bits of ``words`` in texts of ``kinds``, each occurring ``times``, to ``table`` (cell, bit).
-
-    The longest context would know a word seen once from itself alone and skips it.
-    """
-    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
-    repeat = np.repeat(times.astype(float), sizes)
-    again = np.where(repeat > 1, repeat, 0)
+def count_letters(words: list[bytes], kinds: np.ndarray, times: np.ndarray, table: np.ndarray) -> None:
+    """Add the bits of ``words`` in texts of ``kinds``, each occurring ``times``, to the short contexts' ``table`` (cell, bit)."""
+    repeat = np.repeat(times.astype(float), np.fromiter(map(len, words), np.int64, len(words)) + 1)
     first = 0
-    every = [(cells * 2 + bits) for cells, bits in coded_bits(words, kinds)]
-    for context, size in enumerate(2 << b for b in CONTEXT_BITS):
+    every = [(cells * 2 + bits) for cells, _, bits in coded_bits(words, kinds)]
+    for context, size in enumerate(2 << b for b in LETTER_BITS):
         places = np.concatenate([e[context] for e in every]) - first
-        amounts = np.tile(again if context == CONTEXTS - 1 else repeat, 8)
-        table.reshape(-1)[first : first + size] += np.bincount(places, amounts, size)
+        table.reshape(-1)[first : first + size] += np.bincount(places, np.tile(repeat, 8), size)
         first += size
 
 
+def count_starts(keys: np.ndarray, bits: np.ndarray, repeat: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys, their counts of zeros and ones, and where each key of ``keys`` went.
+
+    A word seen once would be known from itself alone and adds nothing.
+    """
+    found, at = np.unique(keys, return_inverse=True)
+    amounts = np.where(repeat > 1, repeat, 0)
+    return found, np.stack([np.bincount(at, amounts * (bits == b), len(found)) for b in (0, 1)], axis=1), at
+
+
 def gate_of(counts: np.ndarray) -> np.ndarray:
     """Which weights apply, from the total counts of the third and the longest context."""
     third, longest = np.log2(1 + counts)
@@ -120,28 +138,54 @@ def gate_of(counts: np.ndarray) -> np.ndarray:
 
 def log_odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Evidence for a one; none without counts."""
-    return np.log((ones + 0.02) / (zeros + 0.02))
+    return np.log((ones + 0.4) / (zeros + 0.4))
 
 
 def _chance(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -20, 20)))
 
 
-@dataclass
-class BitModel:
-    """Log-odds and rounded total counts by cell, mixing weights by gate, corrected chances by gate and bin."""
+@dataclass(frozen=True)
+class Counts:
+    """Counts by cell of the short contexts, and those of word beginnings that several ranges share, by sorted key."""
+
+    letters: np.ndarray
+    keys: np.ndarray
+    shared: np.ndarray
+
+    def inputs(self, words: list[bytes], kinds: np.ndarray, times: np.ndarray, leave_out: bool = False) -> Iterator[tuple]:
+        """For each of 8 bit places: evidence (context, byte), gates and bits of all words of one range.
+
+        With ``leave_out``, a word does not see one occurrence of its own.
+        """
+        repeat = np.repeat(times.astype(float), np.fromiter(map(len, words), np.int64, len(words)) + 1)
+        for cells, keys, bits in coded_bits(words, kinds):
+            found, starts, at = count_starts(keys, bits, repeat)
+            if len(self.keys):
+                place = np.minimum(np.searchsorted(self.keys, found), len(self.keys) - 1)
+                hit = self.keys[place] == found
+                starts[hit] = self.shared[place[hit]]
+            counts = np.concatenate([self.letters[cells].astype(float), starts[at][None]])
+            if leave_out:
+                every = np.arange(len(bits))
+                counts[:-1, every, bits] -= 1
+                counts[-1, every, bits] -= repeat > 1
+                np.maximum(counts, 0, out=counts)
+            yield log_odds(counts[..., 0], counts[..., 1]).astype(np.float32), gate_of(counts[-2:].sum(axis=2)), bits
+
+
+@dataclass(frozen=True)
+class Mixing:
+    """Weights by gate and context, and corrected chances by gate and bin."""
 
-    evidence: np.ndarray
-    totals: np.ndarray
     weights: np.ndarray
     corrected: np.ndarray
 
-    def word_scores(self, words: list[bytes], kinds: np.ndarray) -> np.ndarray:
-        """log10 probability of each word with its closing space, in a text of the given kind."""
+    def word_scores(self, counts: Counts, words: list[bytes], kinds: np.ndarray, times: np.ndarray) -> np.ndarray:
+        """log10 probability of each word of a range with its closing space, in a text of the given kind."""
         total = 0.0
-        for cells, bits in coded_bits(words, kinds):
-            gates = gate_of(self.totals[cells[-2:]].astype(float))
-            mixed = np.einsum("ij,ji->j", self.evidence[cells].astype(float), self.weights[gates])
+        for inputs, gates, bits in counts.inputs(words, kinds, times):
+            mixed = np.einsum("ij,ji->j", inputs, self.weights[gates])
             one = 0.5 * (_chance(mixed) + self.corrected[gates, _bin(mixed)])
             total = total + np.log10(np.where(bits == 1, one, 1 - one))
         sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
@@ -152,28 +196,43 @@ def _bin(mixed: np.ndarray) -> np.ndarray:
     return np.clip((mixed + 12) * (_BINS / 24), 0, _BINS - 1).astype(np.int64)
 
 
-def learn_mixing(table: np.ndarray, words: list[bytes], kinds: np.ndarray, step_words: int = 50, rate: float = 0.002) -> BitModel:
-    """Learn weights and corrections online over ``words``, each left out of its own counts."""
-    weights = np.tile([0.0, 0.1, 0.3, 0.6], (_GATES, 1))
-    weights[16:] = [0.0, 0.0, 0.1, 0.9]
-    middle = (np.arange(_BINS) + 0.5) * (24 / _BINS) - 12
-    right = np.tile(_chance(middle) * 4, (_GATES, 1))
-    tries = np.full((_GATES, _BINS), 4.0)
-    for start in range(0, len(words), step_words):
-        pace = rate / (1 + start / 5000)
-        for cells, bits in coded_bits(words[start : start + step_words], kinds[start : start + step_words]):
-            counts = table[cells].astype(float)
-            own = counts[:, np.arange(len(bits)), bits]
-            counts[:, np.arange(len(bits)), bits] = np.maximum(own - 1, 0)
-            inputs = log_odds(counts[..., 0], counts[..., 1])
-            gates = gate_of(counts[-2:].sum(axis=2))
-            mixed = np.einsum("ij,ji->j", inputs, weights[gates])
-            np.add.at(weights, gates, pace * ((bits - _chance(mixed)) * inputs).T)
-            np.add.at(right, (gates, _bin(mixed)), bits)
-            np.add.at(tries, (gates, _bin(mixed)), 1)
-    evidence = log_odds(table[:, 0], table[:, 1]).astype(np.float16)
-    totals = np.minimum(table.sum(axis=1), 60_000).astype(np.uint16)
-    return BitModel(evidence, totals, weights, np.clip(right / tries, 1e-6, 1 - 1e-6))
+def learn_mixing(
+    counts: Counts, words: list[bytes], kinds: np.ndarray, times: np.ndarray, step: int = 4000, rate: float = 0.05,
+) -> np.ndarray:
+    """Learn online over the words of one range, each left out of its own counts and weighing as often as it occurs.
+
+    Steps are scaled by the gradients so far. Returns, for every gate, how often it was used, its
+    weights times that, and the ones and tries in every bin; such rows can be added up.
+    """
+    weights, gradients = np.tile(_FIRST_WEIGHTS, (_GATES, 1)), np.full((_GATES, CONTEXTS), 1e-9)
+    used, right, tries = np.zeros(_GATES), np.zeros(_GATES * _BINS), np.zeros(_GATES * _BINS)
+    every = list(counts.inputs(words, kinds, times, leave_out=True))
+    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
+    order = np.argsort(np.repeat(word_hashes(words), sizes), kind="stable")
+    repeat = np.repeat(times.astype(float), sizes)
+    for start in range(0, len(order), step):
+        some = order[start : start + step]
+        for inputs, gates, bits in every:
+            x, gate, bit, times_seen = inputs[:, some], gates[some], bits[some], repeat[some]
+            mixed = np.einsum("ij,ji->j", x, weights[gate])
+            error = times_seen * (bit - _chance(mixed))
+            moves = np.stack([np.bincount(gate, error * row, _GATES) for row in x], axis=1)
+            gradients += moves**2
+            weights += rate * moves / np.sqrt(gradients)
+            used += np.bincount(gate, times_seen, _GATES)
+            at = gate * _BINS + _bin(mixed)
+            right += np.bincount(at, times_seen * bit, _GATES * _BINS)
+            tries += np.bincount(at, times_seen, _GATES * _BINS)
+    return np.column_stack([used, weights * used[:, None], right.reshape(_GATES, -1), tries.reshape(_GATES, -1)])
+
+
+def mixing_of(sums: np.ndarray) -> Mixing:
+    """The mean weights and corrected chances from added-up results of :func:`learn_mixing`."""
+    used, weights = sums[:, :1], sums[:, 1 : 1 + CONTEXTS]
+    right, tries = sums[:, 1 + CONTEXTS : -_BINS], sums[:, -_BINS:]
+    middle = _chance((np.arange(_BINS) + 0.5) * (24 / _BINS) - 12)
+    corrected = np.clip((right + 4 * middle) / (tries + 4), 1e-6, 1 - 1e-6)
+    return Mixing(np.where(used > 0, weights / np.maximum(used, 1), _FIRST_WEIGHTS), corrected)
 
 
 def _kind_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -187,20 +246,19 @@ def _kind_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def fit_cues(rows: DataFrame, sample: int = 1000) -> KindCues:
-    """Learn what tells the ``KINDS`` most common kinds apart, from up to ``sample`` texts of each.
+    """Learn what tells the kinds of text apart, from up to ``sample`` texts of each.
 
-    ``rows`` has doc_id, text and kind; rows without kind teach nothing.
+    ``rows`` has doc_id, text and kind, which takes few values, such as languages; rows without
+    kind teach nothing.
     """
-    common = rows.where("kind is not null").groupBy("kind").count().orderBy(F.desc("count"), "kind").limit(KINDS).collect()
+    named = rows.where("kind is not null")
+    common = named.groupBy("kind").count().orderBy(F.desc("count"), "kind").select("kind").toPandas()["kind"].tolist()
     if len(common) < 2:
-        return KindCues(np.empty(0, np.uint64), np.zeros((1, KINDS), np.int64))
-    chosen = [
-        rows.where(F.col("kind") == row["kind"]).select("doc_id", "kind", F.lit(k).alias("number"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-        for k, row in enumerate(common)
-    ]
-    numbers = reduce(DataFrame.union, chosen).distinct()
-    texts = rows.join(numbers, ["doc_id", "kind"]).select("text", F.col("number").alias("kind"))
+        return KindCues(np.empty(0, np.uint64), np.zeros((1, 1), np.int64))
+    order = Window.partitionBy("kind").orderBy(F.xxhash64("doc_id"), "doc_id")
+    chosen = named.select("doc_id", "kind").withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= sample)
+    number = (F.array_position(F.lit(common), F.col("kind")) - 1).cast("int")
+    texts = named.join(chosen.select("doc_id", "kind").distinct(), ["doc_id", "kind"]).select("text", number.alias("kind"))
     per_kind = [F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("n"))), F.lit(0)) for k in range(len(common))]
     top = (
         texts.mapInPandas(_kind_batches, "key long, kind int, n long").groupBy("key")
@@ -219,14 +277,14 @@ def _word_batches(cues: Broadcast):
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            seen, learned = [[Counter() for _ in range(KINDS)] for _ in range(2)]
+            seen, learned = [[Counter() for _ in range(cues.value.kinds)] for _ in range(2)]
             for text, held_out in zip(batch["text"], batch["held_out"], strict=True):
                 words = [*folded_words(text), b""]
                 kinds = cues.value.before(word_hashes(words))
                 starts = [0, *(np.flatnonzero(np.diff(kinds)) + 1).tolist(), len(words)]
                 for start, end in pairwise(starts):
                     (seen if held_out else learned)[kinds[start]].update(words[start:end])
-            for kind in range(KINDS):
+            for kind in range(cues.value.kinds):
                 known = learned[kind]
                 words = [*known, *(seen[kind].keys() - known.keys())]
                 yield pd.DataFrame({
@@ -236,11 +294,11 @@ def _word_batches(cues: Broadcast):
     return run
 
 
-def _bit_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _letter_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     table = np.zeros((CELLS, 2), np.float32)
     for batch in batches:
         if len(batch):
-            count_bits(batch["word"].tolist(), batch["kind"].to_numpy(), batch["n"].to_numpy(), table)
+            count_letters(batch["word"].tolist(), batch["kind"].to_numpy(), batch["n"].to_numpy(), table)
     blocks = table.reshape(-1, _BLOCK * 2)
     used = np.flatnonzero(blocks.any(axis=1))
     yield pd.DataFrame({"block": used, "counts": [blocks[k].tobytes() for k in used]})
@@ -251,23 +309,78 @@ def _summed(block: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"block": block["block"].iloc[:1], "counts": [total.astype(np.float32).tobytes()]})
 
 
-def train_bit_model(words: DataFrame) -> BitModel:
-    """Train on ``words`` (key, word, by_kind): all of them for the counts, a sample for the weights.
-
-    What reaches Spark's driver has a fixed size: the count table and the sample, drawn with
-    chances in proportion to their number.
-    """
-    known = words.select("key", "word", F.posexplode("by_kind").alias("kind", "n")).where("n > 0")
+def letter_table(words: DataFrame) -> np.ndarray:
+    """Counts of the short contexts over all ``words`` (word, by_kind); the table has a fixed size."""
+    known = words.select("word", F.posexplode("by_kind").alias("kind", "n")).where("n > 0")
     tasks = int(min(1000, max(1, known.count() // 1_000_000)))
-    counted = known.select("word", "kind", "n").repartition(tasks).mapInPandas(_bit_batches, "block int, counts binary")
+    counted = known.repartition(tasks).mapInPandas(_letter_batches, "block int, counts binary")
     blocks = counted.groupBy("block").applyInPandas(_summed, "block int, counts binary").toPandas()
     table = np.zeros(CELLS * 2, np.float32).reshape(-1, _BLOCK * 2)
     for block, counts in zip(blocks["block"], blocks["counts"], strict=True):
         table[block] = np.frombuffer(counts, np.float32)
-    race = -F.log((F.pmod(F.xxhash64("key", "kind"), F.lit(1 << 40)) + 1) / float((1 << 40) + 1)) / F.col("n")
-    sample = known.orderBy(race, "key", "kind").limit(SAMPLED_WORDS).select("key", "word", "kind").toPandas()
-    sample = sample.sort_values(["key", "kind"])
-    return learn_mixing(table.reshape(-1, 2), [bytes(w) for w in sample["word"]], sample["kind"].to_numpy())
+    return table.reshape(-1, 2)
+
+
+def _used_words(group: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, list[bytes], np.ndarray]:
+    """Row, kind, word and number in training texts for every kind of text that a word of the group occurs in."""
+    times = np.array(group["by_kind"].tolist(), float)
+    rows, kinds = np.nonzero(~np.isnan(times))
+    return rows, kinds, group["word"].iloc[rows].tolist(), times[rows, kinds]
+
+
+def border_starts(borders: list[tuple[int, bytes, bytes]]) -> dict[int, np.ndarray]:
+    """For each range (number, first and last word, in order): hashes of the word beginnings it shares with a neighbour."""
+    shared = {number: [] for number, _, _ in borders}
+    for (one, _, last), (two, first, _) in pairwise(borders):
+        common = len(commonprefix([last, first]))
+        starts = word_starts([last])[2][: common + 1]
+        shared[one].append(starts)
+        shared[two].append(starts)
+    return {number: np.unique(np.concatenate(s)) for number, s in shared.items() if s}
+
+
+def shared_counts(ranges: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys and counts of word beginnings that reach over the border of a range (part, word, by_kind).
+
+    There are as many as borders times the letters in common there, so few words' worth of each range.
+    """
+    borders = ranges.groupBy("part").agg(F.min("word").alias("first"), F.max("word").alias("last")).orderBy("part").collect()
+    starts = border_starts([(r["part"], bytes(r["first"]), bytes(r["last"])) for r in borders])
+    if not starts:
+        return np.empty(0, np.uint64), np.empty((0, 2))
+    sent = ranges.sparkSession.sparkContext.broadcast(starts)
+
+    def counted(group: pd.DataFrame) -> pd.DataFrame:
+        _, kinds, words, times = _used_words(group)
+        _, _, start, sizes = word_starts(words)
+        inside, repeat = np.isin(start, sent.value[int(group["part"].iloc[0])]), np.repeat(times, sizes)
+        found = [count_starts(keys[inside], bits[inside], repeat[inside])[:2] for _, keys, bits in coded_bits(words, kinds)]
+        keys, counts = (np.concatenate(column) for column in zip(*found, strict=True))
+        return pd.DataFrame({"key": keys.view(np.int64), "zeros": counts[:, 0], "ones": counts[:, 1]})
+
+    sums = ranges.groupBy("part").applyInPandas(counted, "key long, zeros double, ones double").groupBy("key").agg(
+        F.count(F.lit(1)).alias("parts"), F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones")
+    ).where("parts > 1").toPandas()
+    keys = sums["key"].to_numpy(np.int64).view(np.uint64)
+    order = keys.argsort()
+    return keys[order], sums[["zeros", "ones"]].to_numpy(float)[order]
+
+
+def train_mixing(ranges: DataFrame, counts: Broadcast) -> Mixing:
+    """Learn in every range over all its words, and average."""
+
+    def learned(group: pd.DataFrame) -> pd.DataFrame:
+        _, kinds, words, times = _used_words(group)
+        some = np.flatnonzero(times > 0)
+        if not len(some):
+            return pd.DataFrame({"place": [], "value": []})
+        sums = learn_mixing(counts.value, [words[k] for k in some], kinds[some], times[some]).ravel()
+        return pd.DataFrame({"place": np.flatnonzero(sums), "value": sums[sums != 0]})
+
+    found = ranges.groupBy("part").applyInPandas(learned, "place int, value double").groupBy("place").agg(F.sum("value").alias("value")).toPandas()
+    sums = np.zeros(_GATES * (1 + CONTEXTS + 2 * _BINS))
+    sums[found["place"].to_numpy(int)] = found["value"]
+    return mixing_of(sums.reshape(_GATES, -1))
 
 
 def score_texts(docs: DataFrame, held_out: Column, kind: Column | None = None) -> DataFrame:
@@ -286,30 +399,35 @@ def score_texts(docs: DataFrame, held_out: Column, kind: Column | None = None) -
         F.col("text").cast("string").alias("text"), (F.lit(None) if kind is None else kind).cast("string").alias("kind"),
     )
     cues = spark.sparkContext.broadcast(fit_cues(rows.where("not held_out")))
-    per_kind = [F.sum(F.when(F.col("kind") == k, F.col("n"))) for k in range(KINDS)]
+    per_kind = [F.sum(F.when(F.col("kind") == k, F.col("n"))) for k in range(cues.value.kinds)]
     words = save_step(
         rows.select("text", "held_out").mapInPandas(_word_batches(cues), "key long, word binary, kind int, n long")
         .groupBy("key", "word").agg(F.sum("n").alias("n"), F.array(*per_kind).alias("by_kind")),
         "words",
     )
-    size = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count_if(F.col("n") > 0).alias("distinct")).first()
-    shared = spark.sparkContext.broadcast(train_bit_model(words))
+    size = words.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count_if(F.col("n") > 0).alias("distinct"),
+        F.coalesce(F.sum(F.length("word") + 1), F.lit(0)).alias("bytes"),
+    ).first()
+    ranges = save_step(
+        words.repartitionByRange(1 + size["bytes"] // RANGE_BYTES, "word").withColumn("part", F.spark_partition_id()), "word-ranges"
+    )
+    counts = spark.sparkContext.broadcast(Counts(letter_table(words), *shared_counts(ranges)))
+    mixing = spark.sparkContext.broadcast(train_mixing(ranges, counts))
 
-    def word_values(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            scores = np.full((len(batch), KINDS), np.nan)
-            used, kinds = np.nonzero(~np.isnan(np.array(batch["by_kind"].tolist(), float).reshape(-1, KINDS)))
-            if len(used):
-                scores[used, kinds] = shared.value.word_scores(batch["word"].iloc[used].tolist(), kinds)
-            yield pd.DataFrame({"key": batch["key"], "n": batch["n"], "scores": list(scores)})
+    def word_values(group: pd.DataFrame) -> pd.DataFrame:
+        scores = np.full((len(group), cues.value.kinds), np.nan)
+        rows, kinds, found, times = _used_words(group)
+        scores[rows, kinds] = mixing.value.word_scores(counts.value, found, kinds, times)
+        return pd.DataFrame({"key": group["key"], "n": group["n"], "scores": list(scores)})
 
-    valued = save_step(words.mapInPandas(word_values, "key long, n long, scores array<double>"), "word-scores").withColumn(
+    valued = save_step(ranges.groupBy("part").applyInPandas(word_values, "key long, n long, scores array<double>"), "word-scores").withColumn(
         "base", F.log10((F.col("n") + 1) / F.lit(float(size["tokens"] + size["distinct"] + 1)))
     )
     top = valued.orderBy(F.desc("n"), "key").limit(FREQUENT_WORDS).toPandas()
     top["key"] = top["key"].to_numpy(np.int64).view(np.uint64)
     top = top.sort_values("key")
-    scores = np.array(top["scores"].tolist(), float).reshape(-1, KINDS)
+    scores = np.array(top["scores"].tolist(), float).reshape(-1, cues.value.kinds)
     frequent = spark.sparkContext.broadcast(
         (top["key"].to_numpy(), np.column_stack([top["n"] > 0, top["base"]]).astype(float), scores)
     )
