@@ -19,41 +19,48 @@ from pyspark.sql import functions as F
 
 from cinesketch.llm.pieces import PieceTable, code_points, default_model, kept_results, piece_table, prefix_hashes, solved_parts
 
-#: Cells (parts x positions) that one search holds at a time.
-_CELLS = 400_000
+#: Cells (parts x positions) of one search, and those whose pieces are looked up at a time.
+_CELLS, _SLICE_CELLS = 400_000, 100_000
 #: Rows whose ids a worker holds before it hands them on.
 _SLICE_ROWS = 1000
 
 
 def _search(words: list[str], table: PieceTable) -> list[tuple[int, ...]]:
-    """Ids of words that all have the same length."""
+    """Ids of words that all have the same length; a character without a piece is -1 - its code point.
+
+    Pieces are looked up for a slice of positions at once. Only the chosen id and its length are
+    kept for the way back, so one unbroken text of any length can be searched.
+    """
     length = len(words[0])
     codes = code_points(words, length)
     hashes = prefix_hashes(codes)
-    reach = min(length, table.longest)
-    pieces = np.zeros((length + 1, len(words), reach), np.int32)
-    for size in range(1, reach + 1):
-        pieces[size:, :, reach - size] = table.find(hashes[:, :-size], hashes[:, size:], size).T
-    scores = table.score_of[pieces]
-    missing = pieces[1:, :, -1] == 0
-    scores[1:, :, -1][missing] = table.unknown
-    ids = table.id_of[pieces]
-    ids[1:, :, -1][missing] = -1 - codes.T[missing].astype(np.int32)
-
+    reach, rows = min(length, table.longest), np.arange(len(words))
     # Column c of a position holds the piece of length reach - c that ends there.
-    best = np.full((len(words), length + reach), -np.inf)
-    best[:, reach - 1] = 0.0
-    back = np.zeros((length + 1, len(words)), np.int64)
-    for end in range(1, length + 1):
-        ways = best[:, end - 1 : end + reach - 1] + scores[end]
-        back[end] = ways.argmax(axis=1)
-        best[:, end + reach - 1] = ways.max(axis=1)
-
-    at, rows, steps = np.full(len(words), length), np.arange(len(words)), []
+    ids, back = np.zeros((length + 1, len(words)), np.int32), np.zeros((length + 1, len(words)), np.uint8)
+    best = np.full((len(words), reach), -np.inf)
+    best[:, -1] = 0.0
+    step = max(reach, _SLICE_CELLS // len(words))
+    for start in range(0, length, step):
+        ends = np.arange(start + 1, min(start + step, length) + 1)
+        pieces = np.zeros((len(ends), len(words), reach), np.int32)
+        for size in range(1, reach + 1):
+            some = ends[ends >= size]
+            pieces[len(ends) - len(some) :, :, reach - size] = table.find(hashes[:, some - size], hashes[:, some], size).T
+        scores = table.score_of[pieces]
+        missing = pieces[:, :, -1] == 0
+        scores[:, :, -1][missing] = table.unknown
+        best = np.concatenate([best[:, -reach:], np.full((len(words), len(ends)), -np.inf)], axis=1)
+        for k, end in enumerate(ends.tolist()):
+            ways = best[:, k : k + reach] + scores[k]
+            back[end] = ways.argmax(axis=1)
+            best[:, k + reach] = ways.max(axis=1)
+        chosen = np.take_along_axis(pieces, back[ends][:, :, None].astype(np.int64), 2)[:, :, 0]
+        ids[ends] = np.where(chosen > 0, table.id_of[chosen], -1 - codes.T[ends - 1].astype(np.int32))
+
+    at, steps = np.full(len(words), length), []
     while at.any():
-        column = back[at, rows]
-        steps.append(np.where(at > 0, ids[at, rows, column], 0).tolist())
-        at = np.maximum(at - reach + column, 0)
+        steps.append(np.where(at > 0, ids[at, rows], 0).tolist())
+        at = np.maximum(at - reach + back[at, rows], 0)
     return [tuple(x for x in reversed(way) if x) for way in zip(*steps, strict=True)]
 
 

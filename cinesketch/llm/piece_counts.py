@@ -9,70 +9,78 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinesketch.llm.piece_codec import encode_parts
 from cinesketch.llm.pieces import PieceTable, code_points, default_model, kept_results, piece_table, prefix_hashes, solved_parts
 from cinesketch.llm.text import raw_words
 
-_CELLS = 2_000_000
-#: Parts of 2**LONG_BITS characters or more are encoded.
-LONG_BITS = 6
+#: Cells (parts x depths) of one trie, and those whose pieces are looked up at a time.
+_CELLS, _SLICE_CELLS = 2_000_000, 200_000
+#: Stands behind the end of a part; no character has this number.
+_NO_LETTER = 0x110000
 
 
 def _trie_counts(parts: list[str], table: PieceTable) -> np.ndarray:
-    """Pieces per part, for sorted distinct parts."""
+    """Pieces per part, for sorted distinct parts.
+
+    A node is the first row that has a prefix. Pieces are looked up for a slice of depths at once,
+    so that memory for them stays the same however deep the trie is.
+    """
     sizes = np.fromiter(map(len, parts), np.int64, len(parts))
-    width = int(sizes.max())
-    rows = np.arange(len(parts))
+    width, reach = int(sizes.max()), table.longest
     codes = code_points(parts, width)
-    # Depth by depth: prefix hashes, whether a row is the first with its prefix, and which row was.
     hashes = np.ascontiguousarray(prefix_hashes(codes).T)
     codes = np.ascontiguousarray(codes.T)
-    new = np.zeros((width + 1, len(parts)), bool)
-    new[:, 0] = True
-    new[1:, 1:] = np.logical_or.accumulate(codes[:, 1:] != codes[:, :-1], axis=0)
-    node = np.maximum.accumulate(np.where(new, rows, 0), axis=1)
-    score = np.full((width + 1, len(parts)), -np.inf)
-    count = np.zeros((width + 1, len(parts)), np.int64)
-    score[0, 0] = 0.0
-    for depth in range(1, width + 1):
-        at = np.flatnonzero(new[depth] & (sizes >= depth))
-        here, letters = hashes[depth][at], codes[depth - 1][at]
-        before = node[depth - 1][at]
-        found = table.find(hashes[depth - 1][at], here, 1)
-        in_bytes = 1 + (letters > 0x7F).astype(np.int64) + (letters > 0x7FF) + (letters > 0xFFFF)
-        best = score[depth - 1][before] + np.where(found > 0, table.score_of[found], table.unknown)
-        taken = count[depth - 1][before] + np.where(found > 0, 1, in_bytes)
-        for size in range(2, min(depth, table.longest) + 1):
-            found = table.find(hashes[depth - size][at], here, size)
-            hit = np.flatnonzero(found)
-            before = node[depth - size][at[hit]]
-            total = score[depth - size][before] + table.score_of[found[hit]]
-            better = total >= best[hit]
-            best[hit[better]] = total[better]
-            taken[hit[better]] = count[depth - size][before[better]] + 1
-        score[depth, at], count[depth, at] = best, taken
-    return count[sizes, node[sizes, rows]]
+    codes[np.arange(width)[:, None] >= sizes] = _NO_LETTER
+    new = np.ones((width, len(parts)), bool)
+    new[:, 1:] = np.logical_or.accumulate(codes[:, 1:] != codes[:, :-1], axis=0)
+    # Depth d stands at d + reach; the rows before the root cannot be reached.
+    node = np.zeros((width + reach + 1, len(parts)), np.int32)
+    node[reach + 1 :] = np.maximum.accumulate(np.where(new, np.arange(len(parts)), 0), axis=1)
+    new &= np.arange(1, width + 1)[:, None] <= sizes
+    score = np.full(node.shape, -np.inf)
+    count = np.zeros(node.shape, np.int32)
+    score[reach, 0] = 0.0
+    step = max(1, _SLICE_CELLS // len(parts))
+    for start in range(0, width, step):
+        above, rows = np.nonzero(new[start : start + step])
+        above += start
+        # Row k holds the pieces of length reach - k, so that ties go to the longest.
+        found = np.zeros((reach, len(rows)), np.int32)
+        for size in range(1, reach + 1):
+            first = np.searchsorted(above, size - 1)
+            deep, row = above[first:], rows[first:]
+            found[reach - size, first:] = table.find(hashes[deep + 1 - size, row], hashes[deep + 1, row], size)
+        gain, taken = table.score_of[found], np.ones(found.shape, np.int32)
+        letters, missing = codes[above, rows], found[-1] == 0
+        gain[-1, missing] = table.unknown
+        taken[-1, missing] = (1 + (letters > 0x7F).astype(np.int32) + (letters > 0x7FF) + (letters > 0xFFFF))[missing]
+        ends = np.searchsorted(above, np.arange(start, min(start + step, width) + 1))
+        for depth, (low, high) in enumerate(pairwise(ends.tolist()), start + 1):
+            at = rows[low:high]
+            before = node[depth : depth + reach, at]
+            ways = np.take_along_axis(score[depth : depth + reach], before, 1) + gain[:, low:high]
+            best, every = ways.argmax(axis=0), np.arange(high - low)
+            score[depth + reach, at] = ways[best, every]
+            count[depth + reach, at] = count[depth + best, before[best, every]] + taken[best, low + every]
+    return count[sizes + reach, node[sizes + reach, np.arange(len(parts))]]
 
 
 def count_parts(parts: list[str], table: PieceTable) -> list[int]:
     """Number of pieces of every part; ``parts`` are sorted and distinct.
 
-    Parts of similar length share a trie. Long ones hardly share a prefix and are encoded.
+    Parts of similar length share a trie.
     """
     classes = defaultdict(list)
     for k, part in enumerate(parts):
         classes[max(4, len(part)).bit_length()].append(k)
     out = np.zeros(len(parts), np.int64)
     for bits, places in classes.items():
-        if bits > LONG_BITS:
-            out[places] = [len(ids) for ids in encode_parts([parts[k] for k in places], table)]
-            continue
         step = max(1, _CELLS >> bits)
         for start in range(0, len(places), step):
             some = places[start : start + step]
