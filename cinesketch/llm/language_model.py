@@ -90,44 +90,75 @@ def word_starts(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return data, place, (sums[:-1] - sums[starts]) ^ place.astype(np.uint64) << np.uint64(56), sizes
 
 
-def coded_bits(words: list[bytes], kinds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each of 8 bit places: a table cell for every short context, a key for the word so far, and the bits."""
-    data, place, start, sizes = word_starts(words)
-    last = [np.where(place >= k, np.roll(data, k), 0).astype(np.uint64) for k in (1, 2, 3)]
-    contexts = [last[0], last[0] | last[1] << np.uint64(8), last[0] | last[1] << np.uint64(8) | last[2] << np.uint64(16), start]
-    kind = np.repeat(kinds.astype(np.uint64), sizes) * _BASE << np.uint64(20)
-    contexts[1:] = [c ^ kind for c in contexts[1:]]
-    keys = np.stack([(c * np.uint64(CONTEXTS) + np.uint64(k) + np.uint64(1)) * _MIX for k, c in enumerate(contexts)])
-    keys ^= keys >> np.uint64(29)
-    shifts = np.array([[64 - b] for b in LETTER_BITS], np.uint64)
-    firsts = np.cumsum([0, *(1 << b for b in LETTER_BITS[:-1])])[:, None]
-    seen = np.ones(len(data), np.uint64)
-    for k in range(8):
-        bits = (data >> np.uint8(7 - k)) & np.uint8(1)
-        mixed = (keys + seen) * _MIX
-        yield (mixed[:-1] >> shifts).astype(np.int64) + firsts, mixed[-1], bits
-        seen = seen * np.uint64(2) + bits
+@dataclass(frozen=True)
+class Letters:
+    """The distinct letters that follow distinct word beginnings in texts of one kind.
+
+    A letter's probability depends on nothing else, so words that start alike share the work.
+    """
+
+    data: np.ndarray
+    #: Hashes of the last one, two and three bytes and of the whole beginning, and the beginning's hash without the kind.
+    keys: np.ndarray
+    start: np.ndarray
+    #: How often the letter occurs, and how often in words that occur more than once.
+    repeat: np.ndarray
+    counted: np.ndarray
+    #: The first byte of all words that is this letter, the letter of every byte, and the sizes of the words.
+    first: np.ndarray
+    at: np.ndarray
+    sizes: np.ndarray
+
+    @classmethod
+    def of(cls, words: list[bytes], kinds: np.ndarray, times: np.ndarray, apart: bool = False) -> Letters:
+        """The letters of ``words`` in texts of ``kinds``, each occurring ``times``.
+
+        With ``apart``, those of words that occur once are kept apart from the same letters of other words.
+        """
+        data, place, start, sizes = word_starts(words)
+        kind, repeat = np.repeat(kinds.astype(np.uint64), sizes) * _BASE << np.uint64(20), np.repeat(times.astype(float), sizes)
+        counted = np.where(repeat > 1, repeat, 0)
+        same = ((start ^ kind) * _MIX + data) * _BASE + (counted > 0 if apart else np.uint64(0))
+        at, found = pd.factorize(same)
+        first = np.empty(len(found), np.int64)
+        first[at[::-1]] = np.arange(len(data))[::-1]
+        last = [np.where(place[first] >= k, data[first - k], 0).astype(np.uint64) for k in (1, 2, 3)]
+        contexts = [last[0], last[0] | last[1] << np.uint64(8), last[0] | last[1] << np.uint64(8) | last[2] << np.uint64(16), start[first]]
+        contexts[1:] = [c ^ kind[first] for c in contexts[1:]]
+        keys = np.stack([(c * np.uint64(CONTEXTS) + np.uint64(k) + np.uint64(1)) * _MIX for k, c in enumerate(contexts)])
+        keys ^= keys >> np.uint64(29)
+        sums = [np.bincount(at, n, len(found)) for n in (repeat, counted)]
+        return cls(data[first], keys, start[first], *sums, first, at, sizes)
+
+    def bits(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each of 8 bit places: a table cell for every short context, a key for the word so far, and the bits."""
+        shifts = np.array([[64 - b] for b in LETTER_BITS], np.uint64)
+        firsts = np.cumsum([0, *(1 << b for b in LETTER_BITS[:-1])])[:, None]
+        seen = np.ones(len(self.data), np.uint64)
+        for k in range(8):
+            bits = (self.data >> np.uint8(7 - k)) & np.uint8(1)
+            mixed = (self.keys + seen) * _MIX
+            yield (mixed[:-1] >> shifts).astype(np.int64) + firsts, mixed[-1], bits
+            seen = seen * np.uint64(2) + bits
 
 
 def count_letters(words: list[bytes], kinds: np.ndarray, times: np.ndarray, table: np.ndarray) -> None:
     """Add the bits of ``words`` in texts of ``kinds``, each occurring ``times``, to the short contexts' ``table`` (cell, bit)."""
-    repeat = np.repeat(times.astype(float), np.fromiter(map(len, words), np.int64, len(words)) + 1)
-    first = 0
-    every = [(cells * 2 + bits) for cells, _, bits in coded_bits(words, kinds)]
+    letters, first = Letters.of(words, kinds, times), 0
+    every = [(cells * 2 + bits) for cells, _, bits in letters.bits()]
     for context, size in enumerate(2 << b for b in LETTER_BITS):
         places = np.concatenate([e[context] for e in every]) - first
-        table.reshape(-1)[first : first + size] += np.bincount(places, np.tile(repeat, 8), size)
+        table.reshape(-1)[first : first + size] += np.bincount(places, np.tile(letters.repeat, 8), size)
         first += size
 
 
-def count_starts(keys: np.ndarray, bits: np.ndarray, repeat: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def count_starts(keys: np.ndarray, bits: np.ndarray, counted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct keys, their counts of zeros and ones, and where each key of ``keys`` went.
 
-    A word seen once would be known from itself alone and adds nothing.
+    A word seen once would be known from itself alone, so ``counted`` leaves it out.
     """
-    found, at = np.unique(keys, return_inverse=True)
-    amounts = np.where(repeat > 1, repeat, 0)
-    return found, np.stack([np.bincount(at, amounts * (bits == b), len(found)) for b in (0, 1)], axis=1), at
+    at, found = pd.factorize(keys)
+    return found, np.bincount(at * 2 + bits, counted, 2 * len(found)).reshape(-1, 2), at
 
 
 def gate_of(counts: np.ndarray) -> np.ndarray:
@@ -138,7 +169,7 @@ def gate_of(counts: np.ndarray) -> np.ndarray:
 
 def log_odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Evidence for a one; none without counts."""
-    return np.log((ones + 0.4) / (zeros + 0.4))
+    return np.log((ones + np.float32(0.4)) / (zeros + np.float32(0.4)))
 
 
 def _chance(x: np.ndarray) -> np.ndarray:
@@ -153,25 +184,24 @@ class Counts:
     keys: np.ndarray
     shared: np.ndarray
 
-    def inputs(self, words: list[bytes], kinds: np.ndarray, times: np.ndarray, leave_out: bool = False) -> Iterator[tuple]:
-        """For each of 8 bit places: evidence (context, byte), gates and bits of all words of one range.
+    def inputs(self, letters: Letters, leave_out: bool = False) -> Iterator[tuple]:
+        """For each of 8 bit places: evidence (context, letter), gates and bits of all letters of one range.
 
         With ``leave_out``, a word does not see one occurrence of its own.
         """
-        repeat = np.repeat(times.astype(float), np.fromiter(map(len, words), np.int64, len(words)) + 1)
-        for cells, keys, bits in coded_bits(words, kinds):
-            found, starts, at = count_starts(keys, bits, repeat)
+        every = np.arange(len(letters.data))
+        for cells, keys, bits in letters.bits():
+            found, starts, at = count_starts(keys, bits, letters.counted)
             if len(self.keys):
                 place = np.minimum(np.searchsorted(self.keys, found), len(self.keys) - 1)
                 hit = self.keys[place] == found
                 starts[hit] = self.shared[place[hit]]
-            counts = np.concatenate([self.letters[cells].astype(float), starts[at][None]])
+            counts = np.concatenate([self.letters[cells], starts.astype(np.float32)[at][None]])
             if leave_out:
-                every = np.arange(len(bits))
                 counts[:-1, every, bits] -= 1
-                counts[-1, every, bits] -= repeat > 1
+                counts[-1, every, bits] -= letters.counted > 0
                 np.maximum(counts, 0, out=counts)
-            yield log_odds(counts[..., 0], counts[..., 1]).astype(np.float32), gate_of(counts[-2:].sum(axis=2)), bits
+            yield log_odds(counts[..., 0], counts[..., 1]), gate_of(counts[-2:, :, 0] + counts[-2:, :, 1]), bits
 
 
 @dataclass(frozen=True)
@@ -183,13 +213,12 @@ class Mixing:
 
     def word_scores(self, counts: Counts, words: list[bytes], kinds: np.ndarray, times: np.ndarray) -> np.ndarray:
         """log10 probability of each word of a range with its closing space, in a text of the given kind."""
-        total = 0.0
-        for inputs, gates, bits in counts.inputs(words, kinds, times):
+        letters, total = Letters.of(words, kinds, times), 0.0
+        for inputs, gates, bits in counts.inputs(letters):
             mixed = np.einsum("ij,ji->j", inputs, self.weights[gates])
             one = 0.5 * (_chance(mixed) + self.corrected[gates, _bin(mixed)])
             total = total + np.log10(np.where(bits == 1, one, 1 - one))
-        sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
-        return np.add.reduceat(total, np.cumsum(sizes) - sizes)
+        return np.add.reduceat(total[letters.at], np.cumsum(letters.sizes) - letters.sizes)
 
 
 def _bin(mixed: np.ndarray) -> np.ndarray:
@@ -206,10 +235,9 @@ def learn_mixing(
     """
     weights, gradients = np.tile(_FIRST_WEIGHTS, (_GATES, 1)), np.full((_GATES, CONTEXTS), 1e-9)
     used, right, tries = np.zeros(_GATES), np.zeros(_GATES * _BINS), np.zeros(_GATES * _BINS)
-    every = list(counts.inputs(words, kinds, times, leave_out=True))
-    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
-    order = np.argsort(np.repeat(word_hashes(words), sizes), kind="stable")
-    repeat = np.repeat(times.astype(float), sizes)
+    letters = Letters.of(words, kinds, times, apart=True)
+    every, repeat = list(counts.inputs(letters, leave_out=True)), letters.repeat
+    order = np.argsort(np.repeat(word_hashes(words), letters.sizes)[letters.first], kind="stable")
     for start in range(0, len(order), step):
         some = order[start : start + step]
         for inputs, gates, bits in every:
@@ -352,9 +380,9 @@ def shared_counts(ranges: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     def counted(group: pd.DataFrame) -> pd.DataFrame:
         _, kinds, words, times = _used_words(group)
-        _, _, start, sizes = word_starts(words)
-        inside, repeat = np.isin(start, sent.value[int(group["part"].iloc[0])]), np.repeat(times, sizes)
-        found = [count_starts(keys[inside], bits[inside], repeat[inside])[:2] for _, keys, bits in coded_bits(words, kinds)]
+        letters = Letters.of(words, kinds, times)
+        inside = np.isin(letters.start, sent.value[int(group["part"].iloc[0])])
+        found = [count_starts(keys[inside], bits[inside], letters.counted[inside])[:2] for _, keys, bits in letters.bits()]
         keys, counts = (np.concatenate(column) for column in zip(*found, strict=True))
         return pd.DataFrame({"key": keys.view(np.int64), "zeros": counts[:, 0], "ones": counts[:, 1]})
 
