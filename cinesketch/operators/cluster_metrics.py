@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinesketch.operators.blocks import BLOCK_ROWS, compare_blocks
+from cinesketch.operators.blocks import BLOCK_ROWS, Compared, compare_blocks
 from cinesketch.operators.kmeans import COORDS
 from cinesketch.sources.storage import save_step
 
@@ -59,20 +59,25 @@ def mean_silhouette(
     """
     starts = np.cumsum([0, *ks])
 
-    def distances(first: pd.DataFrame, second: pd.DataFrame, counted: np.ndarray) -> pd.DataFrame:
-        a, b = (block[list(coords)].to_numpy(float) for block in (first, second))
-        away = np.sqrt(((a[:, None] - b) ** 2).sum(axis=2)) * counted
+    def against(second: pd.DataFrame) -> Compared:
+        b = second[list(coords)].to_numpy(float)
         member = np.zeros((len(b), starts[-1]))
         for k, start in enumerate(starts[:-1]):
             member[np.arange(len(b)), start + second["labels"].map(lambda row, k=k: row[k])] = 1
-        return pd.DataFrame({id_col: first[id_col], "sums": list(away @ member)})
+
+        def distances(first: pd.DataFrame, counted: np.ndarray | None) -> pd.DataFrame:
+            a = first[list(coords)].to_numpy(float)
+            away = np.sqrt(sum((a[:, None, k] - b[:, k]) ** 2 for k in range(len(coords))))
+            return pd.DataFrame({id_col: first[id_col], "sums": list((away if counted is None else away * counted) @ member)})
+
+        return distances
 
     points = save_step(labelled.select(id_col, *coords, "labels"), "silhouette-points")
     sizes = points.select(F.posexplode("labels").alias("f", "c")).groupBy("f", "c").count().collect()
     size = np.zeros(int(starts[-1]))
     for row in sizes:
         size[starts[row["f"]] + row["c"]] = row["count"]
-    parts = compare_blocks(points, id_col, distances, f"{id_col} long, sums array<double>", block_rows, both_ways=True)
+    parts = compare_blocks(points, id_col, against, f"{id_col} long, sums array<double>", block_rows, both_ways=True)
     total = parts.groupBy(id_col).agg(F.array(*[F.sum(F.col("sums")[k]) for k in range(int(starts[-1]))]).alias("sums"))
 
     @F.pandas_udf("array<double>")

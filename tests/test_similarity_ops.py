@@ -7,11 +7,14 @@ import random
 from collections import Counter
 from fractions import Fraction
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from cinesketch.functions.hashing import mersenne_family
 from cinesketch.operators import minhash, pairs, recommend, similarity
+from cinesketch.operators.blocks import SharedElements, compare_blocks
 
 # Five users and six titles; exact Jaccard of user 1 with 2..5 is 1/4, 0, 1/2, 1/5.
 TOY = {1: [1, 2, 3], 2: [3, 4], 3: [5, 6], 4: [1, 3, 5], 5: [2, 4, 6]}
@@ -162,6 +165,27 @@ def test_pairs_counted_in_blocks_match_brute_force(spark, block_rows):
     assert best == want
 
 
+def test_pairs_meet_once_and_rows_are_copied_to_few_blocks(spark):
+    def against(second):
+        def compared(first, counted):
+            return pd.DataFrame({"pairs": [len(first) * len(second) if counted is None else counted.sum()], "copies": [len(first)]})
+
+        return compared
+
+    n = 30_000
+    met = compare_blocks(spark.range(n), "id", against, "pairs long, copies long").agg(F.sum("pairs"), F.sum("copies")).first()
+    assert met[0] == n * (n - 1) // 2
+    assert met[1] <= 7 * n
+
+
+@pytest.mark.parametrize("most", [20, 400])
+def test_shared_elements_match_brute_force(most):
+    rng = random.Random(3)
+    sets = [np.array(rng.sample(range(-most, most), rng.randint(1, most))) for _ in range(150)]
+    counted = SharedElements(sets[:70]).count(sets[70:])
+    assert counted.tolist() == [[len({*a} & {*b}) for b in sets[:70]] for a in sets[70:]]
+
+
 def test_partners_are_found_across_blocks(spark):
     rows = spark.createDataFrame([(k % 3, k) for k in range(60)], "g long, id long")
     got = pairs.partners_sharing_key(rows.where("id < 6"), rows, ["g"], "id", block_rows=4).collect()
