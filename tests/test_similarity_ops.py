@@ -186,6 +186,17 @@ def test_shared_elements_match_brute_force(most):
     assert counted.tolist() == [[len({*a} & {*b}) for b in sets[:70]] for a in sets[70:]]
 
 
+def test_adaptive_candidates_are_the_same_joined_or_by_blocks(spark):
+    rng = random.Random(8)
+    sets = {u: rng.sample(range(60), rng.randint(5, 30)) for u in range(90)} | {90: [1000], 91: [1, 2, 3], 92: [1, 2, 3]}
+    sigs = minhash.minhash_signatures(toy_rows(spark, sets), mersenne_family()).cache()
+    joined = recommend.adaptive_candidates(sigs, most_partners=10**9)
+    blocks = recommend.adaptive_candidates(sigs, most_partners=0)
+    assert sorted(blocks.collect()) == sorted(joined.collect())
+    best = [recommend.best_candidates(found, sigs, 2) for found in (joined, recommend.adaptive_candidates(sigs, nearest=2, most_partners=0))]
+    assert sorted(best[0].collect()) == sorted(best[1].collect())
+
+
 def test_partners_are_found_across_blocks(spark):
     rows = spark.createDataFrame([(k % 3, k) for k in range(60)], "g long, id long")
     got = pairs.partners_sharing_key(rows.where("id < 6"), rows, ["g"], "id", block_rows=4).collect()
