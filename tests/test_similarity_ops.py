@@ -197,6 +197,13 @@ def test_adaptive_candidates_are_the_same_joined_or_by_blocks(spark):
     assert sorted(best[0].collect()) == sorted(best[1].collect())
 
 
+def test_all_similar_pairs_match_the_prefix_search(spark):
+    rng = random.Random(4)
+    rows = toy_rows(spark, {u: rng.sample(range(20), rng.randint(1, 12)) for u in range(70)})
+    got = similarity.all_similar_pairs(rows, 0.2, block_rows=9).collect()
+    assert sorted(got) == sorted(similarity.similar_pairs(rows, 0.2).select("id_a", "id_b", "jaccard").collect())
+
+
 def test_partners_are_found_across_blocks(spark):
     rows = spark.createDataFrame([(k % 3, k) for k in range(60)], "g long, id long")
     got = pairs.partners_sharing_key(rows.where("id < 6"), rows, ["g"], "id", block_rows=4).collect()
