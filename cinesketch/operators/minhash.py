@@ -1,18 +1,21 @@
 """MinHash signatures and LSH banding over (id, element) tables.
 
-A signature is the element-wise minimum of a hash family over an id's set, computed as one
-grouped aggregate with map-side partial minima, so a heavy id is combined before the
-shuffle. Repeats and order of rows cannot change it, and the signature of a union is the
-element-wise minimum of the parts.
+A signature is the element-wise minimum of a hash family over an id's set. The sets are
+gathered first, without repeats, so that elements are shuffled and not their many hash values.
+Repeats and order of rows cannot change a signature, and that of a union is the element-wise
+minimum of the parts.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinesketch.functions.hashing import HashFamily, indexed_family
 from cinesketch.operators.pairs import pairs_sharing_key
+from cinesketch.operators.similarity import element_sets
 from cinesketch.sources.storage import save_step
 
 
@@ -20,12 +23,17 @@ def minhash_signatures(
     rows: DataFrame, family: HashFamily, id_col: str = "user_id", element_col: str = "movie_id"
 ) -> DataFrame:
     """(id, signature array<bigint>) with signature[i] = min of h_i over the id's elements."""
-    hashed = rows.where(F.col(element_col).isNotNull()).select(
-        id_col, *[family.hash_column(F.col(element_col), i).alias(f"_h{i}") for i in range(family.size)]
-    )
-    return hashed.groupBy(id_col).agg(
-        F.array(*[F.min(f"_h{i}") for i in range(family.size)]).alias("signature")
-    )
+
+    @F.pandas_udf("array<bigint>")
+    def signature(sets: pd.Series) -> pd.Series:
+        if sets.empty:
+            return pd.Series([], dtype=object)
+        ends = np.cumsum(sets.map(len).to_numpy())
+        values = np.concatenate(sets.to_list()) % family.p
+        least = [np.minimum.reduceat((values * a + b) % family.p, np.r_[0, ends[:-1]]) for a, b in zip(family.a, family.b)]
+        return pd.Series(list(np.stack(least, axis=1)))
+
+    return element_sets(rows, id_col, element_col).select(id_col, signature(F.col("elements").cast("array<bigint>")).alias("signature"))
 
 
 def dense_index(items: DataFrame, order_cols: list[str], index_col: str, num_ranges: int | None = None) -> DataFrame:

@@ -63,6 +63,12 @@ def test_signature_properties(spark):
     assert u["signature"] == [min(a, b) for a, b in zip(sig[1], sig[2])]
 
 
+def test_signatures_shuffle_titles_and_not_hash_values(spark, capsys):
+    minhash.minhash_signatures(toy_rows(spark), mersenne_family()).explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "min(" in line]
+    assert not shuffles
+
+
 def test_agreement_counts_match_brute_force(spark):
     rng = random.Random(3)
     sets = {u: rng.sample(range(12), rng.randint(1, 6)) for u in range(1, 40)}
