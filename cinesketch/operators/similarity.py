@@ -2,9 +2,11 @@
 
 Exact search uses prefix filtering: with every set sorted by a global order (rarest
 element first), two sets with Jaccard >= t must share an element among the first
-|A| - ceil(t|A|) + 1 elements of each. Only those prefix elements are joined, the most
-popular elements rarely take part, and each candidate is then verified exactly. The
-search is lossless for t > 0.
+|A| - ceil(t|A|) + 1 elements of each. Only those prefix elements are joined, and the most
+popular elements rarely take part. Each set carries a row of parity bits, one for each hash
+value of its elements: sets differ in at least as many elements as bits, so the join itself
+drops pairs that differ too much. The few candidates left are verified exactly. The search is
+lossless for t > 0.
 
 MinHash agreement counts come from a join on (position, value): a pair appears once per
 agreeing position and the counts are summed. Pairs that agree nowhere are absent and have
@@ -19,13 +21,17 @@ from fractions import Fraction
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinesketch.operators.blocks import (
     BLOCK_ROWS, LISTED_ROWS, Compared, SharedElements, compare_blocks, counted_pairs, signature_elements,
 )
 from cinesketch.operators.pairs import pairs_sharing_key
+from cinesketch.sources.storage import save_step
+
+#: Words of 64 parity bits that each set carries through the search for similar sets.
+_PARITY_WORDS = 4
 
 
 def as_fraction(t: float | Fraction) -> Fraction:
@@ -65,36 +71,45 @@ def element_sets(rows: DataFrame, id_col: str, element_col: str) -> DataFrame:
 def similar_pairs(
     rows: DataFrame, threshold: float | Fraction, id_col: str = "user_id", element_col: str = "movie_id",
 ) -> DataFrame:
-    """(id_a, id_b, inter, union_size, jaccard) for every pair id_a < id_b with Jaccard >= threshold.
+    """(id_a, id_b, inter, union_size, jaccard) for every pair id_a < id_b with Jaccard >= threshold."""
+    return similar_sets(element_sets(rows, id_col, element_col), threshold, id_col)
+
+
+def similar_sets(sets: DataFrame, threshold: float | Fraction, id_col: str = "user_id") -> DataFrame:
+    """:func:`similar_pairs` of sets that are given as (id, elements array without repeats).
 
-    Candidates share an element among both prefixes and pass the length filter; they are
-    de-duplicated and verified exactly on the whole sets.
+    Candidates share an element among both prefixes, and neither their sizes nor their parity
+    bits rule them out; they are de-duplicated and verified exactly on the whole sets.
     """
     t = as_fraction(threshold)
     if t <= 0:
         raise ValueError("prefix filtering needs a positive threshold")
     num, den = t.numerator, t.denominator
-    elements = rows.select(id_col, element_col).where(F.col(element_col).isNotNull()).distinct()
-    frequency = elements.groupBy(element_col).agg(F.count(F.lit(1)).alias("_freq"))
-    by_set = Window.partitionBy(id_col)
-    ranked = elements.join(frequency, element_col).select(
-        id_col, element_col,
-        F.count(F.lit(1)).over(by_set).alias("set_size"),
-        F.row_number().over(by_set.orderBy("_freq", element_col)).alias("position"),
+    sets = save_step(sets.where(F.col(id_col).isNotNull()).select(id_col, "elements"), "element-sets")
+    elements = sets.select(id_col, F.explode("elements").alias("element"))
+    frequency = save_step(elements.groupBy("element").agg(F.count(F.lit(1)).alias("freq")), "element-counts")
+    place = F.pmod(F.xxhash64("element"), F.lit(64 * _PARITY_WORDS)).cast("int")
+    words = [f"parity_{w}" for w in range(_PARITY_WORDS)]
+    bits = [F.when(F.floor(place / 64) == w, F.call_function("shiftleft", F.lit(1).cast("bigint"), place % 64)).otherwise(0) for w in range(_PARITY_WORDS)]
+    ordered = elements.join(frequency, "element").groupBy(id_col).agg(
+        F.count(F.lit(1)).alias("set_size"), F.sort_array(F.collect_list(F.struct("freq", "element"))).alias("ordered"),
+        *[F.bit_xor(bit).alias(word) for bit, word in zip(bits, words)],
     )
-    prefix_len = F.col("set_size") - F.expr(f"(set_size * {num} + {den - 1}) div {den}") + 1
-    prefixes = ranked.where(F.col("position") <= prefix_len)
+    prefix_len = (F.col("set_size") - F.expr(f"(set_size * {num} + {den - 1}) div {den}") + 1).cast("int")
+    prefixes = ordered.select(id_col, "set_size", *words, F.explode(F.slice("ordered.element", F.lit(1), prefix_len)).alias("element"))
+    prefixes = save_step(prefixes, "set-prefixes")
     small = F.least("set_size_a", "set_size_b")
     large = F.greatest("set_size_a", "set_size_b")
-    cand = pairs_sharing_key(prefixes, [element_col], id_col, carry=["set_size"], unordered=True)
-    cand = cand.where(small * den >= large * num).select("id_a", "id_b", "set_size_a", "set_size_b").distinct()
-    sets = element_sets(rows, id_col, element_col)
+    differing = sum((F.bit_count(F.col(f"{w}_a").bitwiseXOR(F.col(f"{w}_b"))) for w in words), F.lit(0))
+    cand = pairs_sharing_key(prefixes, ["element"], id_col, carry=["set_size", *words], unordered=True).where(
+        (small * den >= large * num) & (differing * (den + num) <= (small + large) * (den - num))
+    ).select("id_a", "id_b").distinct()
     left = sets.select(F.col(id_col).alias("id_a"), F.col("elements").alias("ea"))
     right = sets.select(F.col(id_col).alias("id_b"), F.col("elements").alias("eb"))
     verified = cand.join(left, "id_a").join(right, "id_b").select(
         "id_a", "id_b",
         F.size(F.array_intersect("ea", "eb")).cast("bigint").alias("inter"),
-        (F.col("set_size_a") + F.col("set_size_b")).cast("bigint").alias("_sum"),
+        (F.size("ea") + F.size("eb")).cast("bigint").alias("_sum"),
     )
     verified = verified.withColumn("union_size", (F.col("_sum") - F.col("inter")).cast("bigint"))
     return verified.where(F.col("inter") * den >= F.col("union_size") * num).select(

@@ -352,10 +352,17 @@ def similar_user_groups(spark: SparkSession, data_dir: str, threshold: Fraction
     """Groups of accounts that rated nearly the same titles, such as copied or double accounts.
 
     Accounts are linked when the exact Jaccard similarity of their titles reaches
-    ``threshold``; a group is everyone connected by links.
+    ``threshold``; a group is everyone connected by links. Accounts with the same titles are
+    linked to the first of them, which alone is compared with others.
     """
-    links = similarity.similar_pairs(tables.ratings(spark, data_dir), threshold)
-    members = connected_components(links.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")))
+    sets = similarity.element_sets(tables.ratings(spark, data_dir), "user_id", "movie_id")
+    copies = storage.save_step(
+        sets.groupBy(F.sort_array("elements").alias("elements")).agg(F.min("user_id").alias("user_id"), F.collect_list("user_id").alias("users")),
+        "distinct-sets",
+    )
+    links = similarity.similar_sets(copies, threshold).select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
+    same = copies.where(F.size("users") > 1).select(F.col("user_id").alias("a"), F.explode("users").alias("b"))
+    members = connected_components(links.unionByName(same))
     sizes = members.groupBy("component").agg(F.count("*").alias("group_size"))
     return members.join(sizes, "component").select(F.col("id").alias("user_id"), F.col("component").alias("group_id"), "group_size")
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cinesketch.functions.hashing import mersenne_family
 from cinesketch.operators import minhash, pairs, recommend, similarity
 from cinesketch.operators.blocks import SharedElements, compare_blocks
+from cinesketch.plans import similarity as similarity_jobs
 
 # Five users and six titles; exact Jaccard of user 1 with 2..5 is 1/4, 0, 1/2, 1/5.
 TOY = {1: [1, 2, 3], 2: [3, 4], 3: [5, 6], 4: [1, 3, 5], 5: [2, 4, 6]}
@@ -63,6 +64,22 @@ def test_signature_properties(spark):
     assert u["signature"] == [min(a, b) for a, b in zip(sig[1], sig[2])]
 
 
+def test_copied_accounts_are_not_compared_with_each_other(spark, tmp_path, monkeypatch):
+    sets = {u: range(20) for u in range(1, 31)} | {40: range(18), 50: range(14)}
+    rows = toy_rows(spark, sets).selectExpr("*", "3.0D AS rating", "TIMESTAMP_NTZ '2020-01-01 00:00:00' AS ts")
+    rows.write.parquet(f"{tmp_path}/ratings.parquet")
+    counts, components = [], similarity_jobs.connected_components
+
+    def counted(edges):
+        counts.append(edges.where("a <> b").count())
+        return components(edges)
+
+    monkeypatch.setattr(similarity_jobs, "connected_components", counted)
+    got = {tuple(r) for r in similarity_jobs.similar_user_groups(spark, str(tmp_path)).select("user_id", "group_id", "group_size").collect()}
+    assert got == {(u, 1, 31) for u in [*range(1, 31), 40]}
+    assert counts == [30]
+
+
 def test_signatures_shuffle_titles_and_not_hash_values(spark, capsys):
     minhash.minhash_signatures(toy_rows(spark), mersenne_family()).explain()
     shuffles = [line for line in capsys.readouterr().out.splitlines() if "min(" in line]
