@@ -1,18 +1,20 @@
 """Lloyd's k-means and k-means++ on (id, coordinate columns) point tables.
 
 Points stay distributed and are persisted for the length of a fit; each round is one
-aggregate job that assigns every point to its nearest centroid (centroids are literals in
-the plan, ties to the lowest index) and sums coordinates per cluster. Only the k x d
-centroid table reaches Spark's driver. Several fits (for example one per k of a sweep) share
+aggregate job that assigns every point to its nearest centroid (ties to the lowest index) and
+sums coordinates per cluster, first within Arrow batches and then over all of them. Only the
+k x d centroid table reaches Spark's driver. Several fits (for example one per k of a sweep) share
 the same job per round. Every random choice is a seeded hash of the point id.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -94,6 +96,26 @@ def _shift(old: Centroids, new: Centroids) -> tuple[float, float]:
     return float(sum(moves)), float(math.sqrt(sum(m * m for m in moves)))
 
 
+def cluster_sums(points: DataFrame, centroids: dict[int, Centroids], coords: Sequence[str] = COORDS) -> DataFrame:
+    """(fit, cluster, n, s_<coordinate>..., cost) of the points nearest to each centroid of each fit; clusters without points are left out."""
+    columns = ["fit", "cluster", "n", *[f"s_{c}" for c in coords], "cost"]
+
+    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            values, rows = batch.to_numpy(float).T, []
+            for key, centres in centroids.items():
+                distances = np.stack([sum((x - c) * (x - c) for x, c in zip(values, centre)) for centre in centres])
+                nearest, least = distances.argmin(axis=0), distances.min(axis=0)
+                for j in np.unique(nearest):
+                    own = nearest == j
+                    rows.append((key, j, own.sum(), *values[:, own].sum(axis=1), least[own].sum()))
+            yield pd.DataFrame(rows, columns=columns)
+
+    schema = ", ".join(["fit int, cluster int, n long", *[f"`{c}` double" for c in columns[3:]]])
+    parts = points.select(*coords).mapInPandas(partial, schema)
+    return parts.groupBy("fit", "cluster").agg(*[F.sum(c).alias(c) for c in columns[2:]])
+
+
 def lloyd(
     points: DataFrame,
     initial: dict[int, Centroids],
@@ -113,20 +135,11 @@ def lloyd(
     fits = {key: KMeansFit(k=len(c), centroids=list(c)) for key, c in initial.items()}
     active = set(fits)
     cached = points.select(*coords).persist()
-    cols = [F.col(c) for c in coords]
     try:
         for rnd in range(1, max_rounds + 1):
             if not active:
                 break
-            parts = []
-            for key in sorted(active):
-                d = centre_distances(cols, fits[key].centroids)
-                parts.append(F.struct(F.lit(key).alias("fit"), argmin_index(d).alias("cluster"),
-                                      F.array_min(d).alias("d2")))
-            exploded = cached.select(*coords, F.explode(F.array(*parts)).alias("a"))
-            sums = exploded.groupBy("a.fit", "a.cluster").agg(
-                F.count(F.lit(1)).alias("n"), *[F.sum(c).alias(f"s_{c}") for c in coords], F.sum("a.d2").alias("cost")
-            ).collect()
+            sums = cluster_sums(cached, {key: fits[key].centroids for key in sorted(active)}, coords).collect()
             by_fit: dict[int, dict[int, tuple]] = {}
             for r in sums:
                 by_fit.setdefault(r["fit"], {})[r["cluster"]] = r

@@ -28,6 +28,11 @@ def random_points(spark, n=60, seed=1):
     return spark.createDataFrame(rows, "movie_id long, pc1 double, pc2 double"), xy
 
 
+def test_cluster_sums_of_several_fits(four):
+    sums = km.cluster_sums(four, {2: [(10.0, 7.0), (15.0, 7.0)], 3: [(12.5, 7.0), (12.5, 7.0), (90.0, 7.0)]}).collect()
+    assert sorted(tuple(r) for r in sums) == [(2, 0, 2, 21.0, 14.0, 1.0), (2, 1, 2, 29.0, 14.0, 1.0), (3, 0, 4, 50.0, 28.0, 17.0)]
+
+
 def test_kmeans_and_pp_on_four_points(spark, four):
     for init in (km.initial_from_sample(four, 2, 5), km.pp_seeds(four, 2, 5)):
         fit = km.lloyd(four, {2: init}, 1e-6)[2]
