@@ -201,6 +201,19 @@ def test_pairs_meet_once_and_rows_are_copied_to_few_blocks(spark):
     assert met[1] <= 7 * n
 
 
+def test_larger_tables_are_not_copied_more_often(spark):
+    def against(second):
+        def compared(first, counted):
+            return pd.DataFrame({"pairs": [len(first) * len(second) if counted is None else counted.sum()], "copies": [len(first)]})
+
+        return compared
+
+    n = 6000
+    met = compare_blocks(spark.range(n), "id", against, "pairs long, copies long", block_rows=100).agg(F.sum("pairs"), F.sum("copies")).first()
+    assert met[0] == n * (n - 1) // 2
+    assert met[1] <= 12 * n
+
+
 @pytest.mark.parametrize("most", [20, 400])
 def test_shared_elements_match_brute_force(most):
     rng = random.Random(3)
