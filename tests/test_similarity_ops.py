@@ -214,6 +214,16 @@ def test_larger_tables_are_not_copied_more_often(spark):
     assert met[1] <= 12 * n
 
 
+def test_tasks_hand_on_what_merging_leaves(spark):
+    def against(second):
+        return lambda first, counted: pd.DataFrame({"largest": [second["id"].max()]})
+
+    n = 20_000
+    found = compare_blocks(spark.range(n), "id", against, "largest long", both_ways=True, merge=lambda rows: rows.nlargest(1, "largest"))
+    assert found.count() == 12 * 12
+    assert found.agg(F.max("largest")).first()[0] == n - 1
+
+
 @pytest.mark.parametrize("most", [20, 400])
 def test_shared_elements_match_brute_force(most):
     rng = random.Random(3)
