@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from cinesketch.functions.hashing import mersenne_family
 from cinesketch.operators import lsh_reports, minhash
+from cinesketch.operators.blocks import SharedElements
+from cinesketch.operators.similarity import close_pairs
 from cinesketch.plans import similarity
 from cinesketch.sources import tables
 
@@ -67,3 +71,15 @@ def test_hash_family_report_laws(spark, sf_small):
     for r in rows:
         truth.setdefault(r["threshold"], set()).add(r["true_pairs"])
     assert all(len(v) == 1 for v in truth.values())
+
+
+def test_close_pairs_match_brute_force():
+    rng = np.random.default_rng(6)
+    sets = [rng.choice(30, rng.integers(1, 25), replace=False) for _ in range(120)]
+    held, asking, sizes = sets[:70], sets[70:], np.array([len(s) for s in sets[:70]])
+    row, place, shared, both = close_pairs(SharedElements(held), sizes, asking, Fraction(2, 5), None)
+    expected = [
+        (i, j, len({*a} & {*b}), len(a) + len(b)) for i, a in enumerate(asking) for j, b in enumerate(held)
+        if 5 * len({*a} & {*b}) >= 2 * len({*a} | {*b})
+    ]
+    assert list(zip(row, place, shared, both)) == expected
