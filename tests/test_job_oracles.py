@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 
+import numpy as np
+import pandas as pd
 import pytest
 
+from cinesketch.operators import profiles
 from cinesketch.plans import catalogue, clustering, features, recommend, similarity, tastes
 from cinesketch.sources import tables
 from conftest import duck, duck_rows, rows_of
@@ -116,4 +120,18 @@ def test_similar_titles_are_the_same_for_any_block_size(spark):
     scores = spark.createDataFrame(rows + rows[:5], "movie_id long, tag_id long, relevance double")
     whole, cut = nearest_profiles(scores, 4).collect(), nearest_profiles(scores, 4, block_titles=7).collect()
     assert sorted(whole) == sorted(cut) and {r["movie_id"] for r in whole} == {m for m in range(1, 40) if m % 7}
+    few_tags = nearest_profiles(scores, 4, block_tags=2).collect()
+    assert sorted(few_tags) == sorted(whole)
     assert nearest_profiles(scores.limit(0)).count() == 0
+
+
+def test_many_tags_take_no_more_memory_to_compare():
+    rng = np.random.default_rng(2)
+    titles = pd.DataFrame({"tags": [np.sort(rng.choice(100_000, 200, replace=False)) for _ in range(500)]})
+    titles["relevances"] = [rng.random(200) for _ in range(500)]
+    tracemalloc.start()
+    cosine = profiles._cosines(titles, titles, profiles.BLOCK_TAGS)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.allclose(cosine.diagonal(), 1)
+    assert peak < 60e6
