@@ -75,6 +75,19 @@ def test_history_puts_late_ratings_in_their_place(spark, tmp_path):
         assert year == expected[k] and len(got) == len(year)
 
 
+def test_history_rows_are_shuffled_once_to_be_merged(spark):
+    rows = spark.createDataFrame([(0, 1, 2, 5, None, 3.5)], "bucket int, user_id long, movie_id long, valid_from long, valid_to long, rating double")
+    merged = rs.rating_periods(rows.repartition(8, "bucket"), ["bucket"])
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
+def test_large_tables_get_more_buckets(spark, tmp_path):
+    base = str(tmp_path / "table")
+    current.merge_batch(spark.range(4_000_000), 0, base, ["id"], lambda rows: rows.select("bucket", "id"))
+    assert len(storage.published(spark, base)) == 40
+    assert current.read_current(spark, base, "id long").count() == 4_000_000
+
+
 def test_weekly_charts_count_each_user_once_even_after_a_stop(spark, sf_small, arrivals, monkeypatch):
     _, src = arrivals
     movies = tables.movies(spark, sf_small)
