@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import re
 from collections import Counter
 from fractions import Fraction
 
@@ -129,6 +130,13 @@ def test_recommenders_never_return_seen_titles(spark):
     assert recs == {(1, 4), (1, 5), (3, 2), (3, 4)}
 
 
+def test_recommended_titles_are_not_shuffled_one_by_one(spark, capsys):
+    partners = spark.createDataFrame([(1, 4), (1, 2), (3, 5)], "user_id long, candidate_id long")
+    recommend.recommend_from_partners(partners, toy_rows(spark), "candidate_id").explain()
+    plan = capsys.readouterr().out
+    assert "hashpartitioning(user_id" in plan and not re.search(r"hashpartitioning\(user_id#\w+, movie_id", plan)
+
+
 def test_ranked_example_from_two_neighbours(spark):
     # Made-up ratings of two neighbours A (=10) and B (=20); user 1 has rated nothing of theirs.
     titles = {"Inception": 1, "Titanic": 2, "Avatar": 3, "Matrix": 4, "Toy Story": 5, "Seen": 6}
