@@ -137,6 +137,15 @@ def test_recommended_titles_are_not_shuffled_one_by_one(spark, capsys):
     assert "hashpartitioning(user_id" in plan and not re.search(r"hashpartitioning\(user_id#\w+, movie_id", plan)
 
 
+def test_partners_with_many_titles_get_more_tasks(spark, monkeypatch, capsys):
+    rows = spark.range(40).selectExpr("id % 4 as user_id", "id as movie_id")
+    partners = spark.createDataFrame([(1, 2), (1, 3), (2, 1)], "user_id long, candidate_id long")
+    # Three lists of ten titles.
+    monkeypatch.setattr(recommend, "task_count", lambda _, titles: int(titles) + 7)
+    recommend.recommend_from_partners(partners, rows, "candidate_id").explain()
+    assert ", 37), REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
 def test_ranked_example_from_two_neighbours(spark):
     # Made-up ratings of two neighbours A (=10) and B (=20); user 1 has rated nothing of theirs.
     titles = {"Inception": 1, "Titanic": 2, "Avatar": 3, "Matrix": 4, "Toy Story": 5, "Seen": 6}
