@@ -105,7 +105,10 @@ def describe_import(spark: SparkSession, data_dir: str) -> DataFrame:
     out = None
     for name in CSV_FILES:
         fields = tables.SCHEMAS[name].fields
-        rows = tables.read_table(spark, data_dir, name).groupBy(*[f.name for f in fields]).agg(F.count(F.lit(1)).alias("copies"))
+        table, columns = tables.read_table(spark, data_dir, name), [f.name for f in fields]
+        # Nearly all rows differ, so they are dealt out before they are grouped, to as many tasks as they need.
+        dealt = table.repartition(storage.task_count(spark, table.count()), *columns)
+        rows = dealt.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
         nulls = sum((F.col(f.name).isNull().cast("int") for f in fields), F.lit(0))
         chars = sum((F.coalesce(F.length(f.name), F.lit(0)) for f in fields if isinstance(f.dataType, T.StringType)), F.lit(0))
         unknown = F.lit(None).cast("long")

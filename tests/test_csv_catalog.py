@@ -60,3 +60,9 @@ def test_files_without_text_are_split(spark, tmp_path):
         assert scores.select(F.spark_partition_id()).distinct().count() > 3 and scores.where("relevance = 0.025").count() == 50_000
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_larger_imports_are_described_by_more_tasks(spark, sf_small, monkeypatch, capsys):
+    monkeypatch.setattr(storage, "task_count", lambda _, rows: 37)
+    csv_catalog.describe_import(spark, sf_small).explain()
+    assert capsys.readouterr().out.count(", 37), REPARTITION_BY_NUM") == 6
